@@ -134,6 +134,12 @@ class Catalog:
             ),
         )
 
+    def partners_with_columns(self) -> DataFrame:
+        """Partner catalog plus each template's headers renamed to canonical names."""
+        from orderfeed.operators.harmonize import template_columns
+
+        return self._get("partners_with_columns", lambda: template_columns(self.partners(), self.small("aliases")))
+
     def aliases(self) -> DataFrame:
         t = self.tables
         return self._get("aliases", lambda: header_aliases(t.load("file_format_details"), t.load("header_mappings")))
