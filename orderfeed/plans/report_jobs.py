@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from orderfeed.operators import orders as O
 from orderfeed.operators.lines import accepted
 from orderfeed.plans.context import Run
-from orderfeed.plans.order_jobs import units
+from orderfeed.plans.line_jobs import SPLIT_CTES_SQL
+from orderfeed.plans.order_jobs import ORDER_CTES_SQL, STORABLE_DATE_SQL, units
 
 TOP_SKUS = 5
 """How many SKUs the top-SKU report keeps per partner."""
@@ -255,3 +256,158 @@ def approx_heavy_skus(spark: SparkSession, tables_dir: str, share: float = HEAVY
     return counts.filter(F.col("lines_estimate") >= F.lit(share * total))
 
 
+
+
+PARTNER_LINE_QUALITY_SQL = f"""
+WITH {SPLIT_CTES_SQL}
+SELECT dropshipper_id, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       (count(*) FILTER (WHERE reason IS NULL))::DOUBLE / count(*) AS accepted_share
+FROM split GROUP BY dropshipper_id
+"""
+"""Accepted share of lines per partner."""
+
+REUSED_PO_NUMBERS_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT a.purchase_order_number, h.dropshipper_id AS owner_dropshipper_id,
+       list(DISTINCT a.dropshipper_id ORDER BY a.dropshipper_id) AS partners, count(*) AS lines
+FROM acc a JOIN hdr h USING (purchase_order_number)
+GROUP BY a.purchase_order_number, h.dropshipper_id
+HAVING count(DISTINCT a.dropshipper_id) >= 2
+"""
+"""PO numbers sent by several partners."""
+
+CONFLICTING_ORDER_HEADERS_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT purchase_order_number,
+       count(DISTINCT (purchase_order_date, customer_first_name, customer_last_name, address, city, country,
+                       state, zip, phone, dropshipper_id)) AS variants,
+       count(*) AS lines
+FROM acc GROUP BY purchase_order_number HAVING variants >= 2
+"""
+"""Orders whose lines disagree on header fields."""
+
+OVERWRITTEN_QUANTITIES_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT a.purchase_order_number, a.sku, count(*) AS lines, i.quantity AS kept_quantity,
+       sum(a.quantity)::BIGINT AS summed_quantity, count(DISTINCT a.quantity) AS distinct_quantities
+FROM acc a JOIN items i USING (purchase_order_number, sku)
+GROUP BY a.purchase_order_number, a.sku, i.quantity HAVING count(*) >= 2
+"""
+"""Items sent on several lines."""
+
+UNMATCHED_GEOGRAPHY_SQL = f"""
+WITH {SPLIT_CTES_SQL},
+raw AS (
+  SELECT s.*, coalesce(l.country, '') AS country_raw, coalesce(l.state, '') AS state_raw, c.geo_country_id
+  FROM split s
+  JOIN (SELECT DISTINCT * FROM staged_lines) l USING (partner_folder, file_name, received_at, row_no)
+  JOIN cl c USING (partner_folder, file_name, received_at, row_no)
+),
+o AS (
+  SELECT country_raw, state_raw,
+    CASE WHEN country IS NULL THEN 'unknown_country'
+         WHEN NOT EXISTS (SELECT 1 FROM geo g WHERE g.country_id = raw.geo_country_id AND g.state_code = raw.state)
+           THEN 'unknown_state' END AS outcome
+  FROM raw
+)
+SELECT country_raw, state_raw, outcome, count(*) AS lines FROM o WHERE outcome IS NOT NULL GROUP BY ALL
+"""
+"""Unresolved raw country and state spellings."""
+
+SKU_UNITS_BY_PARTNER_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT h.dropshipper_id, i.sku, count(*) AS orders, sum(i.quantity)::BIGINT AS units
+FROM items i JOIN hdr h USING (purchase_order_number) GROUP BY ALL
+"""
+"""Orders and units per partner and SKU."""
+
+TOP_SKUS_SQL = f"""
+WITH {ORDER_CTES_SQL},
+u AS (SELECT h.dropshipper_id, i.sku, sum(i.quantity)::BIGINT AS units
+      FROM items i JOIN hdr h USING (purchase_order_number) GROUP BY ALL)
+SELECT dropshipper_id, rank, sku, units FROM (
+  SELECT *, row_number() OVER (PARTITION BY dropshipper_id ORDER BY units DESC, sku) AS rank FROM u
+) WHERE rank <= 5
+"""
+"""Five SKUs with most units per partner."""
+
+DAILY_ORDER_VOLUME_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT dropshipper_id, CAST(received_at AS DATE) AS day, count(*) AS orders, sum(n_items)::BIGINT AS items,
+       sum(units)::BIGINT AS units
+FROM nested GROUP BY ALL
+"""
+"""Orders, items and units per partner and day."""
+
+ORDER_SIZE_HISTOGRAM_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT n_items AS items, count(*) AS orders FROM nested GROUP BY 1
+"""
+"""Orders by number of distinct SKUs."""
+
+LATE_ORDERS_SQL = f"""
+WITH {ORDER_CTES_SQL},
+d AS (SELECT n.*, (SELECT {STORABLE_DATE_SQL} FROM (SELECT n.purchase_order_date AS d)) AS order_date
+      FROM nested n WHERE date_supplied)
+SELECT purchase_order_number, dropshipper_id, order_date, received_at,
+       CAST(floor(epoch_us(received_at - order_date) / 86400000000) AS INTEGER) AS days_late
+FROM d WHERE order_date IS NOT NULL AND epoch_us(received_at - order_date) > 30 * 86400000000
+"""
+"""Orders received over 30 days after their order date."""
+
+DUPLICATE_STAGED_LINES_SQL = """
+SELECT partner_folder, file_name, received_at, count(*) AS rows, count(DISTINCT row_no) AS distinct_lines
+FROM staged_lines GROUP BY ALL HAVING count(*) > count(DISTINCT row_no)
+"""
+"""Receipts holding a line more than once."""
+
+RESENT_FILES_SQL = """
+SELECT partner_folder, file_name, count(DISTINCT received_at) AS receipts, min(received_at) AS first_received,
+       max(received_at) AS last_received
+FROM staged_lines GROUP BY ALL HAVING count(DISTINCT received_at) >= 2
+"""
+"""Files sent again under the same name."""
+
+KNOWN_ORDER_RATE_SQL = f"""
+WITH {ORDER_CTES_SQL},
+m AS (SELECT h.dropshipper_id, sk.k IS NOT NULL AS st FROM hdr h
+      LEFT JOIN stored_keys sk ON sk.k = lower(h.purchase_order_number))
+SELECT dropshipper_id, count(*) AS orders, count(*) FILTER (WHERE st) AS already_stored,
+       count(*) FILTER (WHERE NOT st) AS new_orders
+FROM m GROUP BY 1
+"""
+"""New and already stored orders per partner."""
+
+STORED_ORDERS_MONTHLY_SQL = """
+SELECT dropshipper_id, CAST(date_trunc('month', date_added) AS DATE) AS month, count(*) AS stored_rows,
+       count(DISTINCT lower(purchase_order_number)) AS distinct_pos
+FROM purchase_orders GROUP BY ALL
+"""
+"""Stored rows and distinct PO numbers per partner and month."""
+
+STORED_DUPLICATE_POS_SQL = """
+SELECT lower(purchase_order_number) AS po_key, count(*) AS copies, list(id ORDER BY id) AS ids,
+       list(DISTINCT dropshipper_id ORDER BY dropshipper_id) AS dropshipper_ids
+FROM purchase_orders GROUP BY 1 HAVING count(*) >= 2
+"""
+"""PO numbers stored more than once, ignoring case."""
+
+REFERENCE_SQL = {
+    "partner_line_quality": PARTNER_LINE_QUALITY_SQL,
+    "reused_po_numbers": REUSED_PO_NUMBERS_SQL,
+    "conflicting_order_headers": CONFLICTING_ORDER_HEADERS_SQL,
+    "overwritten_quantities": OVERWRITTEN_QUANTITIES_SQL,
+    "unmatched_geography": UNMATCHED_GEOGRAPHY_SQL,
+    "sku_units_by_partner": SKU_UNITS_BY_PARTNER_SQL,
+    "top_skus": TOP_SKUS_SQL,
+    "daily_order_volume": DAILY_ORDER_VOLUME_SQL,
+    "order_size_histogram": ORDER_SIZE_HISTOGRAM_SQL,
+    "late_orders": LATE_ORDERS_SQL,
+    "duplicate_staged_lines": DUPLICATE_STAGED_LINES_SQL,
+    "resent_files": RESENT_FILES_SQL,
+    "known_order_rate": KNOWN_ORDER_RATE_SQL,
+    "stored_orders_monthly": STORED_ORDERS_MONTHLY_SQL,
+    "stored_duplicate_pos": STORED_DUPLICATE_POS_SQL,
+}
+"""Reference SQL of the reports that have one."""

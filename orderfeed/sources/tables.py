@@ -98,3 +98,7 @@ class Tables:
 def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The partner table read through the common loader, every row unchanged."""
     return Tables(spark, tables_dir).load("dropshippers")
+
+
+TABLE_SCAN_SQL = "SELECT * FROM dropshippers"
+"""Every stored partner row, unchanged."""
