@@ -159,7 +159,11 @@ class Catalog:
         """Lookup ``key`` marked for broadcast after its size check (done once per run)."""
         name = f"small:{key}"
         if name not in self._cache:
-            self._cache[name] = bounded_broadcast(getattr(self, key)())
+            lookup = getattr(self, key)().cache()
+            checked = bounded_broadcast(lookup)
+            if checked is lookup:
+                lookup.unpersist()
+            self._cache[name] = checked
         return self._cache[name]
 
     def country_keys(self) -> DataFrame:

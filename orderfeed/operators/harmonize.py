@@ -45,15 +45,18 @@ def template_columns(partners: DataFrame, aliases: DataFrame) -> DataFrame:
     return partners.join(cols, "ftp_folder_name", "left")
 
 
-def canonical_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def canonical_lines(files: DataFrame, keep: Sequence[str] = (), with_file_po: bool = False) -> DataFrame:
     """One row per data record of each parsed file, in canonical columns.
 
     ``files`` carries ``rows`` and ``template_columns`` (the file's renamed
     headers). Records whose cells are all NULL are dropped; a NULL cell or a
     column the file lacks gives ''. ``row_no`` counts data records from 1.
+    ``with_file_po`` adds ``file_po``: the cell under the partner's PO-number
+    header (space-stripped header equal to ``po_header_name``), for the ledger.
     """
+    extra = ["header", "po_header_name"] if with_file_po else []
     exploded = files.select(
-        "path", *keep, "template_columns", F.posexplode("rows").alias("_pos", "_row")
+        "path", *keep, "template_columns", *extra, F.posexplode("rows").alias("_pos", "_row")
     ).filter(F.exists("_row", lambda c: c.isNotNull()))
     cols = [
         F.coalesce(
@@ -61,4 +64,6 @@ def canonical_lines(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         ).alias(c)
         for c in LINE_COLUMNS
     ]
+    if with_file_po:
+        cols.append(P.cell(F.col("_row"), F.array_position("header", F.col("po_header_name")).cast("int")).alias("file_po"))
     return exploded.select("path", (F.col("_pos") + 1).cast("int").alias("row_no"), *keep, *cols)

@@ -38,11 +38,34 @@ STAGED_LINE_ORDER = ["partner_name", "file_name", "received_at", "row_no"]
 """Line order of staged lines: partner name, then file, receipt time and row."""
 
 
-def order_headers(lines: DataFrame, keys: list[str], line_order: list[str], extra: list[str] = ()) -> DataFrame:
-    """One row per order: header fields (and ``extra`` columns) of its first line."""
+def item_picks(lines: DataFrame, keys: list[str], line_order: list[str], extra: list[str] = ()) -> DataFrame:
+    """One row per order and SKU: the SKU's last quantity, plus the header of its first line.
+
+    This is the only pass over lines. Carrying each item's first header (and
+    where it sits in line order) lets :func:`assemble_orders` pick the order's
+    first line from item rows alone, so headers and items come from one scan
+    and two map-side-combined shuffles, with no join between them.
+    """
     seq = F.struct(*line_order)
     picked = list(HEADER_COLUMNS) + [c for c in extra if c not in HEADER_COLUMNS]
-    return lines.groupBy(*keys).agg(F.min_by(F.struct(*picked), seq).alias("h")).select(*keys, "h.*")
+    return lines.groupBy(*keys, "sku").agg(
+        F.max_by("quantity", seq).alias("quantity"),
+        F.min(seq).alias("first_seq"),
+        F.min_by(F.struct(*picked), seq).alias("first_header"),
+    )
+
+
+def assemble_orders(picks: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per order: header fields of its first line and ``items`` (SKU -> quantity)."""
+    return picks.groupBy(*keys).agg(
+        F.min_by("first_header", "first_seq").alias("h"),
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "quantity")))).alias("items"),
+    ).select(*keys, "h.*", "items")
+
+
+def order_headers(lines: DataFrame, keys: list[str], line_order: list[str], extra: list[str] = ()) -> DataFrame:
+    """One row per order: header fields (and ``extra`` columns) of its first line."""
+    return assemble_orders(item_picks(lines, keys, line_order, extra), keys).drop("items")
 
 
 def order_items(lines: DataFrame, keys: list[str], line_order: list[str]) -> DataFrame:
@@ -51,14 +74,6 @@ def order_items(lines: DataFrame, keys: list[str], line_order: list[str]) -> Dat
     return lines.groupBy(*keys, "sku").agg(F.max_by("quantity", seq).alias("quantity"))
 
 
-def nested_orders(headers: DataFrame, items: DataFrame, keys: list[str]) -> DataFrame:
-    """Headers plus ``items``: a map from SKU to quantity."""
-    maps = items.groupBy(*keys).agg(
-        F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "quantity")))).alias("items")
-    )
-    return headers.join(maps, keys)
-
-
 def stored_keys(purchase_orders: DataFrame) -> DataFrame:
     """Distinct lower-cased PO numbers of stored orders."""
     return purchase_orders.select(F.lower("purchase_order_number").alias("stored_key")).distinct()

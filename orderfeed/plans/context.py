@@ -44,19 +44,24 @@ class Run:
         return L.accepted(L.prepared_lines(self.staged(), self.catalog, self.run_ts, distinct=False))
 
     @cached_property
-    def headers(self) -> DataFrame:
-        return O.order_headers(
-            self.order_lines, ORDER_KEY, O.STAGED_LINE_ORDER,
-            extra=["partner_name", "received_at", "date_supplied"],
+    def picks(self) -> DataFrame:
+        """Per order and SKU: last quantity and first-line header."""
+        return O.item_picks(
+            self.order_lines, ORDER_KEY, O.STAGED_LINE_ORDER, extra=["partner_name", "received_at", "date_supplied"]
         )
 
     @cached_property
-    def items(self) -> DataFrame:
-        return O.order_items(self.order_lines, ORDER_KEY, O.STAGED_LINE_ORDER)
+    def nested(self) -> DataFrame:
+        """Assembled orders: first-line header and SKU -> quantity map."""
+        return O.assemble_orders(self.picks, ORDER_KEY)
 
     @cached_property
-    def nested(self) -> DataFrame:
-        return O.nested_orders(self.headers, self.items, ORDER_KEY)
+    def headers(self) -> DataFrame:
+        return self.nested.drop("items")
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self.picks.select(*ORDER_KEY, "sku", "quantity")
 
     @cached_property
     def routed(self) -> DataFrame:

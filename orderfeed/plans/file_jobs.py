@@ -78,7 +78,11 @@ class FileRun(Run):
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per listed file: the first failing rule's reason (NULL when valid), then name clashes."""
+        """One row per listed file: the first failing rule's reason (NULL when valid), then name clashes.
+
+        Persisted: it is one small row per file, read by the valid-file
+        selection, the ledger, the dispositions and the reports.
+        """
         marked = R.mark_in_ledger(self.checked, self.ledger())
         rules = self.rules()
         ruled = R.apply_rules(marked, rules)
@@ -88,7 +92,7 @@ class FileRun(Run):
             settled = R.settle_by_arrival(ruled).drop("pre_dup_reason")
         else:
             settled = R.settle_name_clashes(ruled)
-        return settled.withColumn("valid", F.col("reason").isNull())
+        return settled.withColumn("valid", F.col("reason").isNull()).persist()
 
     def valid_parsed(self) -> DataFrame:
         """Parsed valid files (content-bearing rows stay where they are; the valid-path set is broadcast
@@ -96,9 +100,11 @@ class FileRun(Run):
         valid = self.verdicts.filter("valid").select("path")
         return self.parsed.join(bounded_broadcast(valid, MAX_BROADCAST_FILES), "path", "left_semi")
 
-    def feed_lines(self) -> DataFrame:
+    def feed_lines(self, with_file_po: bool = False) -> DataFrame:
         """Canonical line table of all valid files."""
-        return canonical_lines(self.valid_parsed(), keep=["dropshipper_id", "partner_name", "file_name"])
+        return canonical_lines(
+            self.valid_parsed(), keep=["dropshipper_id", "partner_name", "file_name"], with_file_po=with_file_po
+        )
 
 
 def _run(spark, tables_dir) -> FileRun:

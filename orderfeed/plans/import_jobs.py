@@ -84,15 +84,15 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     """
     run = FileRun(spark, tables, run_ts, inbound=inbound, ledger=history_ledger(tables, store, batch_id),
                   arrival_order=per_file, allow_list=allow_list)
-    verdicts = run.verdicts.persist()
+    verdicts = run.verdicts
 
-    lines = run.feed_lines()
+    lines = run.feed_lines(with_file_po=True)
     cleaned = L.clean_values(lines, run.catalog, run_ts).persist()
     keys = ["path", "purchase_order_number"] if per_file else ["purchase_order_number"]
     accepted = L.accepted(cleaned)
-    headers = O.order_headers(accepted, keys, FEED_LINE_ORDER, extra=["partner_name", "file_name"])
-    items = O.order_items(accepted, keys, FEED_LINE_ORDER)
-    nested = O.nested_orders(headers, items, keys)
+    picks = O.item_picks(accepted, keys, FEED_LINE_ORDER, extra=["partner_name", "file_name"])
+    nested = O.assemble_orders(picks, keys)
+    headers = nested
     routed = O.route_shipping(O.allowed_skus(nested, allow_list), run.catalog)
     marked = O.mark_stored(routed, history_orders(tables, store, batch_id))
     orders = O.resolve_geo_ids(marked, run.catalog).withColumn("stored_date", O.storable_date("purchase_order_date"))
@@ -119,8 +119,8 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
         F.sha2(F.col("path"), 256).alias("id"), "dropshipper_id", "file_name",
         F.lit(run_ts).cast("timestamp_ntz").alias("date"), F.col("po_numbers").cast("bigint").alias("po_numbers"),
     )
-    ledger_items = FJ.po_numbers(run.valid_parsed()).select(
-        F.sha2(F.col("path"), 256).alias("purchase_order_file_id"), "purchase_order_number"
+    ledger_items = cleaned.filter(F.col("file_po").isNotNull()).select(
+        F.sha2(F.col("path"), 256).alias("purchase_order_file_id"), F.col("file_po").alias("purchase_order_number")
     )
     rejects = cleaned.filter(F.col("reason").isNotNull()).select(
         "path", "row_no", "file_name", "dropshipper_id", "partner_name", "reason", "missing_columns",

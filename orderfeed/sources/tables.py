@@ -49,6 +49,24 @@ SCHEMAS: dict[str, str] = {
 }
 """Declared schema of every input table."""
 
+GROWING_TABLES = {"inbound_files", "staged_lines", "purchase_order_files", "purchase_orders"}
+"""Tables that grow with the data (the others are fixed-size configuration)."""
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has task slots.
+
+    A small input stored as one Parquet row group is read by a single task,
+    which would run every narrow step after it (parsing, cleansing) on one
+    core. Such an input is redistributed round-robin; an input that already
+    has enough splits (any large one) is returned unchanged, so no shuffle is
+    added at scale. The check reads only the planned split count.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
 
 @dataclass
 class Tables:
@@ -92,6 +110,8 @@ class Tables:
             raise ValueError(f"unknown table source kind: {self.kind}")
         if where is not None:
             df = df.filter(where)
+        if name in GROWING_TABLES:
+            df = spread(df)
         return df
 
 

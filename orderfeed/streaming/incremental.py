@@ -26,7 +26,7 @@ from orderfeed import DEFAULT_RUN_TS
 from orderfeed.plans.import_jobs import import_files
 from orderfeed.session import scratch_dir
 from orderfeed.sinks.batch_store import BatchStore
-from orderfeed.sources.tables import SCHEMAS, Tables
+from orderfeed.sources.tables import SCHEMAS, Tables, spread
 
 
 def table_stream(spark: SparkSession, folder: str, name: str = "inbound_files", max_files: int | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def start_import_stream(spark: SparkSession, tables: Tables, store: BatchStore,
     """
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             hook = (lambda t: on_table_written(epoch, t)) if on_table_written else None
             import_files(spark, tables, store, f"epoch-{epoch:010d}", run_ts, inbound=batch,
