@@ -56,14 +56,18 @@ def titlecase(c: Column | str) -> Column:
     cased run is capitalised.
     """
     runs = F.regexp_extract_all(blank(c), F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
-    fixed = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(f"^[{CASED}]"),
-            F.concat(F.initcap(F.substring(r, 1, 1)), F.lower(r.substr(F.lit(2), F.length(r)))),
-        ).otherwise(r),
-    )
-    return F.array_join(fixed, "")
+
+    def fix(r, i):
+        # Lower-case the run's tail in its context (the run's first letter
+        # before it, the rest of the text after it), so context-dependent
+        # mappings such as a final sigma see their neighbours.
+        head = F.substring(r, 1, 1)
+        tail = r.substr(F.lit(2), F.length(r))
+        rest = F.array_join(F.slice(runs, i + 2, F.size(runs)), "")
+        lowered = F.substring(F.lower(F.concat(r, rest)), F.length(F.lower(head)) + 1, F.length(F.lower(tail)))
+        return F.when(r.rlike(f"^[{CASED}]"), F.concat(F.initcap(head), lowered)).otherwise(r)
+
+    return F.array_join(F.transform(runs, fix), "")
 
 
 def concat_address(a1: Column | str, a2: Column | str) -> Column:
