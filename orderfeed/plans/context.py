@@ -20,10 +20,10 @@ class Run:
     """Inputs of one run over staged lines, with the derived frames jobs share."""
 
     def __init__(self, spark: SparkSession, tables_dir: str | Tables, run_ts: str = DEFAULT_RUN_TS,
-                 allow_list: DataFrame | None = None):
+                 allow_list: DataFrame | None = None, catalog: Catalog | None = None):
         self.spark = spark
         self.tables = tables_dir if isinstance(tables_dir, Tables) else Tables(spark, tables_dir)
-        self.catalog = Catalog(self.tables)
+        self.catalog = catalog or Catalog(self.tables)
         self.run_ts = run_ts
         self.allow_list = allow_list
 

@@ -45,7 +45,7 @@ class FileRun(Run):
     @cached_property
     def landing(self) -> DataFrame:
         """Listed files of catalog partners, with content and the partner's template."""
-        return list_landing(self.inbound(), bounded_broadcast(self.catalog.partners_with_columns()))
+        return list_landing(self.inbound(), self.catalog.small("partners_with_columns"))
 
     @cached_property
     def parsed(self) -> DataFrame:

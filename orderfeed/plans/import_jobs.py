@@ -74,7 +74,7 @@ def history_orders(tables: Tables, store: BatchStore, batch_id: str) -> DataFram
 
 def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str, run_ts: str,
                 inbound: DataFrame | None = None, allow_list: DataFrame | None = None,
-                per_file: bool = False) -> dict[str, DataFrame]:
+                per_file: bool = False, catalog=None) -> dict[str, DataFrame]:
     """The output tables of one import, as lazy DataFrames.
 
     ``per_file=True`` treats every file as its own run in arrival order
@@ -83,7 +83,7 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     stored from the first file that can store it.
     """
     run = FileRun(spark, tables, run_ts, inbound=inbound, ledger=history_ledger(tables, store, batch_id),
-                  arrival_order=per_file, allow_list=allow_list)
+                  arrival_order=per_file, allow_list=allow_list, catalog=catalog)
     verdicts = run.verdicts
 
     lines = run.feed_lines(with_file_po=True)
@@ -147,13 +147,15 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
 def import_files(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str,
                  run_ts: str = DEFAULT_RUN_TS, inbound: DataFrame | None = None,
                  allow_list: DataFrame | None = None, per_file: bool = False,
-                 on_table_written=None) -> ImportResult:
+                 on_table_written=None, catalog=None) -> ImportResult:
     """Run one import and commit all its outputs as batch ``batch_id``.
 
     Running it again with the same batch id replaces that batch's rows in
     every output (the earlier attempt stays on disk but is no longer read).
+    ``catalog`` reuses configuration lookups already built (a stream builds
+    them once for all its micro-batches).
     """
-    outputs = plan_import(spark, tables, store, batch_id, run_ts, inbound, allow_list, per_file)
+    outputs = plan_import(spark, tables, store, batch_id, run_ts, inbound, allow_list, per_file, catalog)
     persisted = outputs.pop("_persisted")
     attempt = store.new_attempt()
     counts = {}

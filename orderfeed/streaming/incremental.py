@@ -58,14 +58,19 @@ def start_import_stream(spark: SparkSession, tables: Tables, store: BatchStore,
     ``on_table_written(epoch, table)`` is called after each output table of a
     micro-batch is written and before the batch commits; a failure raised
     there stops the stream with that micro-batch uncommitted.
+    The configuration lookups are built (and size-checked) once for the
+    stream and reused by every micro-batch.
     """
+    from orderfeed.operators.catalog import Catalog
+
+    catalog = Catalog(tables)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
         batch = spread(batch).persist()
         try:
             hook = (lambda t: on_table_written(epoch, t)) if on_table_written else None
             import_files(spark, tables, store, f"epoch-{epoch:010d}", run_ts, inbound=batch,
-                         allow_list=allow_list, per_file=True, on_table_written=hook)
+                         allow_list=allow_list, per_file=True, on_table_written=hook, catalog=catalog)
         finally:
             batch.unpersist()
 
