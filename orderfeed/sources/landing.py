@@ -14,22 +14,50 @@ LANDING_PATH = r"^dropshipper/([^/]+)/orders/([^/]+)\z"
 """Form of a landed order file's path: partner folder and file name."""
 
 
+def list_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root/dropshipper/*/orders/``: ``(path, modification_time, length)``.
+
+    The listing is file metadata from the Hadoop file system (what Spark's
+    own file index reads on the driver), and unlike a file source it keeps
+    zero-byte files and names starting with '_' or '.'.
+    """
+    base = root.rstrip("/")
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/dropshipper/*/orders/*")
+    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
+    rows = [(s.getPath().toString(), int(s.getModificationTime()), int(s.getLen())) for s in statuses if s.isFile()]
+    listing = spark.createDataFrame(rows, "full_path string, mtime_ms bigint, length bigint")
+    return listing.select(
+        F.regexp_extract("full_path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1).alias("path"),
+        F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modification_time"),
+        "length",
+    )
+
+
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file under ``root/dropshipper/*/orders/`` as a landed-file row.
+    """Landed-file rows of every file under ``root/dropshipper/*/orders/``, paths relative to ``root``.
 
-    Paths are made relative to ``root``. Spark's file index skips names that
-    start with '_' or '.', so such files are only seen when the landing table
-    is produced by another lister.
+    Contents come from Spark's ``binaryFile`` source, which skips zero-byte
+    files and names starting with '_' or '.'. Those files still come from
+    the listing: a zero-byte file with empty content, a hidden one with NULL
+    content (Spark's file sources cannot read it, so it fails the template
+    check as unreadable).
     """
     base = root.rstrip("/")
     df = spark.read.format("binaryFile").load(f"{base}/dropshipper/*/orders/*")
     rel = F.regexp_extract("path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1)
-    return df.select(
+    read = df.select(
         rel.alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
         "length",
         "content",
     )
+    name = F.regexp_extract("path", r"([^/]+)\z", 1)
+    unread = list_landing(spark, root).filter(
+        (F.col("length") == 0) | name.startswith("_") | name.startswith(".")
+    ).withColumn("content", F.when(F.col("length") == 0, F.lit(bytearray(b""))))
+    return read.unionByName(unread)
 
 
 def landing_files(inbound: DataFrame, partners: DataFrame) -> DataFrame:

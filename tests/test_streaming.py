@@ -112,3 +112,30 @@ def test_batch_replay_is_idempotent(spark, setup):
     for t, rows in snap.items():
         assert sorted(map(tuple, again.table(t).collect())) == rows, t
     assert os.path.isdir(os.path.join(store.root, "_commits"))
+
+
+def test_landing_folder_reader(spark, tmp_path):
+    from orderfeed.sources.landing import read_landing
+
+    root = tmp_path / "landing"
+    for path, _, content in FILES:
+        f = root / path
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(content)
+    got = {r.path: (r.length, None if r.content is None else bytes(r.content)) for r in read_landing(spark, str(root)).collect()}
+    assert set(got) == {p for p, _, _ in FILES}
+    for path, _, content in FILES:
+        name = path.rsplit("/", 1)[1]
+        want = None if name.startswith(("_", ".")) and content else content
+        assert got[path] == (len(content), want), path
+
+
+def test_import_from_landing_folder(spark, tmp_path):
+    root = tmp_path / "landing"
+    for path, _, content in FILES:
+        f = root / path
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(content)
+    tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
+    stored = IJ.import_batch(spark, tables, out_dir=str(tmp_path / "out"), landing_root=str(root))
+    assert {r.purchase_order_number for r in stored.collect()} == {"PO-1", "PO-2", "PO-3", "po-5", "PO-6"}
