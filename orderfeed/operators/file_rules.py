@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.operators.lines import REQUIRED_COLUMNS
@@ -97,16 +97,32 @@ def mark_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.withColumn("in_ledger", F.col("_ledger_name").isNotNull()).drop("_ledger_name")
 
 
+def _first_per_name(verdicts: DataFrame, eligible: Column, order: Sequence[str]) -> DataFrame:
+    """Per lower-cased file name, the least ``order`` struct among eligible files.
+
+    A grouped aggregate (combined map-side) rather than a window, so a name
+    shared by a large share of files never gathers all of them in one task;
+    the join back is a skew-handled equi-join.
+    """
+    return (
+        verdicts.filter(eligible)
+        .groupBy(F.lower("file_name").alias("_name"))
+        .agg(F.min(F.struct(*order)).alias("_first"))
+    )
+
+
 def settle_name_clashes(verdicts: DataFrame, order: Sequence[str] = ("partner_name", "path")) -> DataFrame:
     """Among files still valid, keep one per lower-cased name; the others become duplicates.
 
     The kept file is the first by ``order`` (partner name, then path). Only
     file metadata is shuffled here: callers drop content columns first.
     """
-    w = Window.partitionBy(F.lower("file_name"))
-    first = F.min(F.when(F.col("reason").isNull(), F.struct(*order))).over(w)
-    clash = F.col("reason").isNull() & (F.struct(*order) != first)
-    return verdicts.withColumn("reason", F.when(clash, F.lit(DUPLICATE)).otherwise(F.col("reason")))
+    firsts = _first_per_name(verdicts, F.col("reason").isNull(), order)
+    joined = verdicts.join(firsts, F.lower(verdicts.file_name) == firsts._name, "left")
+    clash = F.col("reason").isNull() & (F.struct(*order) != F.col("_first"))
+    return joined.withColumn("reason", F.when(clash, F.lit(DUPLICATE)).otherwise(F.col("reason"))).drop(
+        "_name", "_first"
+    )
 
 
 def settle_by_arrival(verdicts: DataFrame, order: Sequence[str] = ("modification_time", "path")) -> DataFrame:
@@ -117,8 +133,10 @@ def settle_by_arrival(verdicts: DataFrame, order: Sequence[str] = ("modification
     duplicate if an earlier valid file has its name, since the duplicate rule
     comes first.
     """
-    w = Window.partitionBy(F.lower("file_name"))
-    first_valid = F.min(F.when(F.col("reason").isNull(), F.struct(*order))).over(w)
-    dup_eligible = F.col("pre_dup_reason").isNull()
-    later = first_valid.isNotNull() & (F.struct(*order) > first_valid)
-    return verdicts.withColumn("reason", F.when(dup_eligible & later, F.lit(DUPLICATE)).otherwise(F.col("reason")))
+    firsts = _first_per_name(verdicts, F.col("reason").isNull(), order)
+    joined = verdicts.join(firsts, F.lower(verdicts.file_name) == firsts._name, "left")
+    later = F.col("_first").isNotNull() & (F.struct(*order) > F.col("_first"))
+    dup = F.col("pre_dup_reason").isNull() & later
+    return joined.withColumn("reason", F.when(dup, F.lit(DUPLICATE)).otherwise(F.col("reason"))).drop(
+        "_name", "_first"
+    )

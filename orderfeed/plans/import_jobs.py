@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderfeed import DEFAULT_RUN_TS
@@ -102,10 +102,16 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
         storable = F.col("status").isin(O.SHIPPABLE, O.REROUTED) & ~F.col("already_stored") & F.col(
             "stored_date"
         ).isNotNull()
-        first = F.min(F.when(storable, F.col("arrival"))).over(Window.partitionBy(F.lower("purchase_order_number")))
-        orders = orders.withColumn(
-            "already_stored", F.col("already_stored") | (first.isNotNull() & (first < F.col("arrival")))
+        # Per lower-cased PO number, the earliest file that can store it (an
+        # aggregate joined back, so a hot PO number is combined map-side).
+        firsts = orders.filter(storable).groupBy(F.lower("purchase_order_number").alias("_po")).agg(
+            F.min("arrival").alias("_first")
         )
+        orders = orders.join(firsts, F.lower(orders.purchase_order_number) == firsts._po, "left")
+        orders = orders.withColumn(
+            "already_stored",
+            F.col("already_stored") | (F.col("_first").isNotNull() & (F.col("_first") < F.col("arrival"))),
+        ).drop("_po", "_first")
     orders = orders.persist()
     candidates = O.shipping_candidates(orders)
     stored = candidates.filter(F.col("stored_date").isNotNull())
