@@ -54,3 +54,16 @@ CASES.update({name: (getattr(RJ, name), sql) for name, sql in RJ.REFERENCE_SQL.i
 def test_matches_reference_sql(spark, sf001, name):
     job, sql = CASES[name]
     assert_same(spark_rows(job(spark, sf001)), duck_rows(sql, sf001))
+
+
+ODD = ["partner_catalog", "clean_lines", "split_lines", "nested_orders", "route_shipping", "store_orders",
+       "shipping_summary", "stored_duplicate_pos", "duplicate_staged_lines"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_matches_reference_sql_on_odd_tables(spark, name):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    job, sql = CASES[name]
+    assert_same(spark_rows(job(spark, odd)), duck_rows(sql, odd))
