@@ -243,19 +243,30 @@ def approx_quantity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def blocked_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that cannot ship under their own account, per excluded state code and partner.
+
+    Counts rerouted and unable-to-ship orders (and their units) by the order's
+    state and original partner, to show where the carrier's excluded states
+    cost orders and which partners lack an international account.
+    """
+    routed = Run(spark, tables_dir).routed.filter(F.col("status") != O.SHIPPABLE)
+    return routed.groupBy("state", "original_dropshipper_id", "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(units()).alias("units")
+    )
+
+
 def approx_heavy_skus(spark: SparkSession, tables_dir: str, share: float = HEAVY_SKU_SHARE) -> DataFrame:
     """SKUs on at least ``share`` of accepted lines, with their line counts.
 
-    Per-SKU counts are combined map-side; the total is summed from those
-    counts, so only one number reaches the driver.
+    Per-SKU counts are combined map-side; the total is a scalar subquery over
+    those counts, evaluated once when the query runs.
     """
     counts = _accepted_distinct(Run(spark, tables_dir)).groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines_estimate")
-    ).persist()
-    total = counts.agg(F.sum("lines_estimate")).first()[0] or 0
-    return counts.filter(F.col("lines_estimate") >= F.lit(share * total))
-
-
+    )
+    total = counts.agg(F.sum("lines_estimate")).scalar()
+    return counts.filter(F.col("lines_estimate") >= F.lit(share) * total)
 
 
 PARTNER_LINE_QUALITY_SQL = f"""
@@ -393,7 +404,15 @@ FROM purchase_orders GROUP BY 1 HAVING count(*) >= 2
 """
 """PO numbers stored more than once, ignoring case."""
 
+BLOCKED_STATES_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT state, original_dropshipper_id, status, count(*) AS orders, sum(units)::BIGINT AS units
+FROM routed WHERE status <> 'shippable' GROUP BY ALL
+"""
+"""Rerouted and unable-to-ship orders per state and partner."""
+
 REFERENCE_SQL = {
+    "blocked_states": BLOCKED_STATES_SQL,
     "partner_line_quality": PARTNER_LINE_QUALITY_SQL,
     "reused_po_numbers": REUSED_PO_NUMBERS_SQL,
     "conflicting_order_headers": CONFLICTING_ORDER_HEADERS_SQL,
