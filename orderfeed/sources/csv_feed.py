@@ -24,13 +24,20 @@ NA_TOKENS = [
 ]
 """Cell texts read as missing (besides the empty cell)."""
 
-RECORD_PATTERN = r'(?:"(?:[^"]++|"")*+"|[^"\r\n]++)++'
-"""One non-empty record: runs of unquoted text and quoted sections (which may hold line breaks)."""
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+"""A quoted section: a quote, text in which a doubled quote stands for one, a quote.
 
-FIELD_PATTERN = r'(?:^|(?<=,))((?:"(?:[^"]++|"")*+"|[^",]++)*+)'
+Patterns here are written in unrolled form (no alternation inside a repeated
+group, possessive quantifiers), so Java's regex engine matches them without
+recursion however long a field or record is."""
+
+RECORD_PATTERN = rf'[^"\r\n]*+(?:{QUOTED}[^"\r\n]*+)*+'
+"""One record: unquoted text and quoted sections (which may hold line breaks) up to a line end."""
+
+FIELD_PATTERN = rf'(?:^|(?<=,))([^",]*+(?:{QUOTED}[^",]*+)*+)'
 """One field of a record, starting at the record start or right after a comma."""
 
-QUOTED_SECTION = r'"((?:[^"]|"")*)"'
+QUOTED_SECTION = r'"([^"]*+(?:""[^"]*+)*+)"'
 
 
 def without_bom(content: Column) -> Column:
