@@ -59,11 +59,13 @@ def titlecase(c: Column | str) -> Column:
 
     def fix(r, i):
         # Lower-case the run's tail in its context (the run's first letter
-        # before it, the rest of the text after it), so context-dependent
-        # mappings such as a final sigma see their neighbours.
+        # before it, the next two runs after it), so context-dependent
+        # mappings such as a final sigma see their neighbours: whether a
+        # cased letter follows is decided within the next non-letter run
+        # and the letter run after it.
         head = F.substring(r, 1, 1)
         tail = r.substr(F.lit(2), F.length(r))
-        rest = F.array_join(F.slice(runs, i + 2, F.size(runs)), "")
+        rest = F.array_join(F.slice(runs, i + 2, 2), "")
         lowered = F.substring(F.lower(F.concat(r, rest)), F.length(F.lower(head)) + 1, F.length(F.lower(tail)))
         return F.when(r.rlike(f"^[{CASED}]"), F.concat(F.initcap(head), lowered)).otherwise(r)
 
