@@ -53,11 +53,16 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
         "length",
         "content",
     )
+    return read.unionByName(read_landing_unread(spark, root))
+
+
+def read_landing_unread(spark: SparkSession, root: str) -> DataFrame:
+    """The landed files Spark's file sources skip: zero-byte ones (empty content) and
+    names starting with '_' or '.' (NULL content, as their bytes cannot be read)."""
     name = F.regexp_extract("path", r"([^/]+)\z", 1)
-    unread = list_landing(spark, root).filter(
+    return list_landing(spark, root).filter(
         (F.col("length") == 0) | name.startswith("_") | name.startswith(".")
     ).withColumn("content", F.when(F.col("length") == 0, F.lit(bytearray(b""))))
-    return read.unionByName(unread)
 
 
 def landing_files(inbound: DataFrame, partners: DataFrame) -> DataFrame:

@@ -37,10 +37,14 @@ def table_stream(spark: SparkSession, folder: str, name: str = "inbound_files",
     return reader.parquet(folder)
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+"""Row shape of Spark's binaryFile source."""
+
+
 def landing_stream(spark: SparkSession, root: str) -> DataFrame:
     """Landed files read as a stream from a landing folder tree with ``binaryFile``."""
     base = root.rstrip("/")
-    df = spark.readStream.format("binaryFile").load(f"{base}/dropshipper/*/orders/*")
+    df = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(f"{base}/dropshipper/*/orders/*")
     return df.select(
         F.regexp_extract("path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
@@ -52,7 +56,7 @@ def landing_stream(spark: SparkSession, root: str) -> DataFrame:
 def start_import_stream(spark: SparkSession, tables: Tables, store: BatchStore, files: DataFrame, checkpoint: str,
                         run_ts: str = DEFAULT_RUN_TS, allow_list: DataFrame | None = None,
                         on_table_written: Callable[[int, str], None] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True, landing_root: str | None = None) -> StreamingQuery:
     """Start the incremental import over the streaming DataFrame ``files``.
 
     ``on_table_written(epoch, table)`` is called after each output table of a
@@ -60,12 +64,19 @@ def start_import_stream(spark: SparkSession, tables: Tables, store: BatchStore,
     there stops the stream with that micro-batch uncommitted.
     The configuration lookups are built (and size-checked) once for the
     stream and reused by every micro-batch.
+
+    With ``landing_root`` (the folder the stream reads), every micro-batch
+    also sweeps the folder listing for zero-byte and '_' / '.' files, which
+    Spark's file stream never delivers, and adds those not yet given a
+    disposition, so they get verdicts too.
     """
     from orderfeed.operators.catalog import Catalog
 
     catalog = Catalog(tables)
 
     def per_batch(batch: DataFrame, epoch: int) -> None:
+        if landing_root is not None:
+            batch = batch.unionByName(unseen_hidden_files(spark, store, landing_root, f"epoch-{epoch:010d}"))
         batch = spread(batch).persist()
         try:
             hook = (lambda t: on_table_written(epoch, t)) if on_table_written else None
@@ -79,6 +90,17 @@ def start_import_stream(spark: SparkSession, tables: Tables, store: BatchStore,
     return writer.start()
 
 
+def unseen_hidden_files(spark: SparkSession, store: BatchStore, root: str, batch_id: str) -> DataFrame:
+    """Zero-byte and hidden files of the landing folder that no committed batch has judged yet."""
+    from orderfeed.plans.import_jobs import OUTPUT_SCHEMAS
+    from orderfeed.sources.landing import read_landing_unread
+
+    seen = store.read("file_dispositions", OUTPUT_SCHEMAS["file_dispositions"], exclude_batch=batch_id).select(
+        F.col("source").alias("path")
+    )
+    return read_landing_unread(spark, root).join(seen, "path", "left_anti")
+
+
 class IncrementalImport:
     """An incremental import with its store and checkpoint folders."""
 

@@ -139,3 +139,19 @@ def test_import_from_landing_folder(spark, tmp_path):
     tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
     stored = IJ.import_batch(spark, tables, out_dir=str(tmp_path / "out"), landing_root=str(root))
     assert {r.purchase_order_number for r in stored.collect()} == {"PO-1", "PO-2", "PO-3", "po-5", "PO-6"}
+
+
+def test_stream_over_landing_folder_judges_hidden_and_empty_files(spark, tmp_path):
+    root = tmp_path / "landing"
+    for path, _, content in FILES:
+        f = root / path
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(content)
+    tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
+    job = INC.IncrementalImport(spark, tables, str(tmp_path / "out"))
+    job.run(INC.landing_stream(spark, str(root)), landing_root=str(root))
+    job.run(INC.landing_stream(spark, str(root)), landing_root=str(root))
+    reasons = {r.source: r.reason for r in job.table("file_dispositions").collect()}
+    assert set(reasons) == {p for p, _, _ in FILES}
+    assert reasons["dropshipper/acme/orders/empty.csv"] == "File is empty"
+    assert reasons["dropshipper/acme/orders/_partial.csv"] == "There was an error checking the template"
