@@ -164,14 +164,12 @@ def import_files(spark: SparkSession, tables: Tables, store: BatchStore, batch_i
     outputs = plan_import(spark, tables, store, batch_id, run_ts, inbound, allow_list, per_file, catalog)
     persisted = outputs.pop("_persisted")
     attempt = store.new_attempt()
-    counts = {}
     try:
         for name, df in outputs.items():
             store.write(name, df.select(*[c.split()[0] for c in OUTPUT_SCHEMAS[name].split(", ")]), batch_id, attempt)
-            written = f"{store.table_path(name)}/batch_id={batch_id}/attempt={attempt}"
-            counts[name] = spark.read.parquet(written).count()
             if on_table_written is not None:
                 on_table_written(name)
+        counts = store.attempt_counts(list(outputs), batch_id, attempt)
         store.commit(batch_id, attempt, counts)
     finally:
         for df in persisted:

@@ -45,6 +45,18 @@ class BatchStore:
         path = f"{self.table_path(table)}/batch_id={batch_id}/attempt={attempt}"
         df.write.mode("errorifexists").parquet(path)
 
+    def attempt_counts(self, tables: list[str], batch_id: str, attempt: str) -> dict[str, int]:
+        """Row counts of the tables written by one attempt, read back in one job."""
+        parts = [
+            self.spark.read.parquet(f"{self.table_path(t)}/batch_id={batch_id}/attempt={attempt}")
+            .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows")
+            for t in tables
+        ]
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        return {r["table_name"]: r["rows"] for r in union.collect()}
+
     def commit(self, batch_id: str, attempt: str, counts: dict[str, int]) -> None:
         """Write the commit marker, the last step of a batch."""
         rows = [(batch_id, attempt, t, int(n)) for t, n in sorted(counts.items())]
