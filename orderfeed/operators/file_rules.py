@@ -74,17 +74,6 @@ def required_content(required: Sequence[str] = REQUIRED_COLUMNS) -> Column:
     return F.coalesce(*reasons)
 
 
-def default_rules() -> list[tuple[str, Column]]:
-    """The file rules in order: size, name, template, ledger duplicate, required content."""
-    return [
-        ("file_not_empty", not_empty()),
-        ("file_is_csv", is_csv()),
-        ("file_matches_template", matches_template()),
-        ("file_not_duplicate", not_duplicate()),
-        ("file_required_content", required_content()),
-    ]
-
-
 def apply_rules(files: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Add ``reason``: the reason of the first failing rule, NULL when all pass."""
     return files.withColumn("reason", F.coalesce(*[r for _, r in rules]))
