@@ -101,3 +101,19 @@ def test_standardize_columns(spark, sf001, files):
             names = filemodel.rename(f["header"], aliases)
             want += [(f["path"], i, h, n) for i, (h, n) in enumerate(zip(f["header"], names), start=1)]
     assert_same(got, rows(want))
+
+
+def test_callers_can_extend_the_rule_chain(spark, sf001, files):
+    from pyspark.sql import functions as F
+
+    from orderfeed.plans.file_jobs import FileRun
+
+    # A made-up extra rule, tried after the built-in ones.
+    too_big = ("file_not_too_big", F.when(F.col("length") > 2000, F.lit("File is too big")))
+    run = FileRun(spark, sf001, extra_rules=[too_big])
+    got = {r.path: r.reason for r in run.verdicts.collect()}
+    for f in files:
+        if f["reason"] is None and f["length"] > 2000:
+            assert got[f["path"]] == "File is too big"
+        elif f["reason"] is not None and f["reason"] != "File is a duplicate":
+            assert got[f["path"]] == f["reason"]
