@@ -12,6 +12,7 @@ from orderfeed import DEFAULT_RUN_TS
 from orderfeed.operators import file_rules as R
 from orderfeed.operators.harmonize import canonical_lines, standardize_headers
 from orderfeed.operators.lookup import bounded_broadcast
+from orderfeed.plans.config_jobs import PARTNER_CATALOG_SQL
 from orderfeed.plans.context import Run
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import landing_files as list_landing
@@ -269,3 +270,42 @@ def po_file_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.sort_array(F.collect_set("file_name")).alias("file_names"),
     )
+
+
+LANDING_FILES_CTE_SQL = f"""
+cat AS ({PARTNER_CATALOG_SQL}),
+lf AS (
+  SELECT i.path, regexp_extract(i.path, '^dropshipper/([^/]+)/orders/([^/]+)$', 1) AS folder,
+         regexp_extract(i.path, '^dropshipper/([^/]+)/orders/([^/]+)$', 2) AS file_name,
+         c.id AS dropshipper_id, i.length, i.modification_time
+  FROM inbound_files i
+  JOIN cat c ON c.ftp_folder_name = regexp_extract(i.path, '^dropshipper/([^/]+)/orders/([^/]+)$', 1)
+  WHERE regexp_matches(i.path, '^dropshipper/[^/]+/orders/[^/]+$')
+)
+"""
+"""Listed files of catalog partners, as CTEs ending in ``lf``."""
+
+LANDING_FILES_SQL = f"WITH {LANDING_FILES_CTE_SQL} SELECT * FROM lf"
+"""Order files in catalog partners' landing folders."""
+
+FILE_NOT_EMPTY_SQL = f"""
+WITH {LANDING_FILES_CTE_SQL}
+SELECT path, length > 0 AS ok, CASE WHEN NOT length > 0 THEN 'File is empty' END AS reason FROM lf
+"""
+"""First file rule."""
+
+FILE_IS_CSV_SQL = f"""
+WITH {LANDING_FILES_CTE_SQL}
+SELECT path, ends_with(file_name, '.csv') AS ok,
+       CASE WHEN NOT ends_with(file_name, '.csv') THEN 'File is not a csv' END AS reason
+FROM lf
+"""
+"""Second file rule."""
+
+FILE_NOT_DUPLICATE_SQL = f"""
+WITH {LANDING_FILES_CTE_SQL},
+names AS (SELECT DISTINCT lower(file_name) AS n FROM purchase_order_files)
+SELECT lf.path, names.n IS NULL AS ok, CASE WHEN names.n IS NOT NULL THEN 'File is a duplicate' END AS reason
+FROM lf LEFT JOIN names ON names.n = lower(lf.file_name)
+"""
+"""Fourth file rule."""

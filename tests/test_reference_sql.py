@@ -3,6 +3,7 @@
 import pytest
 
 from orderfeed.plans import config_jobs as CJ
+from orderfeed.plans import file_jobs as FJ
 from orderfeed.plans import line_jobs as LJ
 from orderfeed.plans import order_jobs as OJ
 from orderfeed.plans import report_jobs as RJ
@@ -46,6 +47,10 @@ CASES = {
     "store_orders": (OJ.store_orders, OJ.STORE_ORDERS_SQL),
     "store_order_items": (OJ.store_order_items, OJ.STORE_ORDER_ITEMS_SQL),
     "shipping_summary": (OJ.shipping_summary, OJ.SHIPPING_SUMMARY_SQL),
+    "landing_files": (FJ.landing_files, FJ.LANDING_FILES_SQL),
+    "file_not_empty": (FJ.file_not_empty, FJ.FILE_NOT_EMPTY_SQL),
+    "file_is_csv": (FJ.file_is_csv, FJ.FILE_IS_CSV_SQL),
+    "file_not_duplicate": (FJ.file_not_duplicate, FJ.FILE_NOT_DUPLICATE_SQL),
 }
 CASES.update({name: (getattr(RJ, name), sql) for name, sql in RJ.REFERENCE_SQL.items()})
 
@@ -56,7 +61,7 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same(spark_rows(job(spark, sf001)), duck_rows(sql, sf001))
 
 
-ODD = ["partner_catalog", "clean_lines", "split_lines", "nested_orders", "route_shipping", "store_orders",
+ODD = ["landing_files", "file_not_duplicate", "partner_catalog", "clean_lines", "split_lines", "nested_orders", "route_shipping", "store_orders",
        "shipping_summary", "stored_duplicate_pos", "duplicate_staged_lines"]
 
 
