@@ -256,6 +256,21 @@ def blocked_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def unstorable_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order dates that cannot be stored, grouped by shape (digits as 9, letters as a).
+
+    Over the orders set aside as unstorable: how many orders and partners send
+    each shape, with the smallest example, to show which formats to accept next.
+    """
+    orders = Run(spark, tables_dir).unstorable()
+    shape = F.regexp_replace(F.regexp_replace("purchase_order_date", "[0-9]", "9"), "[A-Za-z]", "a")
+    return orders.groupBy(shape.alias("shape")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("dropshipper_id").alias("partners"),
+        F.min("purchase_order_date").alias("example"),
+    )
+
+
 def approx_heavy_skus(spark: SparkSession, tables_dir: str, share: float = HEAVY_SKU_SHARE) -> DataFrame:
     """SKUs on at least ``share`` of accepted lines, with their line counts.
 
@@ -411,7 +426,16 @@ FROM routed WHERE status <> 'shippable' GROUP BY ALL
 """
 """Rerouted and unable-to-ship orders per state and partner."""
 
+UNSTORABLE_DATE_SHAPES_SQL = f"""
+WITH {ORDER_CTES_SQL}
+SELECT regexp_replace(regexp_replace(purchase_order_date, '[0-9]', '9', 'g'), '[A-Za-z]', 'a', 'g') AS shape,
+       count(*) AS orders, count(DISTINCT routed_id) AS partners, min(purchase_order_date) AS example
+FROM cands WHERE stored_date IS NULL GROUP BY 1
+"""
+"""Unstorable order dates by shape."""
+
 REFERENCE_SQL = {
+    "unstorable_date_shapes": UNSTORABLE_DATE_SHAPES_SQL,
     "blocked_states": BLOCKED_STATES_SQL,
     "partner_line_quality": PARTNER_LINE_QUALITY_SQL,
     "reused_po_numbers": REUSED_PO_NUMBERS_SQL,
