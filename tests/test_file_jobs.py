@@ -117,3 +117,13 @@ def test_callers_can_extend_the_rule_chain(spark, sf001, files):
             assert got[f["path"]] == "File is too big"
         elif f["reason"] is not None and f["reason"] != "File is a duplicate":
             assert got[f["path"]] == f["reason"]
+
+
+def test_verdicts_and_feed_on_odd_tables(spark):
+    import os
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    model = filemodel.model(odd)
+    want = rows((f["path"], f["dropshipper_id"], f["file_name"], f["reason"] is None, f["reason"]) for f in model)
+    assert_same(spark_rows(FJ.file_verdicts(spark, odd)), want)
+    assert_same(spark_rows(FJ.union_feeds(spark, odd)), rows(filemodel.canonical_lines(model)))
