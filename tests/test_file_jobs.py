@@ -127,3 +127,28 @@ def test_verdicts_and_feed_on_odd_tables(spark):
     want = rows((f["path"], f["dropshipper_id"], f["file_name"], f["reason"] is None, f["reason"]) for f in model)
     assert_same(spark_rows(FJ.file_verdicts(spark, odd)), want)
     assert_same(spark_rows(FJ.union_feeds(spark, odd)), rows(filemodel.canonical_lines(model)))
+
+
+def test_stream_file_verdicts_follow_arrival_order(spark, sf001, tmp_path, files):
+    import duckdb
+
+    from orderfeed.streaming.incremental import stream_file_verdicts
+
+    ledger = {r[0].lower() for r in duckdb.sql(
+        f"SELECT file_name FROM read_parquet('{sf001}/purchase_order_files.parquet')").fetchall()}
+    valid_names = set()
+    want = []
+    for f in sorted(files, key=lambda f: (f["modification_time"], f["path"])):
+        before_dup = f["reason"] if f["reason"] in (
+            "File is empty", "File is not a csv", "There was an error checking the template",
+            "File does not follow template") else None
+        if before_dup is not None:
+            reason = before_dup
+        elif f["file_name"].lower() in ledger or f["file_name"].lower() in valid_names:
+            reason = "File is a duplicate"
+        else:
+            reason = f["required_reason"]
+        if reason is None:
+            valid_names.add(f["file_name"].lower())
+        want.append((f["path"], reason is None, reason))
+    assert_same(spark_rows(stream_file_verdicts(spark, sf001, out_dir=str(tmp_path / "s"))), rows(want))
