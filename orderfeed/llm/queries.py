@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.llm import decontamination, licences, packing, sharding, token_files
+from orderfeed.llm import decontamination, licences, near_duplicates, packing, sharding, token_files
 from orderfeed.llm.common import shared_path, table
 
 SHARDS = 8
@@ -59,3 +59,8 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     placed = sharding.shard_documents(docs, SHARDS, keep=["doc_id", "size", "text_crc32"])
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates: doc_id, class_id."""
+    return near_duplicates.duplicate_classes(table(spark, sf_dir, "documents"))
