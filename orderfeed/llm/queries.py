@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.llm import decontamination, licences, near_duplicates, packing, sharding, token_files
-from orderfeed.llm.common import shared_path, table
+from orderfeed.llm import class_ngrams, decontamination, licences, near_duplicates, packing, sharding, token_files
+from orderfeed.llm.common import id_remainder, shared_path, table
 
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
@@ -64,3 +64,11 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's class of near duplicates: doc_id, class_id."""
     return near_duplicates.duplicate_classes(table(spark, sf_dir, "documents"))
+
+
+def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a class bigram model learned from nine tenths of them."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    scores = class_ngrams.score_documents(docs, docs.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
