@@ -12,9 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.llm import class_ngrams, decontamination, licences, near_duplicates, packing, sharding, token_files
+from orderfeed.llm import class_ngrams, decontamination, licences, near_duplicates, nearest, packing, quality, sharding, token_files, url_trust
 from orderfeed.llm.common import id_remainder, shared_path, table
 
+URL_RULES = [
+    url_trust.Rule("allow", "org", "/"), url_trust.Rule("block", "example.org", "/es/"), url_trust.Rule("block", "example.org", "/en/1"),
+    url_trust.Rule("allow", "com", "/fr/"), url_trust.Rule("block", "com", "/de/"),
+]
 SHARDS = 8
 SEQUENCE_TOKENS = 2048
 
@@ -72,3 +76,24 @@ def class_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     scores = class_ngrams.score_documents(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def largest_products(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product with every fiftieth: query_id, rank, vec_id, score."""
+    vectors = table(spark, sf_dir, "embeddings")
+    return nearest.top_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's url allowed or blocked, by URL_RULES or by its host's place in the link graph."""
+    judged = url_trust.judge_urls(table(spark, sf_dir, "pages"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "trust")
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of them."""
+    docs, labels = table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels")
+    held_out = id_remainder(F.col("doc_id"), 5) == 0
+    model = quality.learn_quality(docs, labels.where(~held_out))
+    scored = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= quality.KEPT_FROM).cast("int"))
