@@ -2,26 +2,40 @@
 
 from __future__ import annotations
 
+import os
 import re
+import struct
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Encoded words kept by a Python worker, after which it starts anew.
-REMEMBERED = 250_000
+#: Encoded words kept by a Python worker, after which it forgets the rare ones.
+REMEMBERED = 400_000
 #: White space for Python but not for tokenizers' patterns.
 UNLIKE = re.compile("[\x1c-\x1f]")
 
 
+def byte_letters() -> dict[int, str]:
+    """The letter by which byte-level tokenizers write each byte: itself if it can be seen, else the next from 256 on."""
+    seen = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = sorted(set(range(256)).difference(seen))
+    return {b: chr(b) for b in seen} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+BYTE_LETTERS = byte_letters()
+
+
 class WordEncoder:
     """Token ids of texts, as little-endian unsigned 32-bit integers.
 
     Both supported kinds of tokenizer split texts at white space before they merge,
     so the ids of a text are those of its words, one after another. ``spaces`` says
     that white space is encoded too, one space together with the word after it.
+    Both also part letters from the comma or full stop that follows them.
     """
 
     def __init__(self, definition: str):
@@ -29,18 +43,51 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         spaces = bool(self.ids("a a") != self.ids("a") * 2)
         self.words = re.compile(r" ?\S+|\s+(?!\S)|\s+" if spaces else r"\S+")
+        self.any_case = self.ids("Ab") == self.ids("ab")
+        self.stops = {stop: self.ids(stop) for stop in ",."}
+        self.pack = struct.Struct("<I").pack
         self.known: dict[str, bytes] = {}
+        self.often: set[str] = set()
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _core(self, word: str) -> str:
+        """What decides the ids of a word, but for a stop after it."""
+        if word[-1] in self.stops and word[-2:-1].isalpha():
+            word = word[:-1]
+        return word.lower() if self.any_case and self._plain(word) else word
+
+    @staticmethod
+    def _plain(word: str) -> bool:
+        """Whether normalisation changes nothing but case, letter by letter (a last sigma has a form of its own)."""
+        return word.isascii() or is_normalized("NFC", word) and "\u03a3" not in word
+
+    def _learn(self, new: set[str]) -> None:
+        cores = {word: self._core(word) for word in new}
+        missing = set(cores.values()).difference(self.known)
+        merge, pack = self.tokenizer.model.tokenize, self.pack
+        letters = [word for word in missing if word.lstrip(" ").isalpha() and self._plain(word)]
+        for word in letters:  # one piece as it is, so only the merges are left to do
+            written = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            self.known[word] = b"".join([pack(token.id) for token in merge(written)])
+        others = list(missing.difference(letters))
+        for word, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = b"".join(map(pack, code.ids))
+        for word, core in cores.items():
+            if word not in self.known:
+                self.known[word] = self.known[core] + (self.stops[word[-1]] if len(word) > len(core) else b"")
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [[] if UNLIKE.search(t) else self.words.findall(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
-        for word, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
+        seen = set().union(*split)
+        if len(self.known) > REMEMBERED:  # words met in several batches are worth keeping
+            self.known = {word: self.known[word] for word in self.often if word in self.known}
+            if len(self.often) > REMEMBERED // 2:
+                self.known, self.often = {}, set()
+        new = seen.difference(self.known)
+        self.often |= seen - new
+        self._learn(new)
         get = self.known.__getitem__
         return [b"".join(map(get, parts)) if parts else self.ids(t) for t, parts in zip(texts, split)]
 
@@ -48,6 +95,7 @@ class WordEncoder:
 @lru_cache(2)
 def encoder(definition: str) -> WordEncoder:
     """One encoder for each Python worker and tokenizer."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
     return WordEncoder(definition)
 
 
