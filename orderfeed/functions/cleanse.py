@@ -7,6 +7,8 @@ whole-stage-codegen stage with no Python in the row path.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -141,3 +143,24 @@ SKU_PATTERN = r"^[A-Za-z0-9/-]*\z"
 def valid_sku(c: Column | str) -> Column:
     """True when the (de-spaced) SKU holds only ASCII letters, digits, '/' and '-'."""
     return _col(c).rlike(SKU_PATTERN)
+
+
+DATE_PARTS = {"yyyy": r"\d{4}", "MM": r"\d{2}", "dd": r"\d{2}", "HH": r"\d{2}", "mm": r"\d{2}", "ss": r"\d{2}",
+              "M": r"\d{1,2}", "d": r"\d{1,2}"}
+"""Digits that each part of a date pattern stands for; all other characters stand for themselves."""
+
+
+def date_by_pattern(text: Column, pattern: str) -> Column:
+    """The date and time that ``text`` names if all of it fits ``pattern``; NULL if it does not, or names no real date."""
+    parts = re.findall("yyyy|MM|dd|HH|mm|ss|M|d|.", pattern, re.S)
+    regex = r"\A" + "".join(f"({DATE_PARTS[p]})" if p in DATE_PARTS else rf"\x{{{ord(p):x}}}" for p in parts) + r"\z"
+    groups = [p for p in parts if p in DATE_PARTS]
+
+    def part(names: tuple[str, ...], absent: int) -> Column:
+        at = next((i for i, p in enumerate(groups, 1) if p in names), None)
+        return F.lit(absent) if at is None else F.regexp_extract(text, regex, at).try_cast("int")
+
+    year, second = part(("yyyy",), 0), part(("ss",), 0)
+    read = F.try_make_timestamp_ntz(
+        year, part(("MM", "M"), 1), part(("dd", "d"), 1), part(("HH",), 0), part(("mm",), 0), second)
+    return F.when(text.rlike(regex) & (year > 0) & (second < 60), read)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderfeed.operators.lookup import bounded_broadcast
+from orderfeed.operators.lookup import snapshot
 from orderfeed.sources.tables import Tables
 
 
@@ -159,11 +159,7 @@ class Catalog:
         """Lookup ``key`` marked for broadcast after its size check (done once per run)."""
         name = f"small:{key}"
         if name not in self._cache:
-            lookup = getattr(self, key)().cache()
-            checked = bounded_broadcast(lookup)
-            if checked is lookup:
-                lookup.unpersist()
-            self._cache[name] = checked
+            self._cache[name] = snapshot(getattr(self, key)())
         return self._cache[name]
 
     def country_keys(self) -> DataFrame:

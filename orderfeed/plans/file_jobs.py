@@ -79,11 +79,7 @@ class FileRun(Run):
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """One row per listed file: the first failing rule's reason (NULL when valid), then name clashes.
-
-        Persisted: it is one small row per file, read by the valid-file
-        selection, the ledger, the dispositions and the reports.
-        """
+        """One row per listed file: the first failing rule's reason (NULL when valid), then name clashes."""
         marked = R.mark_in_ledger(self.checked, self.ledger())
         rules = self.rules()
         ruled = R.apply_rules(marked, rules)
@@ -93,7 +89,7 @@ class FileRun(Run):
             settled = R.settle_by_arrival(ruled).drop("pre_dup_reason")
         else:
             settled = R.settle_name_clashes(ruled)
-        return settled.withColumn("valid", F.col("reason").isNull()).persist()
+        return settled.withColumn("valid", F.col("reason").isNull())
 
     def valid_parsed(self) -> DataFrame:
         """Parsed valid files (content-bearing rows stay where they are; the valid-path set is broadcast
@@ -309,3 +305,22 @@ SELECT lf.path, names.n IS NULL AS ok, CASE WHEN names.n IS NOT NULL THEN 'File
 FROM lf LEFT JOIN names ON names.n = lower(lf.file_name)
 """
 """Fourth file rule."""
+
+
+def layout_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order formats whose header equals that of a file rejected for its header, and whether its partner has the format."""
+    run = _run(spark, tables_dir)
+    t = run.tables
+    orders = t.load("file_formats").filter(F.lower("type") == "order").select(
+        F.col("id").alias("format_id"), F.col("name").alias("format_name"))
+    layouts = (
+        t.load("file_format_details")
+        .groupBy("format_id").agg(F.array_sort(F.collect_list(F.struct("header_order", "id", "header_name"))).alias("details"))
+        .select("format_id", F.col("details.header_name").alias("layout")).join(orders, "format_id")
+    )
+    links = t.load("dropshipper_file_formats").select(
+        F.col("dropshipper_id").alias("link_partner"), F.col("format_id").alias("link_format")).distinct()
+    rejected = run.verdicts.filter(F.col("reason") == R.NOT_TEMPLATE).select("path", "dropshipper_id", "header")
+    linked = (F.col("dropshipper_id") == F.col("link_partner")) & (F.col("format_id") == F.col("link_format"))
+    return rejected.join(layouts, F.col("header") == F.col("layout"), "left").join(links, linked, "left").select(
+        "path", "dropshipper_id", "format_id", "format_name", F.col("link_partner").isNotNull().alias("linked"))

@@ -32,7 +32,7 @@ OUTPUT_SCHEMAS = {
     "city string, state int, zip string, country int, phone bigint, dropshipper_id int",
     "order_items": "purchase_order_id string, purchase_order_number string, sku string, quantity int",
     "file_ledger": "id string, dropshipper_id int, file_name string, date timestamp_ntz, po_numbers bigint",
-    "file_ledger_items": "purchase_order_file_id string, purchase_order_number string",
+    "file_ledger_items": "purchase_order_file_id string, purchase_order_number string, row_no int",
     "rejected_lines": "path string, row_no int, file_name string, dropshipper_id int, partner_name string, "
     "reason string, missing_columns array<string>, purchase_order_number string, sku string, quantity int",
     "file_dispositions": "source string, target string, reason string",
@@ -57,16 +57,16 @@ class ImportResult:
 
 
 def history_ledger(tables: Tables, store: BatchStore, batch_id: str) -> DataFrame:
-    """File ledger as earlier imports left it: the table plus other committed batches."""
+    """File ledger as earlier imports left it: the table plus the batches committed before this one first was."""
     base = tables.load("purchase_order_files").select("file_name")
-    mine = store.read("file_ledger", OUTPUT_SCHEMAS["file_ledger"], exclude_batch=batch_id).select("file_name")
+    mine = store.read("file_ledger", OUTPUT_SCHEMAS["file_ledger"], before_batch=batch_id).select("file_name")
     return base.unionByName(mine)
 
 
 def history_orders(tables: Tables, store: BatchStore, batch_id: str) -> DataFrame:
     """Stored PO numbers as earlier imports left them."""
     base = tables.load("purchase_orders").select("purchase_order_number")
-    mine = store.read("stored_orders", OUTPUT_SCHEMAS["stored_orders"], exclude_batch=batch_id).select(
+    mine = store.read("stored_orders", OUTPUT_SCHEMAS["stored_orders"], before_batch=batch_id).select(
         "purchase_order_number"
     )
     return base.unionByName(mine)
@@ -84,7 +84,7 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     """
     run = FileRun(spark, tables, run_ts, inbound=inbound, ledger=history_ledger(tables, store, batch_id),
                   arrival_order=per_file, allow_list=allow_list, catalog=catalog)
-    verdicts = run.verdicts
+    verdicts = run.verdicts = run.verdicts.persist()  # one small row per file; released once the import is written
 
     lines = run.feed_lines(with_file_po=True)
     cleaned = L.clean_values(lines, run.catalog, run_ts).persist()
@@ -115,18 +115,15 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     orders = orders.persist()
     candidates = O.shipping_candidates(orders)
     stored = candidates.filter(F.col("stored_date").isNotNull())
-    unstorable = candidates.filter(F.col("stored_date").isNull())
 
-    alerts = OJ.alert_rows(orders, unstorable)
-    if per_file:
-        alerts = alerts.groupBy("subject", "key").agg(F.min("detail").alias("detail"))
+    alerts = OJ.alert_rows(orders)
 
     ledger = verdicts.filter("valid").select(
         F.sha2(F.col("path"), 256).alias("id"), "dropshipper_id", "file_name",
         F.lit(run_ts).cast("timestamp_ntz").alias("date"), F.col("po_numbers").cast("bigint").alias("po_numbers"),
     )
     ledger_items = cleaned.filter(F.col("file_po").isNotNull()).select(
-        F.sha2(F.col("path"), 256).alias("purchase_order_file_id"), F.col("file_po").alias("purchase_order_number")
+        F.sha2(F.col("path"), 256).alias("purchase_order_file_id"), F.col("file_po").alias("purchase_order_number"), "row_no"
     )
     rejects = cleaned.filter(F.col("reason").isNotNull()).select(
         "path", "row_no", "file_name", "dropshipper_id", "partner_name", "reason", "missing_columns",
@@ -177,7 +174,7 @@ def import_files(spark: SparkSession, tables: Tables, store: BatchStore, batch_i
     return ImportResult(store, batch_id, attempt, counts)
 
 
-def import_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str = "batch-0",
+def import_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str | None = None,
                  run_ts: str = DEFAULT_RUN_TS, landing_root: str | None = None) -> DataFrame:
     """One whole import over all landed files; returns the orders it stored.
 
@@ -185,14 +182,15 @@ def import_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     come from ``landing_root`` (a folder tree read with ``binaryFile``) or,
     when none is given, the ``inbound_files`` table. Outputs are committed
     under ``out_dir`` (a new folder under the shared checkpoint folder when
-    none is given).
+    none is given). Each run is a batch of its own; to replay one, give its
+    ``batch_id``.
     """
     from orderfeed.sources.landing import read_landing
 
     tables = Tables(spark, tables_dir)
     store = BatchStore(spark, out_dir or scratch_dir(spark, "import"))
     inbound = read_landing(spark, landing_root) if landing_root else None
-    return import_files(spark, tables, store, batch_id, run_ts, inbound=inbound).table("stored_orders")
+    return import_files(spark, tables, store, batch_id or store.new_attempt(), run_ts, inbound=inbound).table("stored_orders")
 
 
 def rerun_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str = "batch-0",
@@ -205,15 +203,33 @@ def rerun_import(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     tables = Tables(spark, tables_dir)
     store = BatchStore(spark, out_dir or scratch_dir(spark, "rerun"))
     first = import_files(spark, tables, store, batch_id, run_ts)
-    snapshots = {t: first.table(t).persist() for t in first.counts}
-    firsts = {t: df.count() for t, df in snapshots.items()}
     second = import_files(spark, tables, store, batch_id, run_ts)
-    rows = []
+    return compare_attempts(store, first, second)
+
+
+def compare_attempts(store: BatchStore, first: ImportResult, second: ImportResult) -> DataFrame:
+    """Rows that two attempts of a batch wrote to each table; raises if they are not the same rows."""
     for t in first.counts:
-        after = second.table(t)
-        if not (after.exceptAll(snapshots[t]).isEmpty() and snapshots[t].exceptAll(after).isEmpty()):
-            raise RuntimeError(f"replay of batch {batch_id} changed table {t}")
-        rows.append((t, firsts[t], after.count()))
-        snapshots[t].unpersist()
-    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")
+        before, after = (store.attempt_rows(t, r.batch_id, r.attempt) for r in (first, second))
+        if not (after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()):
+            raise RuntimeError(f"replay of batch {first.batch_id} changed table {t}")
+    rows = [(t, n, second.counts[t]) for t, n in first.counts.items()]
+    return store.spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")
+
 
+def successive_imports(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       until: str = "2026-07-01 00:00:00", run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Import files landed before ``until``, then all others, then replay the first import; returns all stored orders.
+
+    Both imports write to the same tables. The second takes what the first
+    registered and stored as history; the replay sees only what its first run saw.
+    """
+    tables = Tables(spark, tables_dir)
+    store = BatchStore(spark, out_dir or scratch_dir(spark, "successive"))
+    files = tables.load("inbound_files")
+    early = F.col("modification_time") < F.lit(until).cast("timestamp_ntz")
+    first = import_files(spark, tables, store, "1", until, inbound=files.filter(early))
+    import_files(spark, tables, store, "2", run_ts, inbound=files.filter(~early))
+    compare_attempts(store, first, import_files(spark, tables, store, "1", until, inbound=files.filter(early)))
+    return store.read("stored_orders", OUTPUT_SCHEMAS["stored_orders"]).select(
+        "purchase_order_number", F.col("batch_id").cast("int").alias("batch"), "purchase_order_date", "date_added", "dropshipper_id")

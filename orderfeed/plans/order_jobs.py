@@ -97,22 +97,16 @@ def item_rows(stored: DataFrame, keys: list[str] = ORDER_KEY) -> DataFrame:
     )
 
 
-def alert_rows(routed: DataFrame, unstorable: DataFrame) -> DataFrame:
-    """Outbox rows: orders unable to ship and orders that cannot be stored."""
-    def detail(df):
-        return F.to_json(F.struct(
-            "purchase_order_number", "dropshipper_id", "purchase_order_date", "customer_first_name",
-            "customer_last_name", "state", "country", "items",
-        ))
-
-    unable = routed.filter(F.col("status") == O.UNABLE).select(
-        F.lit(UNABLE_SUBJECT).alias("subject"), F.col("purchase_order_number").alias("key"), detail(routed).alias("detail")
-    )
-    failed = unstorable.select(
-        F.lit(STORE_ERROR_SUBJECT).alias("subject"), F.col("purchase_order_number").alias("key"),
-        detail(unstorable).alias("detail"),
-    )
-    return unable.unionByName(failed)
+def alert_rows(orders: DataFrame) -> DataFrame:
+    """Outbox rows of routed orders: those unable to ship, and new ones whose date cannot be stored."""
+    new = F.col("status").isin(O.SHIPPABLE, O.REROUTED) & ~F.col("already_stored")
+    subject = F.when(F.col("status") == O.UNABLE, UNABLE_SUBJECT).when(new & F.col("stored_date").isNull(), STORE_ERROR_SUBJECT)
+    detail = F.to_json(F.struct(
+        "purchase_order_number", "dropshipper_id", "purchase_order_date", "customer_first_name",
+        "customer_last_name", "state", "country", "items",
+    ))
+    return orders.select(subject.alias("subject"), F.col("purchase_order_number").alias("key"), detail.alias("detail")).filter(
+        F.col("subject").isNotNull())
 
 
 def store_orders(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
@@ -127,8 +121,7 @@ def store_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's alert outbox rows."""
-    run = Run(spark, tables_dir)
-    return alert_rows(run.routed, run.unstorable())
+    return alert_rows(Run(spark, tables_dir).routed)
 
 
 def units(items_col: str = "items"):

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderfeed.functions.cleanse import date_by_pattern
 from orderfeed.operators import orders as O
 from orderfeed.operators.lines import accepted
 from orderfeed.plans.context import Run
@@ -114,9 +115,8 @@ def sku_units_by_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sku_units(run: Run) -> DataFrame:
-    owners = run.headers.select("purchase_order_number", "dropshipper_id")
     return (
-        run.items.join(owners, "purchase_order_number")
+        run.nested.select("dropshipper_id", F.explode("items").alias("sku", "quantity"))
         .groupBy("dropshipper_id", "sku")
         .agg(F.count(F.lit(1)).alias("orders"), F.sum(F.col("quantity").cast("bigint")).alias("units"))
     )
@@ -454,3 +454,20 @@ REFERENCE_SQL = {
     "stored_duplicate_pos": STORED_DUPLICATE_POS_SQL,
 }
 """Reference SQL of the reports that have one."""
+
+
+def order_date_formats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose date fits each format that the order store accepts, and those that fit none."""
+    run = Run(spark, tables_dir)
+    formats = run.tables.load("store_date_formats")
+    listed = sorted(formats.collect())  # one row for each format the store knows
+    text = F.col("purchase_order_date")
+    read = [F.when(date_by_pattern(text, f["pattern"]).isNotNull(), F.struct(
+        F.lit(f["id"]).cast("bigint").alias("id"), date_by_pattern(text, f["pattern"]).alias("date"))) for f in listed]
+    fit = F.coalesce(*read, F.lit(None).cast("struct<id: bigint, date: timestamp_ntz>"))
+    counted = run.headers.select(fit.alias("fit")).groupBy(F.col("fit.id").alias("fit_id")).agg(
+        F.count("*").alias("n"), F.min("fit.date").alias("first_date"), F.max("fit.date").alias("last_date"))
+    rows = formats.select(F.col("id").alias("format_id"), "pattern").union(
+        spark.range(1).select(F.lit(None).cast("bigint"), F.lit(None).cast("string")))
+    return rows.join(counted, F.col("format_id").eqNullSafe(F.col("fit_id")), "left").select(
+        "format_id", "pattern", F.coalesce("n", F.lit(0)).alias("orders"), "first_date", "last_date")

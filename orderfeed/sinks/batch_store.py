@@ -21,6 +21,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderfeed.operators.lookup import bounded_broadcast
+
 COMMITS = "_commits"
 """Folder of commit markers under the store root."""
 
@@ -72,27 +74,32 @@ class BatchStore:
         return path.getFileSystem(conf).exists(path)
 
     def committed(self) -> DataFrame:
-        """The latest committed attempt of every batch: ``(batch_id, attempt)``."""
+        """Every batch's latest committed attempt, and its first: ``(batch_id, attempt, first_attempt)``."""
         schema = "batch_id string, attempt string, table_name string, rows bigint"
         if not self._has_commits():
-            return self.spark.createDataFrame([], "batch_id string, attempt string")
+            return self.spark.createDataFrame([], "batch_id string, attempt string, first_attempt string")
         markers = self.spark.read.schema(schema).json(f"{self.root}/{COMMITS}").select("batch_id", "attempt").distinct()
-        return markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"), F.min("attempt").alias("first_attempt"))
+
+    def attempt_rows(self, table: str, batch_id: str, attempt: str) -> DataFrame:
+        """What one attempt wrote, committed or not."""
+        return self.spark.read.parquet(f"{self.table_path(table)}/batch_id={batch_id}/attempt={attempt}")
 
-    def read(self, table: str, schema: str, exclude_batch: str | None = None) -> DataFrame:
-        """Rows of ``table`` in committed batches (optionally leaving one batch out).
+    def read(self, table: str, schema: str, before_batch: str | None = None) -> DataFrame:
+        """Rows of ``table`` in committed batches, optionally only those that ``before_batch`` found when it first ran.
 
         ``schema`` is the table's declared schema; the batch and attempt
         columns are added. An empty store gives an empty table.
         """
         full = f"{schema}, batch_id string, attempt string"
         committed = self.committed()
-        if exclude_batch is not None:
-            committed = committed.filter(F.col("batch_id") != exclude_batch)
+        if before_batch is not None:
+            own = committed.filter(F.col("batch_id") == before_batch).select("first_attempt").first()
+            committed = committed.filter(F.col("first_attempt") < own[0] if own else F.col("batch_id") != before_batch)
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         p = jvm.org.apache.hadoop.fs.Path(self.table_path(table))
         if not p.getFileSystem(conf).exists(p):
             return self.spark.createDataFrame([], full)
         data = self.spark.read.schema(full).option("basePath", self.table_path(table)).parquet(self.table_path(table))
-        return data.join(F.broadcast(committed), ["batch_id", "attempt"], "left_semi")
+        return data.join(bounded_broadcast(committed), ["batch_id", "attempt"], "left_semi")

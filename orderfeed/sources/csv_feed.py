@@ -31,13 +31,17 @@ Patterns here are written in unrolled form (no alternation inside a repeated
 group, possessive quantifiers), so Java's regex engine matches them without
 recursion however long a field or record is."""
 
-RECORD_PATTERN = rf'[^"\r\n]*+(?:{QUOTED}[^"\r\n]*+)*+'
-"""One record: unquoted text and quoted sections (which may hold line breaks) up to a line end."""
+TEXT = r"[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
+"""Text outside quotes; a carriage return belongs to it unless a line feed follows."""
 
-FIELD_PATTERN = rf'(?:^|(?<=,))([^",]*+(?:{QUOTED}[^",]*+)*+)'
-"""One field of a record, starting at the record start or right after a comma."""
+FIELD = rf"(?:{QUOTED})?+{TEXT}"
+"""A field: quotes count only where it starts, so an inch mark inside is text."""
+
+RECORD_PATTERN = rf"{FIELD}(?:,{FIELD})*+"
+"""One record: fields up to a line end outside quotes."""
 
-QUOTED_SECTION = r'"([^"]*+(?:""[^"]*+)*+)"'
+FIELD_PATTERN = rf"(?:^|(?<=,))({FIELD})"
+"""One field of a record, starting at the record start or right after a comma."""
 
 
 def without_bom(content: Column) -> Column:
@@ -58,18 +62,25 @@ def decoded_text(content: Column | str = "content") -> Column:
     return F.when(F.is_valid_utf8(c.cast("string")), c.cast("string")).otherwise(F.decode(c, LATIN1))
 
 
-def quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+def unquote(field: Column) -> Column:
+    """Field text with the quotes around its start removed ('""' between them stands for one quote)."""
+    inside = F.regexp_extract(field, f"^({QUOTED})", 1)
+    text = F.replace(F.substring(inside, F.lit(2), F.length(inside) - 2), F.lit('""'), F.lit('"'))
+    return F.when(inside == "", field).otherwise(F.concat(text, F.substring(field, F.length(inside) + 1, F.length(field))))
 
 
-def unquote(field: Column) -> Column:
-    """Field text with quoting removed ('""' inside quotes stands for one quote)."""
-    return F.replace(F.regexp_replace(field, QUOTED_SECTION, "$1"), F.lit('""'), F.lit('"'))
+def raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
 
 
 def fields(record: Column) -> Column:
     """A record's field texts, quoting removed."""
-    return F.transform(F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1), unquote)
+    return F.transform(raw_fields(record), unquote)
+
+
+def unclosed(record: Column) -> Column:
+    """Whether a field of the record opens with a quote that nothing closes."""
+    return record.contains('"') & F.exists(raw_fields(record), lambda f: f.startswith('"') & ~f.rlike(f"^{QUOTED}"))
 
 
 def as_cell(value: Column) -> Column:
@@ -96,8 +107,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         )
         .withColumn(
             "_unclosed",
-            quote_count(F.col("_text"))
-            != F.aggregate("_records", F.lit(0), lambda acc, r: acc + quote_count(r)),
+            F.exists("_records", unclosed),
         )
         .withColumn("raw_header", F.when(F.size("_records") > 0, fields(F.element_at("_records", 1))))
         .withColumn(

@@ -39,6 +39,7 @@ SCHEMAS: dict[str, str] = {
     "countries": "id int, name string, two_letter_code string, three_letter_code string",
     "states": "id int, country_id int, code string, name string",
     "excluded_shipping_states": "state_id int",
+    "store_date_formats": "id bigint, pattern string",
     "inbound_files": "path string, modification_time timestamp_ntz, length bigint, content binary",
     "staged_lines": "partner_folder string, file_name string, received_at timestamp_ntz, row_no int, "
     + ", ".join(f"{c} string" for c in LINE_COLUMNS),

@@ -30,11 +30,15 @@ from orderfeed.sources.tables import SCHEMAS, Tables, spread
 
 
 def table_stream(spark: SparkSession, folder: str, name: str = "inbound_files", max_files: int | None = None) -> DataFrame:
-    """Landed-file rows read as a stream from the Parquet files of table ``name`` in ``folder``."""
-    reader = spark.readStream.schema(SCHEMAS["inbound_files"]).option("pathGlobFilter", f"{name}*.parquet")
+    """Landed-file rows read as a stream from table ``name`` in ``folder``, one Parquet file or a folder of them."""
+    reader = spark.readStream.schema(SCHEMAS["inbound_files"])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(folder)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.exists(path) and store.getFileStatus(path).isDirectory():
+        return reader.parquet(str(path))
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(folder)
 
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -95,7 +99,7 @@ def unseen_hidden_files(spark: SparkSession, store: BatchStore, root: str, batch
     from orderfeed.plans.import_jobs import OUTPUT_SCHEMAS
     from orderfeed.sources.landing import read_landing_unread
 
-    seen = store.read("file_dispositions", OUTPUT_SCHEMAS["file_dispositions"], exclude_batch=batch_id).select(
+    seen = store.read("file_dispositions", OUTPUT_SCHEMAS["file_dispositions"], before_batch=batch_id).select(
         F.col("source").alias("path")
     )
     return read_landing_unread(spark, root).join(seen, "path", "left_anti")

@@ -19,6 +19,8 @@ def test_dialect(spark):
         "na_tokens": b"a,b\nN/A,\nnull,NaN\n",
         "only_newline": b"\n",
         "unclosed": b'a\n"open\n',
+        "inch_marks": b'size,item\n24" lamp,x\n3" pipe,"1"" nut"\n',
+        "lone_cr": b"a,b\n1\rx,2\r\n3,4\n",
     })
     assert got["crlf_bom"].raw_header == ["Order No", "Item"] and got["crlf_bom"].header == ["OrderNo", "Item"]
     assert got["crlf_bom"].rows == [["1", "a,b"], ["2", 'say "hi"']]
@@ -26,6 +28,8 @@ def test_dialect(spark):
     assert got["latin1"].encoding == "ISO-8859-1" and got["latin1"].rows == [["José"]]
     assert got["short_and_wide"].rows == [["1"], ["1", "2", "3", "4"]] and got["short_and_wide"].malformed
     assert got["na_tokens"].rows == [[None, None], [None, None]]
+    assert got["inch_marks"].rows == [['24" lamp', "x"], ['3" pipe', '1" nut']] and not got["inch_marks"].malformed
+    assert got["lone_cr"].rows == [["1\rx", "2"], ["3", "4"]]
     assert got["only_newline"].raw_header is None
     assert got["unclosed"].malformed and not got["crlf_bom"].malformed
 
