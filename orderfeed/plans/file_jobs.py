@@ -16,6 +16,7 @@ from orderfeed.plans.config_jobs import PARTNER_CATALOG_SQL
 from orderfeed.plans.context import Run
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import landing_files as list_landing
+from orderfeed.sources.landing import read_landing
 
 META = ["path", "folder", "file_name", "dropshipper_id", "partner_name", "length", "modification_time"]
 ORDER_LOG, ERROR_LOG = "dropshipper_logs/order_logs", "dropshipper_logs/error_logs"
@@ -64,6 +65,7 @@ class FileRun(Run):
                 "rows",
                 lambda r: P.cell(r, F.array_position("header", F.col("po_header_name")).cast("int")).isNotNull(),
             ))).otherwise(F.lit(0)).alias("po_numbers"),
+            F.size("rows").cast("bigint").alias("records"),
         )
 
     def rules(self) -> list[tuple[str, Column]]:
@@ -158,6 +160,13 @@ def file_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).verdicts.select("path", "dropshipper_id", "file_name", "valid", "reason")
 
 
+def hidden_landing_files(spark: SparkSession, tables_dir: str, landing_root: str) -> DataFrame:
+    """Verdicts of the files in a landing folder whose names begin with '_' or '.', with their data records."""
+    verdicts = FileRun(spark, tables_dir, inbound=read_landing(spark, landing_root)).verdicts
+    return verdicts.filter(F.col("file_name").rlike("^[_.]")).select(
+        "path", "length", "valid", "reason", F.when(F.col("valid"), F.col("records")).alias("records"))
+
+
 def strip_header_spaces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header of each readable file, spaces removed."""
     checked = _run(spark, tables_dir).checked

@@ -20,7 +20,9 @@ from orderfeed.plans import file_jobs as FJ
 from orderfeed.plans import order_jobs as OJ
 from orderfeed.plans.file_jobs import FileRun
 from orderfeed.session import scratch_dir
+from orderfeed.sinks.archive import locate_files, move_files
 from orderfeed.sinks.batch_store import BatchStore
+from orderfeed.sources.landing import list_landing, read_landing
 from orderfeed.sources.tables import Tables
 
 FEED_LINE_ORDER = ["partner_name", "file_name", "path", "row_no"]
@@ -37,6 +39,7 @@ OUTPUT_SCHEMAS = {
     "reason string, missing_columns array<string>, purchase_order_number string, sku string, quantity int",
     "file_dispositions": "source string, target string, reason string",
     "alerts": "subject string, key string, detail string",
+    "order_trace": "path string, purchase_order_number string, lines bigint, accepted bigint, outcome string",
     "order_sightings": "purchase_order_key string, path string, modification_time timestamp_ntz",
 }
 """Output tables of an import batch and their columns."""
@@ -74,9 +77,16 @@ def history_orders(tables: Tables, store: BatchStore, batch_id: str) -> DataFram
 
 def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str, run_ts: str,
                 inbound: DataFrame | None = None, allow_list: DataFrame | None = None,
-                per_file: bool = False, catalog=None) -> dict[str, DataFrame]:
+                per_file: bool = False, catalog=None, ledger_width: int | None = None,
+                trace: bool = False) -> dict[str, DataFrame]:
     """The output tables of one import, as lazy DataFrames.
 
+    ``catalog`` reuses configuration lookups already built (a stream builds
+    them once for all its micro-batches). ``ledger_width`` is the longest PO
+    number, in characters, that the file ledger can hold: a file with a longer one
+    is not registered and gets an alert, and all else goes on as usual. ``trace``
+    adds the table ``order_trace``, which says what became of every PO number.
+
     ``per_file=True`` treats every file as its own run in arrival order
     (modification time, then path): duplicates of names are judged against
     earlier valid files, orders are assembled per file, and a PO number is
@@ -118,11 +128,17 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
 
     alerts = OJ.alert_rows(orders)
 
-    ledger = verdicts.filter("valid").select(
+    registered, file_pos = verdicts.filter("valid"), cleaned.filter(F.col("file_po").isNotNull())
+    if ledger_width is not None:
+        refused = file_pos.filter(F.char_length("file_po") > ledger_width).groupBy("path", "file_name", "dropshipper_id").agg(
+            F.min("file_po").alias("refused_number"))
+        registered, file_pos = (df.join(refused.select("path"), "path", "left_anti") for df in (registered, file_pos))
+        alerts = alerts.unionByName(OJ.ledger_alert_rows(refused))
+    ledger = registered.select(
         F.sha2(F.col("path"), 256).alias("id"), "dropshipper_id", "file_name",
         F.lit(run_ts).cast("timestamp_ntz").alias("date"), F.col("po_numbers").cast("bigint").alias("po_numbers"),
     )
-    ledger_items = cleaned.filter(F.col("file_po").isNotNull()).select(
+    ledger_items = file_pos.select(
         F.sha2(F.col("path"), 256).alias("purchase_order_file_id"), F.col("file_po").alias("purchase_order_number"), "row_no"
     )
     rejects = cleaned.filter(F.col("reason").isNotNull()).select(
@@ -139,6 +155,8 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
         "alerts": alerts,
         "_persisted": [verdicts, cleaned, orders],
     }
+    if trace:
+        outputs["order_trace"] = trace_orders(cleaned, orders, verdicts, keys)
     if per_file:
         outputs["order_sightings"] = (
             headers.select(F.lower("purchase_order_number").alias("purchase_order_key"), "path").distinct()
@@ -147,18 +165,38 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     return outputs
 
 
-def import_files(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str,
-                 run_ts: str = DEFAULT_RUN_TS, inbound: DataFrame | None = None,
-                 allow_list: DataFrame | None = None, per_file: bool = False,
-                 on_table_written=None, catalog=None) -> ImportResult:
-    """Run one import and commit all its outputs as batch ``batch_id``.
+def trace_orders(lines: DataFrame, orders: DataFrame, verdicts: DataFrame, keys: list[str]) -> DataFrame:
+    """What became of each file's PO numbers: ``path``, ``purchase_order_number``, ``lines``, ``accepted``, ``outcome``.
+
+    An order, found by ``keys``, has the same outcome in every file with accepted
+    lines of it. A rejected file has one row without a PO number.
+    """
+    sent = lines.groupBy("path", "purchase_order_number").agg(
+        F.count("*").alias("lines"), F.count_if(F.col("reason").isNull()).alias("accepted"))
+    outcome = (
+        F.when(F.col("accepted") == 0, "lines_rejected")
+        .when(F.col("status").isNull(), "not_allowed")  # no SKU of it is on the partner's allow-list
+        .when(F.col("already_stored"), "already_stored")
+        .when(F.col("status") == O.UNABLE, "unable_to_ship")
+        .when(F.col("stored_date").isNull(), "unstorable")
+        .otherwise("stored")
+    )
+    traced = sent.join(orders.select(*keys, "status", "already_stored", "stored_date"), keys, "left").select(
+        "path", "purchase_order_number", "lines", "accepted", outcome.alias("outcome"))
+    rejected = verdicts.filter(~F.col("valid")).select(
+        "path", F.lit(None).cast("string").alias("purchase_order_number"), F.lit(0).cast("bigint").alias("lines"),
+        F.lit(0).cast("bigint").alias("accepted"), F.lit("file_rejected").alias("outcome"))
+    return traced.unionByName(rejected)
+
+
+def import_files(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str, run_ts: str = DEFAULT_RUN_TS,
+                 on_table_written=None, **options) -> ImportResult:
+    """Run one import and commit all its outputs as batch ``batch_id``; ``options`` are those of :func:`plan_import`.
 
     Running it again with the same batch id replaces that batch's rows in
     every output (the earlier attempt stays on disk but is no longer read).
-    ``catalog`` reuses configuration lookups already built (a stream builds
-    them once for all its micro-batches).
     """
-    outputs = plan_import(spark, tables, store, batch_id, run_ts, inbound, allow_list, per_file, catalog)
+    outputs = plan_import(spark, tables, store, batch_id, run_ts, **options)
     persisted = outputs.pop("_persisted")
     attempt = store.new_attempt()
     try:
@@ -185,14 +223,51 @@ def import_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     none is given). Each run is a batch of its own; to replay one, give its
     ``batch_id``.
     """
-    from orderfeed.sources.landing import read_landing
-
     tables = Tables(spark, tables_dir)
     store = BatchStore(spark, out_dir or scratch_dir(spark, "import"))
     inbound = read_landing(spark, landing_root) if landing_root else None
     return import_files(spark, tables, store, batch_id or store.new_attempt(), run_ts, inbound=inbound).table("stored_orders")
 
 
+def archive_landed_files(spark: SparkSession, tables_dir: str, landing_root: str, files: DataFrame | None = None,
+                         out_dir: str | None = None, batch_id: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Import a landing folder, move its judged files to their logs, and return where every file is now.
+
+    Files move only after the batch has committed. ``files`` lists the paths to report
+    on (all landed files if not given). If the move is interrupted,
+    ``move_files(result.table("file_dispositions"), landing_root)`` finishes it.
+    """
+    store = BatchStore(spark, out_dir or scratch_dir(spark, "archive"))
+    files = list_landing(spark, landing_root) if files is None else files
+    result = import_files(spark, Tables(spark, tables_dir), store, batch_id or store.new_attempt(), run_ts,
+                          inbound=read_landing(spark, landing_root))
+    dispositions = result.table("file_dispositions")
+    move_files(dispositions, landing_root)
+    return locate_files(files, dispositions, landing_root)
+
+
+def trace_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                          run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Import all landed files and say what became of every PO number in each of them."""
+    store = BatchStore(spark, out_dir or scratch_dir(spark, "trace"))
+    return import_files(spark, Tables(spark, tables_dir), store, store.new_attempt(), run_ts, trace=True).table("order_trace")
+
+
+def ledger_write_failures(spark: SparkSession, tables_dir: str, max_length: int = 13, out_dir: str | None = None,
+                          run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
+    """Import with a file ledger that holds PO numbers of up to ``max_length`` characters; which files it registered."""
+    store = BatchStore(spark, out_dir or scratch_dir(spark, "ledger"))
+    result = import_files(spark, Tables(spark, tables_dir), store, store.new_attempt(), run_ts, ledger_width=max_length)
+    valid = result.table("file_dispositions").filter(F.col("reason").isNull()).select(
+        F.sha2("source", 256).alias("id"), F.regexp_extract("source", r"([^/]+)\z", 1).alias("file_name"))
+    ledger = result.table("file_ledger").select("id", F.lit(True).alias("in_ledger"))
+    items = result.table("file_ledger_items").groupBy(F.col("purchase_order_file_id").alias("id")).agg(F.count("*").alias("po_rows"))
+    alerts = result.table("alerts").filter(F.col("subject") == OJ.LEDGER_ERROR_SUBJECT).select(
+        F.col("key").alias("file_name"), F.col("subject").alias("alert"))
+    return valid.join(ledger, "id", "left").join(items, "id", "left").join(alerts, "file_name", "left").select(
+        "file_name", F.col("in_ledger").isNotNull().alias("registered"), F.coalesce("po_rows", F.lit(0)).alias("po_rows"), "alert")
+
+
 def rerun_import(spark: SparkSession, tables_dir: str, out_dir: str | None = None, batch_id: str = "batch-0",
                  run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Run the same batch import twice and report each output's rows after each run.

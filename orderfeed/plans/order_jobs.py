@@ -109,6 +109,12 @@ def alert_rows(orders: DataFrame) -> DataFrame:
         F.col("subject").isNotNull())
 
 
+def ledger_alert_rows(refused: DataFrame) -> DataFrame:
+    """Outbox rows of valid files that the file ledger did not take."""
+    detail = F.to_json(F.struct("path", "dropshipper_id", "refused_number"))
+    return refused.select(F.lit(LEDGER_ERROR_SUBJECT).alias("subject"), F.col("file_name").alias("key"), detail.alias("detail"))
+
+
 def store_orders(spark: SparkSession, tables_dir: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """New, shippable, storable orders as stored-order rows."""
     return stored_rows(Run(spark, tables_dir, run_ts).stored(), run_ts)

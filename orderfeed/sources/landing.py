@@ -7,6 +7,10 @@ root: ``dropshipper/<folder>/orders/<file_name>``.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,13 @@ LANDING_PATH = r"^dropshipper/([^/]+)/orders/([^/]+)\z"
 """Form of a landed order file's path: partner folder and file name."""
 
 
+def arrow_location(spark: SparkSession, root: str) -> str:
+    """``root`` as Arrow's file systems name it: an absolute path on a local disk, else a URI."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root.rstrip("/"))
+    uri = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else uri.toString().replace("s3a://", "s3://", 1)
+
+
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root/dropshipper/*/orders/``: ``(path, modification_time, length)``.
 
@@ -38,11 +49,8 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
     """Landed-file rows of every file under ``root/dropshipper/*/orders/``, paths relative to ``root``.
 
-    Contents come from Spark's ``binaryFile`` source, which skips zero-byte
-    files and names starting with '_' or '.'. Those files still come from
-    the listing: a zero-byte file with empty content, a hidden one with NULL
-    content (Spark's file sources cannot read it, so it fails the template
-    check as unreadable).
+    Contents come from Spark's ``binaryFile`` source, and those of the files that it
+    skips from :func:`read_landing_unread`.
     """
     base = root.rstrip("/")
     df = spark.read.format("binaryFile").load(f"{base}/dropshipper/*/orders/*")
@@ -57,12 +65,23 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landing_unread(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files Spark's file sources skip: zero-byte ones (empty content) and
-    names starting with '_' or '.' (NULL content, as their bytes cannot be read)."""
+    """The landed files Spark's file sources skip: zero-byte ones and names starting with '_' or '.'.
+
+    Tasks read them through Arrow's file systems, one file at a time.
+    """
     name = F.regexp_extract("path", r"([^/]+)\z", 1)
-    return list_landing(spark, root).filter(
-        (F.col("length") == 0) | name.startswith("_") | name.startswith(".")
-    ).withColumn("content", F.when(F.col("length") == 0, F.lit(bytearray(b""))))
+    skipped = list_landing(spark, root).filter((F.col("length") == 0) | name.startswith("_") | name.startswith("."))
+    base = arrow_location(spark, root)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = fs.FileSystem.from_uri(base)
+        for batch in batches:
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                with store.open_input_file(f"{folder}/{path}") as file:
+                    content = pa.array([file.read()], pa.binary())
+                yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
+
+    return skipped.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
 
 
 def landing_files(inbound: DataFrame, partners: DataFrame) -> DataFrame:

@@ -122,12 +122,8 @@ def test_landing_folder_reader(spark, tmp_path):
         f = root / path
         f.parent.mkdir(parents=True, exist_ok=True)
         f.write_bytes(content)
-    got = {r.path: (r.length, None if r.content is None else bytes(r.content)) for r in read_landing(spark, str(root)).collect()}
-    assert set(got) == {p for p, _, _ in FILES}
-    for path, _, content in FILES:
-        name = path.rsplit("/", 1)[1]
-        want = None if name.startswith(("_", ".")) and content else content
-        assert got[path] == (len(content), want), path
+    got = {r.path: (r.length, bytes(r.content)) for r in read_landing(spark, str(root)).collect()}
+    assert got == {path: (len(content), content) for path, _, content in FILES}
 
 
 def test_import_from_landing_folder(spark, tmp_path):
@@ -138,7 +134,7 @@ def test_import_from_landing_folder(spark, tmp_path):
         f.write_bytes(content)
     tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
     stored = IJ.import_batch(spark, tables, out_dir=str(tmp_path / "out"), landing_root=str(root))
-    assert {r.purchase_order_number for r in stored.collect()} == {"PO-1", "PO-2", "PO-3", "po-5", "PO-6"}
+    assert {r.purchase_order_number for r in stored.collect()} == {"PO-1", "PO-2", "PO-3", "po-5", "PO-6", "PO-7"}
 
 
 def test_stream_over_landing_folder_judges_hidden_and_empty_files(spark, tmp_path):
@@ -154,4 +150,4 @@ def test_stream_over_landing_folder_judges_hidden_and_empty_files(spark, tmp_pat
     reasons = {r.source: r.reason for r in job.table("file_dispositions").collect()}
     assert set(reasons) == {p for p, _, _ in FILES}
     assert reasons["dropshipper/acme/orders/empty.csv"] == "File is empty"
-    assert reasons["dropshipper/acme/orders/_partial.csv"] == "There was an error checking the template"
+    assert reasons["dropshipper/acme/orders/_partial.csv"] is None
