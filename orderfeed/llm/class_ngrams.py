@@ -17,6 +17,7 @@ from orderfeed.llm.common import slices, stored
 from orderfeed.llm.exchange import exchange, nearest_class
 
 #: The most frequent words, sent to every task; all others are counted and looked up in Spark.
+#: Their numbers and those of the open classes fit in two bytes.
 FREQUENT = 1 << 15
 SEEDS, CLASSES, OPEN = 500, 32, 4
 END = b""
@@ -48,10 +49,10 @@ class Vocabulary:
             found[i] = len(self.index) + open_class(words[i])
         return found
 
-    def pairs(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the tokens and of the token before each; a text starts after an end."""
-        now = self.numbers(words)
-        return np.concatenate([now[-1:], now[:-1]]), now
+
+def before(now: np.ndarray) -> np.ndarray:
+    """Number of the token before each, in whole texts one after another; a text starts after an end."""
+    return np.concatenate([now[-1:], now[:-1]])
 
 
 def word_counts(docs: DataFrame, text: str) -> DataFrame:
@@ -75,19 +76,32 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _histogram(docs: DataFrame, text: str, cells: int, codes: Callable[[list[bytes]], np.ndarray]) -> np.ndarray:
-    """How often each code below ``cells``, a fixed bound, occurs in all texts."""
+def numbered_tokens(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
+    """Numbers of the tokens of all texts, two bytes each; a row holds a run of whole texts."""
+    send = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in slices(batches, "text"):
+            words = [word for value in texts for word in tokens(value)]
+            yield pa.RecordBatch.from_arrays([pa.array([send.value.numbers(words).astype("<u2").tobytes()], pa.binary())], ["numbers"])
+
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "numbers binary")
+
+
+def _histogram(numbered: DataFrame, cells: int, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """How often each code below ``cells``, a fixed bound, occurs; ``codes`` takes the tokens before and the tokens."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(cells, np.int64)
-        for _, texts in slices(batches, "text"):
-            found, n = np.unique(np.concatenate([codes(tokens(value)) for value in texts]), return_counts=True)
-            seen[found] += n
+        for batch in batches:
+            for run in batch.column("numbers"):
+                now = np.frombuffer(run.as_py(), "<u2").astype(np.int64)
+                found, n = np.unique(codes(before(now), now), return_counts=True)
+                seen[found] += n
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(seen[held], pa.int64())], ["code", "n"])
 
-    rows = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "code long, n long")
-    summed = rows.groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    summed = numbered.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(cells, np.int64)
     out[summed["code"].to_numpy()] = summed["n"].to_numpy()
     return out
@@ -108,34 +122,30 @@ class ClassModel:
     open_words: np.ndarray
 
 
-def word_classes(docs: DataFrame, text: str, vocabulary: Vocabulary) -> np.ndarray:
-    """Class of each frequent word and open class.
+def word_classes(numbered: DataFrame, frequent: int) -> np.ndarray:
+    """Class of each of the ``frequent`` words and open classes.
 
     The SEEDS most frequent words are clustered by exchange, from counts of their
     pairs over all texts; each other frequent word then takes the class that fits
     its neighbours among them best.
     """
-    frequent = len(vocabulary.index)
     seeds = min(SEEDS, frequent)
-    send = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def seed_pairs(words: list[bytes]) -> np.ndarray:
-        last, now = send.value.pairs(words)
+    def seed_pairs(last: np.ndarray, now: np.ndarray) -> np.ndarray:
         return np.minimum(last, seeds) * (seeds + 1) + np.minimum(now, seeds)
 
-    pairs = _histogram(docs, text, (seeds + 1) ** 2, seed_pairs).reshape(seeds + 1, seeds + 1)
+    pairs = _histogram(numbered, (seeds + 1) ** 2, seed_pairs).reshape(seeds + 1, seeds + 1)
     of_seed = exchange(pairs.astype(float), CLASSES)
     member = np.eye(CLASSES + 1)[of_seed]
     joint = member.T @ pairs @ member
 
-    def neighbours(words: list[bytes]) -> np.ndarray:
-        last, now = send.value.pairs(words)
-        before, after = of_seed[np.minimum(last, seeds)], of_seed[np.minimum(now, seeds)]
-        right = (last >= seeds) & (last < frequent) & (after < CLASSES)
-        left = (now >= seeds) & (now < frequent) & (before < CLASSES)
-        return np.concatenate([2 * last[right] * CLASSES + after[right], (2 * now[left] + 1) * CLASSES + before[left]])
+    def neighbours(last: np.ndarray, now: np.ndarray) -> np.ndarray:
+        left_class, right_class = of_seed[np.minimum(last, seeds)], of_seed[np.minimum(now, seeds)]
+        right = (last >= seeds) & (last < frequent) & (right_class < CLASSES)
+        left = (now >= seeds) & (now < frequent) & (left_class < CLASSES)
+        return np.concatenate([2 * last[right] * CLASSES + right_class[right], (2 * now[left] + 1) * CLASSES + left_class[left]])
 
-    context = _histogram(docs, text, 2 * frequent * CLASSES, neighbours).reshape(frequent, 2, CLASSES)
+    context = _histogram(numbered, 2 * frequent * CLASSES, neighbours).reshape(frequent, 2, CLASSES)
     classes = nearest_class(context[:, 0], context[:, 1], joint[:-1, :-1]) if frequent else np.empty(0, int)
     classes[:seeds] = of_seed[:-1]
     return np.append(classes, CLASSES + np.arange(OPEN))
@@ -146,15 +156,9 @@ def fit(docs: DataFrame, text: str, counts: DataFrame) -> ClassModel:
     total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
     vocabulary = Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)})
-    classes = word_classes(docs, text, vocabulary)
-    send, many = docs.sparkSession.sparkContext.broadcast((vocabulary, classes)), CLASSES + OPEN
-
-    def class_pairs(words: list[bytes]) -> np.ndarray:
-        numbered, of = send.value
-        last, now = numbered.pairs(words)
-        return of[last] * many + of[now]
-
-    joint = _histogram(docs, text, many * many, class_pairs).reshape(many, many).astype(float)
+    numbered, many = stored(numbered_tokens(docs, text, vocabulary), "token-numbers"), CLASSES + OPEN
+    classes = word_classes(numbered, len(top))
+    joint = _histogram(numbered, many * many, lambda last, now: classes[last] * many + classes[now]).reshape(many, many).astype(float)
     sizes = joint.sum(0)
     share = (sizes + SMOOTHING) / (sizes + SMOOTHING).sum()
     follow = (joint + many * share) / (joint.sum(1, keepdims=True) + many)
@@ -186,7 +190,8 @@ def _scored(docs: DataFrame, model: ClassModel) -> DataFrame:
             of, marks, columns = [], [], [[] for _ in range(6)]
             for row, value in enumerate(texts):
                 words, mark = tokens(value), crc32(value)
-                last, now = m.vocabulary.pairs(words)
+                now = m.vocabulary.numbers(words)
+                last = before(now)
                 held = now[now < frequent]
                 own = (None, len(words), len(held), None, float(base[held].sum()),
                        float(m.follow[m.classes[last], m.classes[now]].sum() + m.emit[held].sum()))
