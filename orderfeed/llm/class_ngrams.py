@@ -186,25 +186,26 @@ def _scored(docs: DataFrame, model: ClassModel) -> DataFrame:
         m: ClassModel = send.value
         frequent = len(m.counts)
         base = np.log10((m.counts + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1)))
+        base, emit = np.append(base, np.zeros(OPEN)), np.append(m.emit, np.zeros(OPEN))
         for batch, texts in slices(batches, "text"):
-            of, marks, columns = [], [], [[] for _ in range(6)]
-            for row, value in enumerate(texts):
-                words, mark = tokens(value), crc32(value)
-                now = m.vocabulary.numbers(words)
-                last = before(now)
-                held = now[now < frequent]
-                own = (None, len(words), len(held), None, float(base[held].sum()),
-                       float(m.follow[m.classes[last], m.classes[now]].sum() + m.emit[held].sum()))
-                rare = Counter(words[i] for i in np.flatnonzero(now >= frequent))
-                rows = [own, *((w, n, 0, open_class(w), 0.0, 0.0) for w, n in rare.items())]
-                of.extend([row] * len(rows))
-                marks.extend([mark] * len(rows))
-                for column, values in zip(columns, zip(*rows)):
-                    column.extend(values)
-            kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(of)), pa.array(marks, pa.int64()), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                ["key", "mark", "word", "n", "known", "kind", "base", "score"])
+            split = [tokens(value) for value in texts]
+            words, sizes = [word for of_text in split for word in of_text], np.array([len(of_text) for of_text in split])
+            now, starts, row = m.vocabulary.numbers(words), np.cumsum(sizes) - sizes, np.arange(len(texts))
+            rare = np.flatnonzero(now >= frequent)
+            found = Counter(zip(np.repeat(row, sizes)[rare].tolist(), (words[i] for i in rare)))
+            rare_words, none = [word for _, word in found], np.zeros(len(found))
+            of = np.append(row, np.array([at for at, _ in found], int))
+            sums = lambda values: np.append(np.add.reduceat(values, starts), none)
+            yield pa.RecordBatch.from_arrays([
+                batch.column("key").take(pa.array(of)),
+                pa.array(np.array([crc32(value) for value in texts], np.int64)[of]),
+                pa.array([None] * len(texts) + rare_words, pa.binary()),
+                pa.array(np.append(sizes, np.array(list(found.values()), int))),
+                pa.array(sums((now < frequent).astype(int)).astype(np.int64)),
+                pa.array([None] * len(texts) + [open_class(word) for word in rare_words], pa.int64()),
+                pa.array(sums(base[now])),
+                pa.array(sums(m.follow[m.classes[before(now)], m.classes[now]] + emit[now])),
+            ], ["key", "mark", "word", "n", "known", "kind", "base", "score"])
 
     key = docs.schema["key"].dataType.simpleString()
     return docs.mapInArrow(score, f"key {key}, mark long, word binary, n long, known long, kind long, base double, score double")
