@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.llm import shingles as sh
@@ -56,7 +56,7 @@ def _banded(docs: DataFrame, rarities) -> DataFrame:
                 [batch.column("key"), batch.column("digest"), pa.array(bands, pa.list_(pa.int64()))], ["key", "digest", "bands"])
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", F.md5(F.col("text").cast("binary")).alias("digest"), "text").mapInArrow(
+    return docs.select("key", _digest("text").alias("digest"), "text").mapInArrow(
         sign, f"key {kind}, digest string, bands array<long>")
 
 
@@ -145,11 +145,21 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     similarity of their five-word shingles, by count and rarity, is ``least`` or
     more. Letter case and punctuation don't count. Texts of fewer words are one
     shingle. A null text is linked to nothing; empty texts are equal; rows without
-    a key have no class. Repeated rows give one row each.
+    a key have no class. Repeated rows give one row each, and so do different texts
+    with one key.
 
     Equal texts are compared as one. Texts that agree in a band of samples are
     compared exactly, all pairs in blocks, whatever the size of their bucket.
     """
+    return _classified(docs, key, text, least).select(F.col("key").alias(key), "class_id")
+
+
+def _digest(text: str) -> Column:
+    return F.md5(F.col(text).cast("string").cast("binary"))
+
+
+def _classified(docs: DataFrame, key: str, text: str, least: float) -> DataFrame:
+    """``key``, the text's ``digest`` and ``class_id`` of every row."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     rarities = docs.sparkSession.sparkContext.broadcast(shingle_rarities(rows, "text"))
     signed = stored(_banded(rows, rarities), "bands")
@@ -163,12 +173,13 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     by_text = texts.join(classes, F.col("key") == F.col("node"), "left").select(
         F.col("digest").alias("of_digest"), F.coalesce("component", "key").alias("class_id"))
     return signed.join(by_text, F.col("digest") == F.col("of_digest"), "left").select(
-        F.col("key").alias(key), F.coalesce("class_id", "key").alias("class_id"))
+        "key", "digest", F.coalesce("class_id", "key").alias("class_id"))
 
 
 def one_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The document with the least key of each class, with all its columns; rows repeated in key and text stay once."""
-    classes = duplicate_classes(docs, key, text)
-    extra = classes.where(F.col(key) != F.col("class_id")).select(F.col(key).alias("_extra")).distinct()
-    kept = docs.join(extra, F.col(key) == F.col("_extra"), "left_anti")
-    return kept.withColumn("_digest", F.xxhash64(text)).dropDuplicates([key, "_digest"]).drop("_digest")
+    classes = _classified(docs, key, text, SIMILARITY)
+    extra = classes.where("key != class_id").select(F.col("key").alias("_extra"), F.col("digest").alias("_of")).distinct()
+    rows = docs.withColumn("_digest", _digest(text))
+    kept = rows.join(extra, (F.col(key) == F.col("_extra")) & (F.col("_digest") == F.col("_of")), "left_anti")
+    return kept.dropDuplicates([key, "_digest"]).drop("_digest")

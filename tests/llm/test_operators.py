@@ -138,6 +138,11 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.duplicate_classes(none).count() == 0
 
 
+def test_another_text_with_the_key_of_a_copy_stays(spark):
+    rows = spark.createDataFrame([(1, PROSE[0]), (5, PROSE[0]), (5, PROSE[1])], "doc_id long, text string")
+    assert sorted(near_duplicates.one_of_each_class(rows).collect()) == [(1, PROSE[0]), (5, PROSE[1])]
+
+
 def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     """Each text differs from the next in one word, so only neighbours are similar and the chain must not break."""
     monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
