@@ -45,10 +45,15 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 """Row shape of Spark's binaryFile source."""
 
 
-def landing_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Landed files read as a stream from a landing folder tree with ``binaryFile``."""
+def landing_stream(spark: SparkSession, root: str, max_files: int = 10_000) -> DataFrame:
+    """Landed files read as a stream from a landing folder tree with ``binaryFile``.
+
+    A micro-batch takes the ``max_files`` oldest at most, so a backlog is imported in
+    several commits.
+    """
     base = root.rstrip("/")
-    df = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(f"{base}/dropshipper/*/orders/*")
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("maxFilesPerTrigger", str(max_files))
+    df = reader.load(f"{base}/dropshipper/*/orders/*")
     return df.select(
         F.regexp_extract("path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1).alias("path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),

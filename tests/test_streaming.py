@@ -151,3 +151,15 @@ def test_stream_over_landing_folder_judges_hidden_and_empty_files(spark, tmp_pat
     assert set(reasons) == {p for p, _, _ in FILES}
     assert reasons["dropshipper/acme/orders/empty.csv"] == "File is empty"
     assert reasons["dropshipper/acme/orders/_partial.csv"] is None
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    folder = tmp_path / "landing/dropshipper/acme/orders"
+    folder.mkdir(parents=True)
+    for i in range(5):
+        (folder / f"{i}.csv").write_bytes(b"OrderNo\nPO-1\n")
+    sizes = []
+    files = INC.landing_stream(spark, str(tmp_path / "landing"), max_files=2)
+    query = files.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
+    query.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
+    assert sum(sizes) == 5 and max(sizes) <= 2
