@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderfeed.llm import (class_ngrams, cutting_stock, decontamination, licences, near_duplicates, nearest, packing, quality,
                            sharding, token_files, url_trust)
@@ -47,6 +48,23 @@ def test_licences(spark, docs, none):
     assert licences.licence_scan(none, known).count() == 0
 
 
+@pytest.mark.parametrize("licence, last", [("Apache-2.0", "END OF TERMS AND CONDITIONS"), ("GPL-2.0", None), ("GPL-3.0", None),
+                                           ("LGPL-3.0", None), ("MPL-2.0", None), ("CC0-1.0", None)])
+def test_whole_licences_are_known(spark, licence, last):
+    known = licences.known_licences(spark)
+    whole = max((r.text for r in known.where(F.col("licence") == licence).collect()), key=len)
+    assert len(whole) > 5000
+    texts = [whole, whole[: whole.index(last) + len(last)] if last else whole.upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licence for r in licences.licence_scan(docs, known).collect()] == [licence, licence]
+
+
+def test_the_apache_header_is_a_notice(spark):
+    header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance'
+    docs = spark.createDataFrame([(1, header)], "doc_id long, text string")
+    assert licences.licence_scan(docs, licences.known_licences(spark)).first().notices == ["Apache-2.0"]
+
+
 def test_cutting_stock_uses_up_the_histogram():
     histogram = {s: RANDOM.randint(1, 40) for s in RANDOM.sample(range(1, 65), 30)}
     used = dict.fromkeys(histogram, 0)
