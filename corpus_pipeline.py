@@ -30,8 +30,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces of the documents with their places in training sequences."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), length=SEQUENCE_TOKENS)
+    """Token ids of the documents in pieces, with their places in training sequences."""
+    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), length=SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [

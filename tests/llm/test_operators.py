@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from orderfeed.llm import (class_ngrams, cutting_stock, decontamination, licences, near_duplicates, nearest, packing, quality,
                            sharding, token_files, url_trust)
 
@@ -212,6 +213,11 @@ def test_quality_is_learned_and_held_out(spark, docs, none):
     assert quality.good_documents(none, labels).count() == 0
 
 
+def test_training_sequences_hold_their_tokens(spark, docs):
+    rows = corpus_pipeline.pack(spark, docs, "").collect()
+    assert rows and all(len(r.ids) == 4 * r.length and crc32(r.ids) == r.ids_crc32 for r in rows)
+
+
 def test_crc_of_ids_is_that_of_their_bytes(docs):
     row = packing.pack_documents(docs.where("doc_id = 8"), tokenizer("word_bpe_49k.json"), with_ids=True).first()
     assert bytes(row.ids) == b"\1\0\0\0" and row.ids_crc32 == crc32(b"\1\0\0\0")
