@@ -95,7 +95,7 @@ def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         inside = np.unpackbits(packed.value).astype(bool)
         for batch, texts in slices(batches, "text"):
             rows = np.flatnonzero(inside[batch.column("bit").to_numpy()])
-            sets = [sh.repeated(*sh.shingle_counts(texts[i])).tobytes() for i in rows]
+            sets = [np.stack(sh.shingle_counts(texts[i])).astype(np.uint32).tobytes() for i in rows]
             yield pa.RecordBatch.from_arrays([batch.column("key").take(pa.array(rows)), pa.array(sets, pa.binary())], ["of", "shingles"])
 
     kind = docs.schema["key"].dataType.simpleString()
@@ -126,7 +126,7 @@ def _compared(groups: DataFrame, rarities, least: float) -> DataFrame:
                     close()
                     of, keys, sets = (band, low, high), [], []
                 keys.append(key)
-                sets.append(np.frombuffer(shingled, np.uint32))
+                sets.append(np.frombuffer(shingled, np.uint32).reshape(2, -1))
             if links:
                 yield take()
         close()

@@ -41,17 +41,6 @@ def rarity(documents: int, frequencies: np.ndarray) -> np.ndarray:
     return (1 + np.log((1 + documents) / (1 + np.minimum(frequencies, documents))) / np.log(2 + documents)).astype(np.float32)
 
 
-def repeated(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """One hash for each occurrence of a shingle, in the same frequency bucket as the first.
-
-    Intersections of these sets are those of the shingles with their counts.
-    """
-    if counts.max(initial=1) == 1:
-        return hashes
-    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return np.repeat(hashes, counts) + (nth.astype(np.uint32) << np.uint32(BUCKET_BITS))
-
-
 class ConsistentSampler:
     """Improved consistent weighted sampling.
 
@@ -98,10 +87,22 @@ class ConsistentSampler:
 
 
 def similar_pairs(sets: list[np.ndarray], rarities: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs that join up all sets connected by a weighted Jaccard similarity of ``least`` or more."""
-    found, place = np.unique(np.concatenate(sets), return_inverse=True)
-    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    weights = rarities[bucket(found)].astype(np.float64)
+    """Pairs that join up all sets connected by a weighted Jaccard similarity of ``least`` or more.
+
+    A set has two rows, its distinct shingles and their counts. Two sets share the
+    smaller of a shingle's two counts: each count that occurs for a shingle is a step
+    of its own, weighted by its distance from the next smaller one, and a set holds
+    all steps up to its count.
+    """
+    of = np.repeat(np.arange(len(sets)), [s.shape[1] for s in sets])
+    hashes, counts = np.concatenate(sets, axis=1).astype(np.int64)
+    steps, place = np.unique(hashes << 32 | counts, return_inverse=True)
+    found, height = steps >> 32, steps & 0xFFFFFFFF
+    lowest = np.append(True, found[1:] != found[:-1])[: len(found)]
+    weights = rarities[bucket(found.astype(np.uint32))] * np.where(lowest, height, height - np.roll(height, 1)).astype(np.float64)
+    first = np.maximum.accumulate(np.where(lowest, np.arange(len(found)), 0))[place]
+    held = place - first + 1
+    of, place = np.repeat(of, held), np.arange(held.sum()) + np.repeat(first - np.cumsum(held) + held, held)
     totals = np.bincount(of, weights[place], len(sets))
     common = np.bincount(place) > 1  # what only one set has can't be shared
     column = np.cumsum(common) - 1

@@ -157,6 +157,11 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.duplicate_classes(none).count() == 0
 
 
+def test_a_run_repeated_many_times_counts_each_time(spark):
+    rows = spark.createDataFrame([(1, "zero " * 20_000), (2, "zero " * 20_001), (3, "zero " * 12_000)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(rows).collect()} == {1: 1, 2: 1, 3: 3}
+
+
 def test_another_text_with_the_key_of_a_copy_stays(spark):
     rows = spark.createDataFrame([(1, PROSE[0]), (5, PROSE[0]), (5, PROSE[1])], "doc_id long, text string")
     assert sorted(near_duplicates.one_of_each_class(rows).collect()) == [(1, PROSE[0]), (5, PROSE[1])]
