@@ -82,13 +82,13 @@ def _groups(texts: DataFrame) -> DataFrame:
 def _shingled(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """Shingle sets of the texts in ``wanted`` and, as its filter has a fixed size, of some others."""
     bit = F.pmod(F.xxhash64("key"), F.lit(FILTER_BITS))
-    maps = wanted.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("at")).agg(
+    maps = wanted.select((bit + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("at")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    held = np.zeros(FILTER_BITS + (1 << 15) + 1, bool)
+    held = np.zeros(FILTER_BITS + (1 << 15), bool)
     for row in maps:
         bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
-        at = (row["at"] - 1) * len(bits) + 1  # bucket 1 starts with the number 1, and bucket 0 ends with 0
-        held[max(0, at) : at + len(bits)] |= bits[max(0, -at) :]
+        at = (row["at"] - 1) * len(bits)  # bucket 1 starts with the number 1, which stands for bit 0
+        held[at : at + len(bits)] |= bits
     packed = docs.sparkSession.sparkContext.broadcast(np.packbits(held))
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

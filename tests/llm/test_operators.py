@@ -162,6 +162,12 @@ def test_a_run_repeated_many_times_counts_each_time(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(rows).collect()} == {1: 1, 2: 1, 3: 3}
 
 
+def test_every_bit_of_the_filter_is_found(docs, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "FILTER_BITS", 1)
+    got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
+    assert (got[6], got[7]) == (0, 2)
+
+
 def test_another_text_with_the_key_of_a_copy_stays(spark):
     rows = spark.createDataFrame([(1, PROSE[0]), (5, PROSE[0]), (5, PROSE[1])], "doc_id long, text string")
     assert sorted(near_duplicates.one_of_each_class(rows).collect()) == [(1, PROSE[0]), (5, PROSE[1])]
