@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -14,15 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderfeed.llm.common import slices, stored
-from orderfeed.llm.exchange import exchange, nearest_class
+from orderfeed.llm.exchange import exchange, information, nearest_class
 
-#: The most frequent words, sent to every task; all others are counted and looked up in Spark.
-#: Their numbers and those of the open classes fit in two bytes.
+#: The most frequent words, whose classes are sent to every task; those of all others stay in a table.
+#: Their numbers fit in two bytes.
 FREQUENT = 1 << 15
-SEEDS, CLASSES, OPEN = 500, 32, 4
+SEEDS, CLASSES = 500, 32
+#: Class of words without training text, and a mark for words whose class is looked up in the table.
+UNSEEN, ELSEWHERE = CLASSES, CLASSES + 1
+#: Words choose their classes anew until that adds less than this share to what classes tell about their neighbours.
+LEAST_GAIN = 0.01
 END = b""
 SMOOTHING = 0.1
 HELD_WORDS = 300_000
+BLOCKS = 256
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -32,22 +37,14 @@ def tokens(text: bytes) -> list[bytes]:
     return words
 
 
-def open_class(word: bytes) -> int:
-    """Class, among OPEN, of a word that is not frequent: whether it is ASCII and whether a letter or digit ends it."""
-    return 2 * word.isascii() + word[-1:].isalnum()
-
-
 @dataclass
 class Vocabulary:
-    """Numbers of the frequent words by descending count; other words are numbered by open class after them."""
+    """Numbers of the frequent words: the end, then by descending count. All other words have the next number."""
 
     index: dict[bytes, int]
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
-        found = np.fromiter(map(self.index.get, words, repeat(-1)), np.int64, len(words))
-        for i in np.flatnonzero(found < 0):
-            found[i] = len(self.index) + open_class(words[i])
-        return found
+        return np.fromiter(map(self.index.get, words, repeat(len(self.index))), np.int64, len(words))
 
 
 def before(now: np.ndarray) -> np.ndarray:
@@ -76,139 +73,252 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     return rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def word_id(word: str) -> Column:
+    """64 bits that stand for a word; null for null."""
+    return F.when(F.col(word).isNotNull(), F.xxhash64(word))
+
+
 def numbered_tokens(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataFrame:
-    """Numbers of the tokens of all texts, two bytes each; a row holds a run of whole texts."""
+    """Tokens of all texts, a run of whole texts in a row: two-byte ``numbers``, and ids of the ``rare`` words among them."""
     send = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches, "text"):
             words = [word for value in texts for word in tokens(value)]
-            yield pa.RecordBatch.from_arrays([pa.array([send.value.numbers(words).astype("<u2").tobytes()], pa.binary())], ["numbers"])
+            now = send.value.numbers(words)
+            rare = [words[i] for i in np.flatnonzero(now == len(send.value.index))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([now.astype("<u2").tobytes()], pa.binary()), pa.array([rare], pa.list_(pa.binary()))], ["numbers", "words"])
 
-    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "numbers binary")
+    runs = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "numbers binary, words array<binary>")
+    return runs.select("numbers", F.transform("words", lambda word: F.xxhash64(word)).alias("rare"))
 
 
-def _histogram(numbered: DataFrame, cells: int, codes: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """How often each code below ``cells``, a fixed bound, occurs; ``codes`` takes the tokens before and the tokens."""
+def _summed(rows: DataFrame, shape: tuple[int, ...], cells: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How often each cell of an array of fixed size occurs; ``cells`` gives those of a batch.
+
+    A task counts what it reads; the counts are added up in blocks.
+    """
+    size = int(np.prod(shape))
+    width = -(-size // BLOCKS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(cells, np.int64)
+        seen = np.zeros(BLOCKS * width, np.int64)
         for batch in batches:
-            for run in batch.column("numbers"):
-                now = np.frombuffer(run.as_py(), "<u2").astype(np.int64)
-                found, n = np.unique(codes(before(now), now), return_counts=True)
-                seen[found] += n
-        held = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int64()), pa.array(seen[held], pa.int64())], ["code", "n"])
+            for found in cells(batch):
+                np.add.at(seen, found, 1)
+        yield from blocks({i: part for i, part in enumerate(seen.reshape(BLOCKS, width)) if part.any()})
 
-    summed = numbered.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(cells, np.int64)
-    out[summed["code"].to_numpy()] = summed["n"].to_numpy()
-    return out
+    def blocks(held: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(held.keys(), pa.int32()), pa.array([part.tobytes() for part in held.values()], pa.binary())], ["block", "counts"])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                held[block] = held.get(block, 0) + np.frombuffer(counts.as_py(), np.int64)
+        yield from blocks(held)
 
-@dataclass
-class ClassModel:
-    """Parameters of the model; all arrays have a fixed size."""
+    schema, out = "block int, counts binary", np.zeros((BLOCKS, width), np.int64)
+    for row in rows.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).collect():
+        out[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    return out.ravel()[:size].reshape(shape)
 
-    vocabulary: Vocabulary
-    counts: np.ndarray
-    classes: np.ndarray
-    follow: np.ndarray
-    emit: np.ndarray
-    tokens: int
-    distinct: int
-    open_tokens: np.ndarray
-    open_words: np.ndarray
 
+def _runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    for run in batch.column("numbers"):
+        yield np.frombuffer(run.as_py(), "<u2").astype(np.int64)
 
-def word_classes(numbered: DataFrame, frequent: int) -> np.ndarray:
-    """Class of each of the ``frequent`` words and open classes.
 
-    The SEEDS most frequent words are clustered by exchange, from counts of their
-    pairs over all texts; each other frequent word then takes the class that fits
-    its neighbours among them best.
+def rare_words(runs: DataFrame, frequent: int) -> DataFrame:
+    """A row for each training word that is not frequent: its id, count and neighbours.
+
+    ``near`` has the numbers of the words before and after each occurrence,
+    ``lefts`` and ``rights`` the ids of those that are not frequent either.
     """
-    seeds = min(SEEDS, frequent)
 
-    def seed_pairs(last: np.ndarray, now: np.ndarray) -> np.ndarray:
-        return np.minimum(last, seeds) * (seeds + 1) + np.minimum(now, seeds)
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for now, rare in zip(_runs(batch), batch.column("rare")):
+                at, ids = np.flatnonzero(now == frequent), rare.values.to_numpy(zero_copy_only=False)
+                left, right = now[at - 1], now[at + 1]  # an end is frequent and comes last
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(ids), pa.array((left << 16 | right).astype(np.uint32).view(np.int32)),
+                    pa.array(np.roll(ids, 1), mask=left != frequent), pa.array(np.roll(ids, -1), mask=right != frequent),
+                ], ["word", "near", "left", "right"])
+
+    rows = runs.mapInArrow(occurrences, "word long, near int, left long, right long")
+    return rows.groupBy("word").agg(
+        F.count("*").alias("n"), F.collect_list("near").alias("near"),
+        F.collect_list("left").alias("lefts"), F.collect_list("right").alias("rights"))
+
 
-    pairs = _histogram(numbered, (seeds + 1) ** 2, seed_pairs).reshape(seeds + 1, seeds + 1)
-    of_seed = exchange(pairs.astype(float), CLASSES)
-    member = np.eye(CLASSES + 1)[of_seed]
-    joint = member.T @ pairs @ member
+def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
+    """Values of a column of lists, and the row of each."""
+    lists = batch.column(column)
+    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+
+
+def _near(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    row, near = _flat(batch, "near")
+    return row, near >> 16 & 0xFFFF, near & 0xFFFF
+
+
+def _choose(rare: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """``rare`` with the class that fits each word's neighbours best, by the classes these have now."""
+    kept = ["word", "n", "near", "lefts", "rights"]
+    send = rare.sparkSession.sparkContext.broadcast((classes, joint))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of, counts = send.value
+        wide = ELSEWHERE + 1
+        for batch in batches:
+            row, left, right = _near(batch)
+            known, codes = _flat(batch, "told")
+            cells = np.concatenate([2 * row * wide + of[right], (2 * row + 1) * wide + of[left], 2 * known * wide + codes])
+            context = np.bincount(cells, minlength=2 * wide * batch.num_rows).reshape(-1, 2, wide)[:, :, :CLASSES]
+            chosen = nearest_class(context[:, 0], context[:, 1], counts)
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(chosen, pa.int32())], [*kept, "class"])
 
-    def neighbours(last: np.ndarray, now: np.ndarray) -> np.ndarray:
-        left_class, right_class = of_seed[np.minimum(last, seeds)], of_seed[np.minimum(now, seeds)]
-        right = (last >= seeds) & (last < frequent) & (right_class < CLASSES)
-        left = (now >= seeds) & (now < frequent) & (left_class < CLASSES)
-        return np.concatenate([2 * last[right] * CLASSES + right_class[right], (2 * now[left] + 1) * CLASSES + left_class[left]])
+    schema = "word long, n long, near array<int>, lefts array<long>, rights array<long>, class int"
+    return rare.mapInArrow(choose, schema)
 
-    context = _histogram(numbered, 2 * frequent * CLASSES, neighbours).reshape(frequent, 2, CLASSES)
-    classes = nearest_class(context[:, 0], context[:, 1], joint[:-1, :-1]) if frequent else np.empty(0, int)
+
+def _told(rare: DataFrame) -> DataFrame:
+    """Add ``told``: for each neighbour that is not frequent its class, plus ELSEWHERE + 1 if it comes before the word."""
+    sent = rare.select(F.explode("lefts").alias("to"), F.col("class").alias("code")).unionByName(
+        rare.select(F.explode("rights").alias("to"), (F.col("class") + ELSEWHERE + 1).alias("code")))
+    return rare.join(sent.groupBy("to").agg(F.collect_list("code").alias("told")), F.col("word") == F.col("to"), "left").drop("to")
+
+
+def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """Classes of the frequent words, a table with those of all others, and how often a class follows another.
+
+    The SEEDS most frequent words are clustered by exchange. Then all words choose the
+    class that fits their neighbours best, in rounds.
+    """
+    seeds = min(SEEDS, frequent)
+
+    def seed_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for now in _runs(batch):
+            yield np.minimum(before(now), seeds) * (seeds + 1) + np.minimum(now, seeds)
+
+    of_seed = exchange(_summed(runs.select("numbers"), (seeds + 1, seeds + 1), seed_pairs).astype(float), CLASSES)
+    classes = np.full(frequent + 1, ELSEWHERE)
     classes[:seeds] = of_seed[:-1]
-    return np.append(classes, CLASSES + np.arange(OPEN))
+    rare = stored(rare_words(runs, frequent).withColumns({"class": F.lit(ELSEWHERE), "told": F.lit(None).cast("array<int>")}), "rare-words")
+    wide, best, settled = ELSEWHERE + 1, 0.0, None
+    for turn in count():
+        def neighbours(batch: pa.RecordBatch, of: np.ndarray = classes) -> Iterator[np.ndarray]:
+            for now in _runs(batch):
+                last = before(now)
+                yield 2 * last * wide + of[now]
+                yield (2 * now + 1) * wide + of[last]
+
+        def of_rare(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            own = batch.column("class").to_numpy().astype(np.int64)
+            row, left, right = _near(batch)
+            known, codes = _flat(batch, "told")
+            after = codes < wide
+            yield 2 * left * wide + own[row]
+            yield (2 * right + 1) * wide + own[row]
+            yield 2 * (frequent + 1 + own[known[after]]) * wide + codes[after]
+
+        # ``others`` has a row for each frequent word, one that is not used, and one for each class of the other words
+        context = _summed(runs.select("numbers"), (frequent + 1, 2, wide), neighbours)[:frequent]
+        others = _summed(rare.select("class", "near", "told"), (frequent + 1 + wide, 2, wide), of_rare)
+        context[:, :, ELSEWHERE] = 0
+        member = np.eye(wide, dtype=np.int64)[classes[:-1]]
+        joint = member.T @ (context[:, 0] + others[:frequent, 0]) + (member.T @ others[:frequent, 1]).T + others[frequent + 1 :, 0]
+        joint, context = joint[:CLASSES, :CLASSES], (context + others[:frequent])[:, :, :CLASSES]
+        told = information(joint)
+        # at first only the seeds have classes, so there is nothing to compare with before the third turn
+        if turn > 1 and told <= best + LEAST_GAIN * abs(best):
+            return (classes, rare, joint) if told > best else settled
+        best, settled = told, (classes, rare, joint)
+        chosen = _choose(rare, classes, joint)
+        classes = np.append(nearest_class(context[:, 0], context[:, 1], joint), ELSEWHERE)
+        rare = stored(_told(chosen), "rare-words")
 
 
-def fit(docs: DataFrame, text: str, counts: DataFrame) -> ClassModel:
-    """Fit the model to all texts of ``docs``, whose ``counts`` are those of ``word_counts``."""
-    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    vocabulary = Vocabulary({bytes(r["word"]): i for i, r in enumerate(top)})
-    numbered, many = stored(numbered_tokens(docs, text, vocabulary), "token-numbers"), CLASSES + OPEN
-    classes = word_classes(numbered, len(top))
-    joint = _histogram(numbered, many * many, lambda last, now: classes[last] * many + classes[now]).reshape(many, many).astype(float)
-    sizes = joint.sum(0)
-    share = (sizes + SMOOTHING) / (sizes + SMOOTHING).sum()
-    follow = (joint + many * share) / (joint.sum(1, keepdims=True) + many)
-    frequent = np.array([r["n"] for r in top], float)
-    emit = np.log10(frequent / np.maximum(sizes[classes[:-OPEN]], 1))
-    kinds = counts.join(counts.sparkSession.createDataFrame([(w,) for w in vocabulary.index], "word binary"), "word", "left_anti")
-    words = {r["kind"]: r["words"] for r in kinds.groupBy(_open_kind("word").alias("kind")).agg(F.count("*").alias("words")).collect()}
-    return ClassModel(vocabulary, frequent, classes, np.log10(follow), emit, total or 0, distinct,
-                      sizes[CLASSES:], np.array([words.get(k, 0) for k in range(OPEN)], float))
+@dataclass
+class ClassModel:
+    """Parameters of the model; all arrays have a fixed size."""
 
+    vocabulary: Vocabulary
+    counts: np.ndarray
+    classes: np.ndarray
+    follow: np.ndarray
+    sizes: np.ndarray
+    tokens: int
+    distinct: int
 
-def _open_kind(word: str) -> Column:
-    """``open_class`` of a word in a column of bytes."""
-    code = F.hex(word)
-    is_ascii = ~code.rlike("^(..)*[89A-F]")
-    ended = code.rlike("(3[0-9]|4[1-9A-F]|5[0-9A]|6[1-9A-F]|7[0-9A])$")
-    return 2 * is_ascii.cast("int") + ended.cast("int")
+
+def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
+    """Fit the model to all texts of ``docs``; the table has id, count and class of each word that is not frequent."""
+    counts = stored(word_counts(docs, text), "word-counts")
+    total, distinct = counts.agg(F.sum("n"), F.count("*")).first()
+    top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).collect()
+    found = {bytes(r["word"]): r["n"] for r in top} or {END: 0}
+    vocabulary = Vocabulary({word: i for i, word in enumerate(found)})
+    runs = stored(numbered_tokens(docs, text, vocabulary), "token-numbers")
+    classes, rare, between = learn_classes(runs, len(found))
+    frequent, sizes = np.array(list(found.values()), float), between.sum(0)
+    share = (sizes + SMOOTHING) / (sizes + SMOOTHING).sum()
+    follow = (between + CLASSES * share) / (between.sum(1, keepdims=True) + CLASSES)
+    # a word without training text is as likely as in the unigram model, after any class
+    unseen = SMOOTHING / ((total or 0) + SMOOTHING * (distinct + 1))
+    follow = np.column_stack([np.vstack([follow, share]) * (1 - unseen), np.full(CLASSES + 1, unseen)])
+    classes = np.append(np.where(frequent > 0, classes[:-1], UNSEEN), ELSEWHERE)
+    model = ClassModel(vocabulary, frequent, classes, np.log10(np.maximum(follow, 1e-300)), np.append(sizes, 0), total or 0, distinct)
+    return model, rare.select("word", F.col("n").alias("seen"), "class")
 
 
 def _scored(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For each text a row with what its frequent words give, and a row for each other word in it."""
+    """For each text a row with what its frequent words give, and a row for each other word in it.
+
+    The latter has the classes of the words before and after, and the id of the word
+    after if that is not frequent either.
+    """
     send = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = send.value
         frequent = len(m.counts)
-        base = np.log10((m.counts + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1)))
-        base, emit = np.append(base, np.zeros(OPEN)), np.append(m.emit, np.zeros(OPEN))
+        base = np.append(np.log10((m.counts + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1))), 0)
+        emit = np.append(np.log10(np.where(m.counts > 0, m.counts / np.maximum(m.sizes[m.classes[:-1]], 1), 1)), 0)
+        known, follow = np.append(m.counts > 0, False).astype(np.int64), np.pad(m.follow, (0, 1))
         for batch, texts in slices(batches, "text"):
             split = [tokens(value) for value in texts]
             words, sizes = [word for of_text in split for word in of_text], np.array([len(of_text) for of_text in split])
             now, starts, row = m.vocabulary.numbers(words), np.cumsum(sizes) - sizes, np.arange(len(texts))
-            rare = np.flatnonzero(now >= frequent)
-            found = Counter(zip(np.repeat(row, sizes)[rare].tolist(), (words[i] for i in rare)))
-            rare_words, none = [word for _, word in found], np.zeros(len(found))
-            of = np.append(row, np.array([at for at, _ in found], int))
-            sums = lambda values: np.append(np.add.reduceat(values, starts), none)
+            of_class, rare = m.classes[now], np.flatnonzero(now == frequent)
+            of, none = np.append(row, np.repeat(row, sizes)[rare]), [None] * len(texts)
+            sums = lambda values: np.append(np.add.reduceat(values, starts), np.zeros(len(rare), values.dtype))
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").take(pa.array(of)),
                 pa.array(np.array([crc32(value) for value in texts], np.int64)[of]),
-                pa.array([None] * len(texts) + rare_words, pa.binary()),
-                pa.array(np.append(sizes, np.array(list(found.values()), int))),
-                pa.array(sums((now < frequent).astype(int)).astype(np.int64)),
-                pa.array([None] * len(texts) + [open_class(word) for word in rare_words], pa.int64()),
+                pa.array(none + [words[i] for i in rare], pa.binary()),
+                pa.array(none + [words[i + 1] if now[i + 1] == frequent else None for i in rare], pa.binary()),
+                pa.array(np.append(row * 0, of_class[rare - 1]), pa.int32()),
+                pa.array(np.append(row * 0, of_class[rare + 1]), pa.int32()),
+                pa.array(np.append(sizes, np.zeros(len(rare), int))),
+                pa.array(sums(known[now])),
                 pa.array(sums(base[now])),
-                pa.array(sums(m.follow[m.classes[before(now)], m.classes[now]] + emit[now])),
-            ], ["key", "mark", "word", "n", "known", "kind", "base", "score"])
+                pa.array(sums(follow[before(of_class), of_class] + emit[now])),
+            ], ["key", "mark", "word", "next", "left", "right", "n", "known", "base", "score"])
 
     key = docs.schema["key"].dataType.simpleString()
-    return docs.mapInArrow(score, f"key {key}, mark long, word binary, n long, known long, kind long, base double, score double")
+    rows = docs.mapInArrow(
+        score, f"key {key}, mark long, word binary, next binary, left int, right int, n long, known long, base double, score double")
+    return rows.withColumns({"word": word_id("word"), "next": word_id("next")})
+
+
+def _lookup(values: np.ndarray, place: Column) -> Column:
+    """The value at a place, counted from 0, of a small array."""
+    return F.element_at(F.expr(f"array({', '.join(f'{v!r}D' for v in values.ravel().tolist())})"), place + 1)
 
 
 def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -221,21 +331,28 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     is unseen.
 
     Frequent words are scored where the text is read. Each other word is joined
-    with its count.
+    with its count and class.
     """
-    counts = stored(word_counts(training, text), "word-counts")
-    model = fit(training, text, counts)
+    model, others = fit(training, text)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     scored = stored(_scored(rows, model), "scored")
-    seen = F.coalesce(F.col("seen"), F.lit(0))
-    of_kind = lambda values: F.element_at(F.array(*[F.lit(float(v)) for v in values]), F.col("kind").cast("int") + 1)
+    wide = ELSEWHERE + 1
+    follow = np.pad(model.follow, (0, 1))  # a pair of words that are both not frequent is looked up below
+    first = others.select(F.col("word").alias("of_word"), "seen", F.col("class").alias("found"))
+    second = others.select(F.col("word").alias("of_next"), F.col("class").alias("next_found"))
+    seen, own, after = F.coalesce("seen", F.lit(0)), F.coalesce("found", F.lit(UNSEEN)), F.coalesce("next_found", F.lit(UNSEEN))
     whole = model.tokens + SMOOTHING * (model.distinct + 1)
-    rare = scored.where("word is not null").join(
-        counts.select(F.col("word").alias("of_word"), F.col("n").alias("seen")), F.col("word") == F.col("of_word"), "left")
-    emitted = (seen + SMOOTHING) / (of_kind(model.open_tokens) + SMOOTHING * (of_kind(model.open_words) + 1))
+    rare = scored.where("word is not null").join(first, F.col("word") == F.col("of_word"), "left")
+    emitted = F.when(seen > 0, F.log10(seen / _lookup(np.maximum(model.sizes, 1), own))).otherwise(0.0)
+    none = F.lit(0)
     parts = rare.select(
-        "key", "mark", F.lit(0).alias("rows"), F.lit(0).alias("n"), F.when(seen > 0, F.col("n")).otherwise(0).alias("known"),
-        (F.col("n") * F.log10((seen + SMOOTHING) / whole)).alias("base"), (F.col("n") * F.log10(emitted)).alias("score"),
+        "key", "mark", none.alias("rows"), none.alias("n"), (seen > 0).cast("int").alias("known"), F.log10((seen + SMOOTHING) / whole).alias("base"),
+        (emitted + _lookup(follow, F.col("left") * wide + own) + _lookup(follow, own * wide + F.col("right"))).alias("score"),
+    ).unionByName(
+        scored.where("next is not null").join(first, F.col("word") == F.col("of_word"), "left")
+        .join(second, F.col("next") == F.col("of_next"), "left")
+        .select("key", "mark", none.alias("rows"), none.alias("n"), none.alias("known"), F.lit(0.0).alias("base"),
+                _lookup(follow, own * wide + after).alias("score"))
     ).unionByName(scored.where("word is null").select("key", "mark", F.lit(1).alias("rows"), "n", "known", "base", "score"))
     # a repeated row has added its share as often as it occurs
     once = lambda c: F.sum(c) / F.sum("rows")

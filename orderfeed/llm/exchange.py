@@ -11,6 +11,11 @@ def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def information(joint: np.ndarray) -> float:
+    """What the class before a word tells about the word's own, summed over all pairs; exchange makes it large."""
+    return float(_xlogx(joint).sum() - _xlogx(joint.sum(0)).sum() - _xlogx(joint.sum(1)).sum() + _xlogx(joint.sum()))
+
+
 def exchange(pairs: np.ndarray, classes: int) -> np.ndarray:
     """Class of each word, so that a class bigram model gives the text a high likelihood.
 

@@ -123,6 +123,21 @@ def test_class_model_beats_word_counts(docs, none):
     assert {r.n_known for r in class_ngrams.score_documents(docs, none).collect()} == {0}
 
 
+def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
+    """Words with few occurrences, all spelled alike, come in two kinds that only their places tell apart."""
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 5)
+    nouns, verbs = ([f"{kind}{i:02}" for i in range(40)] for kind in ("xa", "xb"))
+    pick = random.Random(3).choice
+    texts = [" ".join(f"the {pick(nouns)} {pick(verbs)} to" for _ in range(8)) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model, others = class_ngrams.fit(docs, "text")
+    ids = spark.createDataFrame([(w,) for w in nouns + verbs], "name string").withColumn("name_bytes", F.col("name").cast("binary"))
+    of = {r.name: r["class"] for r in ids.join(others, class_ngrams.word_id("name_bytes") == F.col("word")).collect()}
+    rare = [{of[w] for w in words if w in of} for words in (nouns, verbs)]
+    assert len(of) >= 75 and all(rare) and not rare[0] & rare[1]
+    assert model.sizes.sum() == model.tokens == 60 * (8 * 4 + 1)
+
+
 def test_top_products_equal_brute_force(spark):
     rows = [(i, [RANDOM.gauss(0, 1) for _ in range(12)]) for i in range(300)]
     rows += [(300, rows[7][1]), (301, None), (302, [1.0, None]), (303, [float("nan")] * 12), (304, []), (305, [1.0])]
