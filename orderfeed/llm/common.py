@@ -61,6 +61,23 @@ def numbered(df: DataFrame, groups: list[str], order: list[str], name: str, chun
     return joined.select(*df.columns, (F.col("_before") + F.col("_inside") - 1).alias(name))
 
 
+def ranked(df: DataFrame, order: list[Column], name: str) -> DataFrame:
+    """Number all rows from 1 in ``order``, in column ``name``; each task sorts one stretch of the order.
+
+    Rows equal in ``order`` take successive numbers.
+    """
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    marked = df.withColumn("_tie", F.monotonically_increasing_id())  # so that many equal rows can be parted
+    dealt = stored(marked.repartitionByRange(parts, *order, F.asc("_tie")).withColumn("_part", F.spark_partition_id()), "ranked")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row for each part
+    sizes = dealt.groupBy("_part").agg(F.count("*").alias("_rows"))
+    shifts = sizes.select(F.col("_part").alias("_of"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_part").orderBy(*order, F.asc("_tie")))
+    joined = dealt.withColumn("_inside", inside).join(F.broadcast(shifts), F.col("_part") == F.col("_of"))
+    return joined.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(name))
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = BATCH_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches into runs of rows holding about ``limit`` bytes of text; null texts are empty."""
     for batch in batches:

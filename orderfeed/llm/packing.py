@@ -5,13 +5,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderfeed.llm.common import numbered, slices, stored
+from orderfeed.llm.common import numbered, stored
 from orderfeed.llm.cutting_stock import solve
 from orderfeed.llm.tokens import encoder, tokenizer_definition
+from orderfeed.llm.words import runs
 
 #: Tokens by which lengths are told apart; a piece wastes less than this in its sequence.
 UNIT = 8
@@ -19,30 +22,36 @@ UNIT = 8
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int, key: str, text: str,
                   with_ids: bool = False) -> DataFrame:
-    """Token pieces of each document: as many of full length as it fills, then the rest."""
+    """Token pieces of each document: as many of full length as it fills, then the rest.
+
+    ``piece`` numbers them; numbers are unique in one run, but another run may give others.
+    """
     definition = tokenizer_definition(docs.sparkSession, tokenizer)
     end, width = end_id.to_bytes(4, "little"), 4 * length
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    schema = f"key {rows.schema['key'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
+    schema = (f"piece long, key {rows.schema['key'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
+              + ", ids binary" * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode
-        for batch, texts in slices(batches, "text"):
+        encode, piece = encoder(definition.value), TaskContext.get().partitionId() << 40
+        for batch, texts in runs(batches, "text"):
+            ids, ends = encode(texts)
             of, columns = [], [[] for _ in range(5)]
-            for row, ids in enumerate(encode([t.decode() for t in texts])):
-                ids += end
-                for at in range(0, len(ids), width):
-                    piece = ids[at : at + width]
+            for row, (first, last) in enumerate(zip(ends, ends[1:])):
+                whole = bytes(ids[first:last]) + end
+                for at in range(0, len(whole), width):
+                    part = whole[at : at + width]
                     of.append(row)
-                    for column, value in zip(columns, (at // 4, len(piece) // 4, crc32(piece), len(ids) // 4, piece)):
+                    for column, value in zip(columns, (at // 4, len(part) // 4, crc32(part), len(whole) // 4, part)):
                         column.append(value)
-            arrays = [batch.column("key").take(pa.array(of)), *(pa.array(c, pa.int64()) for c in columns[:4])]
-            names = ["key", "start", "length", "ids_crc32", "doc_tokens"]
+            numbers = pa.array(np.arange(piece, piece + len(of)))
+            piece += len(of)
+            arrays = [numbers, batch.column("key").take(pa.array(of)), *(pa.array(c, pa.int64()) for c in columns[:4])]
             if with_ids:
-                arrays, names = [*arrays, pa.array(columns[4], pa.binary())], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+                arrays.append(pa.array(columns[4], pa.binary()))
+            yield pa.RecordBatch.from_arrays(arrays, ["piece", "key", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(arrays)])
 
-    return rows.mapInArrow(cut, schema + ", ids binary" * with_ids)
+    return rows.mapInArrow(cut, schema)
 
 
 def place_pieces(pieces: DataFrame, length: int, order: list[str]) -> DataFrame:
@@ -85,4 +94,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int
     often as they occur. An empty table gives no pieces.
     """
     pieces = stored(cut_documents(docs, tokenizer, end_id, length, key, text, with_ids), "pieces")
-    return place_pieces(pieces, length, ["key", "start", "ids_crc32"]).withColumnRenamed("key", key)
+    placed = place_pieces(pieces.drop("ids"), length, ["key", "start", "ids_crc32", "piece"])
+    if with_ids:  # they take no part in the placing
+        placed = placed.join(pieces.select("piece", "ids"), "piece")
+    return placed.drop("piece").withColumnRenamed("key", key)

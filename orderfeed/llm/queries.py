@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderfeed.llm import class_ngrams, decontamination, licences, near_duplicates, nearest, packing, quality, sharding, token_files, url_trust
+from orderfeed.llm import (class_ngrams, decontamination, hard_negatives, licences, merged_pieces, near_duplicates, nearest, packing,
+                           quality, resampling, sharding, token_files, url_trust)
 from orderfeed.llm.common import id_remainder, shared_path, table
 
 URL_RULES = [
@@ -97,3 +98,24 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = quality.learn_quality(docs, labels.where(~held_out))
     scored = quality.score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.withColumn("predicted", (F.col("score") >= quality.KEPT_FROM).cast("int"))
+
+
+def benchmark_like_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much their words resemble the benchmark's; all others have no rank."""
+    return resampling.resample(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def anchor_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; a seventh of the labels are moved on by one, as wrong labels would be."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, sf_dir, "embeddings").withColumn("label", moved)
+    return hard_negatives.mine_negatives(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in sentencepiece ids and back: doc_id, n_tokens and digests of the ids and of the decoded text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    coded = merged_pieces.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), model).drop("text")
+    return merged_pieces.decode_ids(coded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

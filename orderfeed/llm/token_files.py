@@ -23,8 +23,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderfeed.llm.common import slices
 from orderfeed.llm.tokens import encoder, tokenizer_definition
+from orderfeed.llm.words import runs
+from orderfeed.sources.landing import arrow_location
 
 FRAME_BYTES = 1 << 20
 SKIPPABLE, SEEKABLE, CHECKSUMS = 0x184D2A5E, 0x8F92EAB1, 0x80
@@ -113,21 +114,22 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     empty texts hold ``end_id`` alone; repeated rows are written as often as they
     occur; rows without a key come first.
     """
-    definition = tokenizer_definition(docs.sparkSession, tokenizer)
+    definition, location = tokenizer_definition(docs.sparkSession, tokenizer), arrow_location(docs.sparkSession, path)
     end = end_id.to_bytes(4, "little")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part = encoder(definition.value).encode, TaskContext.get().partitionId()
-        store, folder = fs.FileSystem.from_uri(path)
+        encode, part = encoder(definition.value), TaskContext.get().partitionId()
+        store, folder = fs.FileSystem.from_uri(location)
         out = name = None
-        for batch, texts in slices(batches, "text"):
+        for batch, texts in runs(batches, "text"):
             if out is None:
                 name = f"tokens-{part:06d}-{uuid.uuid4().hex}.zst"
                 store.create_dir(folder, recursive=True)
                 stream = store.open_output_stream(f"{folder}/{name}", compression=None)
                 out = TokenFileWriter(stream, batch.column("key").type)
-            for value, ids in zip(batch.column("key").to_pylist(), encode([t.decode() for t in texts])):
-                out.add(value, ids + end)
+            ids, ends = encode(texts)
+            for value, first, last in zip(batch.column("key").to_pylist(), ends, ends[1:]):
+                out.add(value, bytes(ids[first:last]) + end)
         if out is not None:
             out.close()
             stream.close()
@@ -146,10 +148,10 @@ def read_token_files(spark: SparkSession, path: str, key_type: str = "long", key
     files = spark.read.parquet(f"{path}/files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     listed = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("before"))
-    wanted = None if keys is None else set(keys)
+    wanted, location = None if keys is None else set(keys), arrow_location(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = fs.FileSystem.from_uri(location)
         for batch in batches:
             for row in batch.to_pylist():
                 with store.open_input_file(f"{folder}/{row['file']}") as source:

@@ -1,22 +1,25 @@
-"""Encode whole texts with a tokenizer file, remembering each word's ids."""
+"""Encode whole texts with a tokenizer file, each different word only once."""
 
 from __future__ import annotations
 
 import os
 import re
-import struct
 from functools import lru_cache
-from unicodedata import is_normalized
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-#: Encoded words kept by a Python worker, after which it forgets the rare ones.
-REMEMBERED = 400_000
-#: White space for Python but not for tokenizers' patterns.
-UNLIKE = re.compile("[\x1c-\x1f]")
+from orderfeed.llm.words import WordTable, among, bytes_of
+
+#: White space outside ASCII, after which a space doesn't start a new word.
+WIDE_SPACE = "[\u0085   -     　]"
+#: Letters that normalisation changes only in case, one by one.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+")
+SPACES, STOPS = b"\t\n\v\f\r ", b",."
+ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 
 
 def byte_letters() -> dict[int, str]:
@@ -29,74 +32,56 @@ def byte_letters() -> dict[int, str]:
 BYTE_LETTERS = byte_letters()
 
 
-class WordEncoder:
-    """Token ids of texts, as little-endian unsigned 32-bit integers.
+def word_starts(texts: pa.LargeBinaryArray) -> np.ndarray:
+    """Marks the bytes at which both supported kinds of tokenizer always start a new token.
 
-    Both supported kinds of tokenizer split texts at white space before they merge,
-    so the ids of a text are those of its words, one after another. ``spaces`` says
-    that white space is encoded too, one space together with the word after it.
-    Both also part letters from the comma or full stop that follows them.
+    These are white space after anything else, and a comma or full stop after a
+    letter. What comes before them has no effect on the tokens after.
     """
+    data, at = bytes_of(texts)
+    space, marks = among(SPACES)[data], np.zeros(len(data), bool)
+    marks[1:] = space[1:] & ~space[:-1]
+    wide = pa.compute.match_substring_regex(texts.cast(pa.large_string()), WIDE_SPACE).to_numpy(zero_copy_only=False)
+    for i in np.flatnonzero(wide):  # only ASCII is sure to be no white space there
+        marks[at[i] + 1 : at[i + 1]] &= data[at[i] : at[i + 1] - 1] < 128
+    marks[1:] |= among(STOPS)[data[1:]] & among(ASCII_LETTERS)[data[:-1]]
+    return marks
+
+
+class Encoder:
+    """Token ids of words, as little-endian unsigned 32-bit integers, just as the tokenizer gives them in a text."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        spaces = bool(self.ids("a a") != self.ids("a") * 2)
-        self.words = re.compile(r" ?\S+|\s+(?!\S)|\s+" if spaces else r"\S+")
+        self.spaces = bool(self.ids("a a") != self.ids("a") * 2)  # a space is encoded together with the word after it
         self.any_case = self.ids("Ab") == self.ids("ab")
-        self.stops = {stop: self.ids(stop) for stop in ",."}
-        self.pack = struct.Struct("<I").pack
-        self.known: dict[str, bytes] = {}
-        self.often: set[str] = set()
 
     def ids(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _core(self, word: str) -> str:
-        """What decides the ids of a word, but for a stop after it."""
-        if word[-1] in self.stops and word[-2:-1].isalpha():
-            word = word[:-1]
-        return word.lower() if self.any_case and self._plain(word) else word
-
-    @staticmethod
-    def _plain(word: str) -> bool:
-        """Whether normalisation changes nothing but case, letter by letter (a last sigma has a form of its own)."""
-        return word.isascii() or is_normalized("NFC", word) and "\u03a3" not in word
-
-    def _learn(self, new: set[str]) -> None:
-        cores = {word: self._core(word) for word in new}
-        missing = set(cores.values()).difference(self.known)
-        merge, pack = self.tokenizer.model.tokenize, self.pack
-        letters = [word for word in missing if word.lstrip(" ").isalpha() and self._plain(word)]
-        for word in letters:  # one piece as it is, so only the merges are left to do
-            written = word.encode().decode("latin-1").translate(BYTE_LETTERS)
-            self.known[word] = b"".join([pack(token.id) for token in merge(written)])
-        others = list(missing.difference(letters))
-        for word, code in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = b"".join(map(pack, code.ids))
-        for word, core in cores.items():
-            if word not in self.known:
-                self.known[word] = self.known[core] + (self.stops[word[-1]] if len(word) > len(core) else b"")
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [[] if UNLIKE.search(t) else self.words.findall(t) for t in texts]
-        seen = set().union(*split)
-        if len(self.known) > REMEMBERED:  # words met in several batches are worth keeping
-            self.known = {word: self.known[word] for word in self.often if word in self.known}
-            if len(self.often) > REMEMBERED // 2:
-                self.known, self.often = {}, set()
-        new = seen.difference(self.known)
-        self.often |= seen - new
-        self._learn(new)
-        get = self.known.__getitem__
-        return [b"".join(map(get, parts)) if parts else self.ids(t) for t, parts in zip(texts, split)]
+    def __call__(self, words: list[bytes]) -> list[bytes]:
+        found: dict[int, list[int]] = {}
+        others, merge = [], self.tokenizer.model.tokenize
+        for i, word in enumerate(words):
+            text = word.decode()
+            letters = text[1:] if text[:1] == " " else text
+            if LETTERS.fullmatch(letters):  # one piece as it is, so only the merges are left to do
+                core = (text if self.spaces else letters).lower() if self.any_case else text if self.spaces else letters
+                found[i] = [token.id for token in merge(core.encode().decode("latin-1").translate(BYTE_LETTERS))]
+            else:
+                others.append(i)
+        for i, code in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others], add_special_tokens=False)):
+            found[i] = code.ids
+        sizes = np.cumsum([0, *(len(found[i]) for i in range(len(words)))])
+        flat = np.fromiter((t for i in range(len(words)) for t in found[i]), "<u4", sizes[-1]).tobytes()
+        return [flat[4 * a : 4 * b] for a, b in zip(sizes, sizes[1:])]
 
 
 @lru_cache(2)
-def encoder(definition: str) -> WordEncoder:
-    """One encoder for each Python worker and tokenizer."""
+def encoder(definition: str) -> WordTable:
+    """One table of encoded words for each Python worker and tokenizer."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
-    return WordEncoder(definition)
+    return WordTable(word_starts, Encoder(definition))
 
 
 def tokenizer_definition(spark: SparkSession, path: str) -> Broadcast:
