@@ -131,85 +131,66 @@ def _runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.frombuffer(run.as_py(), "<u2").astype(np.int64)
 
 
-def rare_words(runs: DataFrame, frequent: int) -> DataFrame:
-    """A row for each training word that is not frequent: its id, count and neighbours.
+def rare_words(runs: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
+    """A row for each training word that is not frequent: its id, count ``n`` and ``class``, and where it stands.
 
-    ``near`` has the numbers of the words before and after each occurrence,
-    ``lefts`` and ``rights`` the ids of those that are not frequent either.
+    ``places`` counts the pairs of classes before and after it; words that are not
+    frequent either are one class there. A word takes the class that fits these best.
     """
+    frequent, wide = len(classes) - 1, CLASSES + 1
+    send = runs.sparkSession.sparkContext.broadcast((classes, joint))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        of = send.value[0]
         for batch in batches:
             for now, rare in zip(_runs(batch), batch.column("rare")):
-                at, ids = np.flatnonzero(now == frequent), rare.values.to_numpy(zero_copy_only=False)
-                left, right = now[at - 1], now[at + 1]  # an end is frequent and comes last
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(ids), pa.array((left << 16 | right).astype(np.uint32).view(np.int32)),
-                    pa.array(np.roll(ids, 1), mask=left != frequent), pa.array(np.roll(ids, -1), mask=right != frequent),
-                ], ["word", "near", "left", "right"])
-
-    rows = runs.mapInArrow(occurrences, "word long, near int, left long, right long")
-    return rows.groupBy("word").agg(
-        F.count("*").alias("n"), F.collect_list("near").alias("near"),
-        F.collect_list("left").alias("lefts"), F.collect_list("right").alias("rights"))
-
-
-def _flat(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:
-    """Values of a column of lists, and the row of each."""
-    lists = batch.column(column)
-    sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-
-
-def _near(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    row, near = _flat(batch, "near")
-    return row, near >> 16 & 0xFFFF, near & 0xFFFF
-
-
-def _choose(rare: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
-    """``rare`` with the class that fits each word's neighbours best, by the classes these have now."""
-    kept = ["word", "n", "near", "lefts", "rights"]
-    send = rare.sparkSession.sparkContext.broadcast((classes, joint))
+                at = np.flatnonzero(now == frequent)  # an end is frequent and comes last
+                place = of[now[at - 1]] * wide + of[now[at + 1]]
+                yield pa.RecordBatch.from_arrays([rare.values, pa.array(place, pa.int32())], ["word", "place"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of, counts = send.value
-        wide = ELSEWHERE + 1
         for batch in batches:
-            row, left, right = _near(batch)
-            known, codes = _flat(batch, "told")
-            cells = np.concatenate([2 * row * wide + of[right], (2 * row + 1) * wide + of[left], 2 * known * wide + codes])
-            context = np.bincount(cells, minlength=2 * wide * batch.num_rows).reshape(-1, 2, wide)[:, :, :CLASSES]
-            chosen = nearest_class(context[:, 0], context[:, 1], counts)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(chosen, pa.int32())], [*kept, "class"])
-
-    schema = "word long, n long, near array<int>, lefts array<long>, rights array<long>, class int"
-    return rare.mapInArrow(choose, schema)
-
+            lists = batch.column("places")
+            row, each = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten()
+            place, n = each.field("place").to_numpy(), each.field("n").to_numpy()
+            near = lambda side: np.bincount(row * wide + side, n, batch.num_rows * wide).reshape(-1, wide)
+            chosen = nearest_class(near(place % wide), near(place // wide), send.value[1])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.int32())], [*batch.schema.names, "class"])
+
+    places = runs.mapInArrow(occurrences, "word long, place int").groupBy("word", "place").agg(F.count("*").alias("n"))
+    # a word has at most as many places as there are pairs of classes
+    words = places.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("place", "n")).alias("places"))
+    return words.mapInArrow(choose, "word long, n long, places array<struct<place: int, n: long>>, class int")
+
+
+def rare_pairs(runs: DataFrame, frequent: int) -> DataFrame:
+    """Ids of the words ``left`` and ``right`` wherever two that are not frequent follow each other."""
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for now, rare in zip(_runs(batch), batch.column("rare")):
+                at, ids = np.flatnonzero(now == frequent), rare.values.to_numpy(zero_copy_only=False)
+                first = np.flatnonzero(np.diff(at) == 1)
+                yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(ids[first + 1])], ["left", "right"])
 
-def _told(rare: DataFrame) -> DataFrame:
-    """Add ``told``: for each neighbour that is not frequent its class, plus ELSEWHERE + 1 if it comes before the word."""
-    sent = rare.select(F.explode("lefts").alias("to"), F.col("class").alias("code")).unionByName(
-        rare.select(F.explode("rights").alias("to"), (F.col("class") + ELSEWHERE + 1).alias("code")))
-    return rare.join(sent.groupBy("to").agg(F.collect_list("code").alias("told")), F.col("word") == F.col("to"), "left").drop("to")
+    return runs.mapInArrow(pairs, "left long, right long")
 
 
 def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
     """Classes of the frequent words, a table with those of all others, and how often a class follows another.
 
-    The SEEDS most frequent words are clustered by exchange. Then all words choose the
-    class that fits their neighbours best, in rounds.
+    The SEEDS most frequent words are clustered by exchange. Then the frequent words
+    choose the class that fits their neighbours best, in rounds, and at last all others.
     """
-    seeds = min(SEEDS, frequent)
+    seeds, wide = min(SEEDS, frequent), CLASSES + 1
 
     def seed_pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for now in _runs(batch):
             yield np.minimum(before(now), seeds) * (seeds + 1) + np.minimum(now, seeds)
 
     of_seed = exchange(_summed(runs.select("numbers"), (seeds + 1, seeds + 1), seed_pairs).astype(float), CLASSES)
-    classes = np.full(frequent + 1, ELSEWHERE)
+    classes = np.full(frequent + 1, CLASSES)  # all words without a class are one
     classes[:seeds] = of_seed[:-1]
-    rare = stored(rare_words(runs, frequent).withColumns({"class": F.lit(ELSEWHERE), "told": F.lit(None).cast("array<int>")}), "rare-words")
-    wide, best, settled = ELSEWHERE + 1, 0.0, None
+    best, settled = 0.0, None
     for turn in count():
         def neighbours(batch: pa.RecordBatch, of: np.ndarray = classes) -> Iterator[np.ndarray]:
             for now in _runs(batch):
@@ -217,30 +198,29 @@ def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame
                 yield 2 * last * wide + of[now]
                 yield (2 * now + 1) * wide + of[last]
 
-        def of_rare(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-            own = batch.column("class").to_numpy().astype(np.int64)
-            row, left, right = _near(batch)
-            known, codes = _flat(batch, "told")
-            after = codes < wide
-            yield 2 * left * wide + own[row]
-            yield (2 * right + 1) * wide + own[row]
-            yield 2 * (frequent + 1 + own[known[after]]) * wide + codes[after]
-
-        # ``others`` has a row for each frequent word, one that is not used, and one for each class of the other words
-        context = _summed(runs.select("numbers"), (frequent + 1, 2, wide), neighbours)[:frequent]
-        others = _summed(rare.select("class", "near", "told"), (frequent + 1 + wide, 2, wide), of_rare)
-        context[:, :, ELSEWHERE] = 0
-        member = np.eye(wide, dtype=np.int64)[classes[:-1]]
-        joint = member.T @ (context[:, 0] + others[:frequent, 0]) + (member.T @ others[:frequent, 1]).T + others[frequent + 1 :, 0]
-        joint, context = joint[:CLASSES, :CLASSES], (context + others[:frequent])[:, :, :CLASSES]
+        context = _summed(runs.select("numbers"), (frequent + 1, 2, wide), neighbours)
+        joint = np.eye(wide, dtype=np.int64)[classes].T @ context[:, 0]
         told = information(joint)
         # at first only the seeds have classes, so there is nothing to compare with before the third turn
         if turn > 1 and told <= best + LEAST_GAIN * abs(best):
-            return (classes, rare, joint) if told > best else settled
-        best, settled = told, (classes, rare, joint)
-        chosen = _choose(rare, classes, joint)
-        classes = np.append(nearest_class(context[:, 0], context[:, 1], joint), ELSEWHERE)
-        rare = stored(_told(chosen), "rare-words")
+            classes, joint = (classes, joint) if told > best else settled
+            break
+        best, settled = told, (classes, joint)
+        classes = np.append(nearest_class(context[:-1, 0], context[:-1, 1], joint), CLASSES)
+
+    rare = stored(rare_words(runs, classes, joint), "rare-words")
+    between = joint[:CLASSES, :CLASSES].copy()
+    for row in rare.select("class", F.inline("places")).groupBy("class", "place").agg(F.sum("n").alias("n")).collect():
+        left, right = divmod(row["place"], wide)
+        if left < CLASSES:
+            between[left, row["class"]] += row["n"]
+        if right < CLASSES:
+            between[row["class"], right] += row["n"]
+    of = lambda side: rare.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
+    pairs = rare_pairs(runs, frequent).join(of("left"), "left").join(of("right"), "right")
+    for row in pairs.groupBy("left_class", "right_class").count().collect():
+        between[row["left_class"], row["right_class"]] += row["count"]
+    return np.append(classes[:-1], ELSEWHERE), rare, between
 
 
 @dataclass

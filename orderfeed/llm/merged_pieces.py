@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
 from orderfeed.llm.words import WordTable, bytes_of, runs
@@ -26,14 +27,17 @@ from orderfeed.llm.words import WordTable, bytes_of, runs
 SPACE = "▁"
 NEVER = float("-inf")
 #: Remembered tests of two neighbours, after which a Python worker starts anew.
-PAIRS = 2_000_000
+PAIRS = 400_000
+#: Bytes of text that are encoded at a time.
+RUN_BYTES = 2 << 20
 
 
 class PrefixTable:
     """The last piece of every prefix of a word.
 
-    ``merges`` tells for each piece how it came about: the score of every merge and
-    the pieces at its left and right edge after it.
+    ``merges`` tells for each piece met so far how it comes about: the score of every
+    merge and the pieces at its left and right edge after it; none if merging never
+    makes the piece.
     """
 
     def __init__(self, model: SentencePieceProcessor):
@@ -44,17 +48,19 @@ class PrefixTable:
         if model.unk_id() in self.bytes or model.normalize(f"a \tÅÅ {SPACE}") != f"{SPACE}a{SPACE}\tÅÅ{SPACE}{SPACE}":
             raise ValueError("the model must know all bytes and change nothing in a text but its spaces")
         self.ids = {piece: np.array([i], "<u4").tobytes() for piece, i in pieces.items()}
-        self.merges: dict[str, list[tuple[float, str, str]]] = {}
+        self.merges: dict[str, list[tuple[float, str, str]] | None] = {}
         self.automaton = ahocorasick.Automaton()
         for piece in pieces:
-            steps = self._history(piece)
-            if steps is not None:  # else merging never makes it
-                self.merges[piece] = steps
-                self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def _history(self, piece: str) -> list[tuple[float, str, str]] | None:
+        if piece not in self.merges:
+            self.merges[piece] = self._merge(piece)
+        return self.merges[piece]
+
+    def _merge(self, piece: str) -> list[tuple[float, str, str]] | None:
         parts, steps = list(piece), []
         while len(parts) > 1:
             score, at = max((self.scores.get(a + b, NEVER), -i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
@@ -65,8 +71,13 @@ class PrefixTable:
         return steps
 
     def _apart(self, left: str, right: str) -> bool:
-        """Whether two pieces stay apart while both come about: always the best merge is next, of equal ones the first."""
-        before, after = self.merges.get(left, ()), self.merges.get(right, ())
+        """Whether two pieces stay apart while both come about: always the best merge is next, of equal ones the first.
+
+        Nothing on the left is the start of a word.
+        """
+        before, after = self._history(left), self._history(right)
+        if after is None or not left:
+            return after is not None
         edge, start, i, j = left[-1], right[0], 0, 0
         while True:
             own = before[i][0] if i < len(before) else NEVER
@@ -88,14 +99,12 @@ class PrefixTable:
         for end, piece in self.automaton.iter(word):
             if last[end + 1] is None:
                 start = end + 1 - len(piece)
-                if start:
-                    pair = (last[start] or word[start - 1], piece)
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        fits = pairs[pair] = self._apart(*pair)
-                    if not fits:
-                        continue
-                last[end + 1] = piece
+                pair = (last[start] or word[start - 1 : start], piece)
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self._apart(*pair)
+                if fits:
+                    last[end + 1] = piece
         return last
 
     def encode(self, word: str) -> bytes:
@@ -143,45 +152,51 @@ def encoder(model: bytes) -> WordTable:
     return WordTable(borders(table.ids), table)
 
 
-def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _translated(rows: DataFrame, model: str, source: str, added: dict[str, T.DataType],
+                translate: Callable[[bytes, pa.RecordBatch], Iterator[tuple[pa.RecordBatch, list[pa.Array]]]]) -> DataFrame:
+    """``rows`` with the columns ``added`` (name to type), which ``translate`` makes of the column ``source``."""
+    with open(model, "rb") as file:
+        send = rows.sparkSession.sparkContext.broadcast(file.read())
+    kept = [c for c in rows.columns if c not in added]
+    given = rows.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), F.col(f"`{source}`").alias("source"))
+    names = [f"new{i}" for i in range(len(added))]
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for some, arrays in translate(send.value, batch):
+                yield pa.RecordBatch.from_arrays([some.column("row"), *arrays], ["row", *names])
+
+    schema = T.StructType([given.schema["row"], *map(T.StructField, names, added.values())])
+    return given.mapInArrow(apply, schema).select("row.*", *[F.col(n).alias(c) for n, c in zip(names, added)])
+
+
+def _decoded(model: bytes, ids: pa.Array) -> pa.Array:
+    decode = processor(model).decode
+    return pa.array([decode(one.as_py() or []) for one in ids], pa.string())
+
+
+def encode_texts(docs: DataFrame, model: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the ids of each whole text in column ``ids``, an array, without begin and end.
 
     They are those of the sentencepiece library without sampling. A null or empty
-    text has none. A column that is already called ``ids`` is replaced; all rows and
-    other columns stay as they are.
+    text has none. ``decoded`` names a further column for the text that the ids stand
+    for. Columns that already have these names are replaced; all rows and other
+    columns stay as they are.
     """
-    with open(model, "rb") as file:
-        send = docs.sparkSession.sparkContext.broadcast(file.read())
-    kept = docs.drop(ids)
-    rows = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"), docs[text].cast("string").alias("text"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = encoder(send.value)
-        for batch, texts in runs(batches, "text"):
+    def encode(model: bytes, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[pa.Array]]]:
+        table = encoder(model)
+        for some, texts in runs([batch], "source", RUN_BYTES):
             # every text starts with a space of its own, if it has anything
             written = pc.replace_substring(texts, SPACE.encode(), b" ")
             space, nothing = pa.scalar(b" ", texts.type), pa.scalar(b"", texts.type)
             lead = pc.if_else(pc.equal(written, nothing), nothing, space)
             found, ends = table(pc.binary_join_element_wise(lead, written, nothing))
             lists = pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(np.frombuffer(found, "<i4")))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), lists], ["row", "ids"])
-
-    coded = rows.mapInArrow(encode, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
-    return coded.select("row.*", F.col("ids").alias(ids))
+            yield some, [lists] if decoded is None else [lists, _decoded(model, lists)]
 
+    return _translated(docs, model, text, {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.StringType()} if decoded else {}), encode)
 
-def decode_ids(rows: DataFrame, model: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
-    """``rows`` with the text that each array of ids stands for in column ``text``; null or no ids give an empty text."""
-    with open(model, "rb") as file:
-        send = rows.sparkSession.sparkContext.broadcast(file.read())
-    kept = rows.drop(text)
-    given = kept.select(F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("row"), rows[ids].cast("array<int>").alias("ids"))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = processor(send.value)
-        for batch in batches:
-            texts = [model.decode(one.as_py() or []) for one in batch.column("ids")]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    read = given.mapInArrow(decode, f"row {given.schema['row'].dataType.simpleString()}, text string")
-    return read.select("row.*", F.col("text").alias(text))
+def decode_ids(rows: DataFrame, model: str, ids: str = "ids", decoded: str = "decoded") -> DataFrame:
+    """``rows`` with the text that each array of ids stands for in column ``decoded``; null or no ids give an empty text."""
+    return _translated(rows, model, ids, {decoded: T.StringType()}, lambda model, batch: iter([(batch, [_decoded(model, batch.column("source"))])]))

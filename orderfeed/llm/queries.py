@@ -114,8 +114,8 @@ def anchor_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents in sentencepiece ids and back: doc_id, n_tokens and digests of the ids and of the decoded text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    coded = merged_pieces.encode_texts(table(spark, sf_dir, "documents").select("doc_id", "text"), model).drop("text")
-    return merged_pieces.decode_ids(coded, model).select(
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    coded = merged_pieces.encode_texts(docs, tokenizer_file("piece_bpe_32k.model"), decoded="decoded")
+    return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

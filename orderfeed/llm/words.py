@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Translated words that a Python worker keeps; beyond it, only those of the latest texts stay.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 #: Bytes of text that are cut and translated at a time.
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 
 
 def runs(batches: Iterator[pa.RecordBatch], text: str, limit: int = RUN_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:

@@ -49,12 +49,12 @@ def test_merged_pieces_equal_the_library(spark):
     library = SentencePieceProcessor(model_file=path("piece_bpe_32k.model"))
     rows = [(i, text, "other") for i, text in enumerate([*TEXTS, TEXTS[4], None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string")
-    coded = merged_pieces.encode_texts(docs, path("piece_bpe_32k.model"))
+    coded = merged_pieces.encode_texts(docs, path("piece_bpe_32k.model"), decoded="doc text")
     got = {r.doc_id: r for r in merged_pieces.decode_ids(coded, path("piece_bpe_32k.model")).collect()}
     assert len(got) == len(rows)
     for i, text, _ in rows:
         assert list(got[i].ids) == library.encode(text or ""), text
-        assert got[i].decoded == library.decode(library.encode(text or ""))
+        assert got[i].decoded == got[i]["doc text"] == library.decode(library.encode(text or ""))
     assert merged_pieces.encode_texts(docs.limit(0), path("piece_bpe_32k.model")).count() == 0
 
 
