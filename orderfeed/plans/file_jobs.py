@@ -14,6 +14,7 @@ from orderfeed.operators.harmonize import canonical_lines, standardize_headers
 from orderfeed.operators.lookup import bounded_broadcast
 from orderfeed.plans.config_jobs import PARTNER_CATALOG_SQL
 from orderfeed.plans.context import Run
+from orderfeed.session import scratch_dir
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import landing_files as list_landing
 from orderfeed.sources.landing import read_landing
@@ -54,6 +55,14 @@ class FileRun(Run):
         """Listed files with their parse (only files passing the cheap rules are parsed)."""
         return R.parse_gated(self.landing)
 
+    def parse_once(self) -> FileRun:
+        """Store the parse of all files, without their contents, for runs that need it for verdicts and for lines."""
+        path = f"{scratch_dir(self.spark, 'parsed')}/files"
+        parsed = self.parsed.drop("content")
+        parsed.write.parquet(path)
+        self.parsed = self.spark.read.schema(parsed.schema).parquet(path)
+        return self
+
     @cached_property
     def checked(self) -> DataFrame:
         """Per-file results of the content rules, without content: one small row per file."""
@@ -186,7 +195,7 @@ def standardize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of every accepted file in long form: file, line, header position and value."""
-    files = _run(spark, tables_dir).valid_parsed()
+    files = _run(spark, tables_dir).parse_once().valid_parsed()
     records = files.select("path", "raw_header", F.posexplode("rows").alias("_pos", "_row"))
     return records.select(
         "path",
@@ -203,7 +212,7 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of all valid files stacked into one canonical, all-text table."""
     from orderfeed.sources.tables import LINE_COLUMNS
 
-    return _run(spark, tables_dir).feed_lines().select("path", "row_no", "dropshipper_id", *LINE_COLUMNS)
+    return _run(spark, tables_dir).parse_once().feed_lines().select("path", "row_no", "dropshipper_id", *LINE_COLUMNS)
 
 
 def po_numbers(files: DataFrame) -> DataFrame:
@@ -218,15 +227,15 @@ def po_numbers(files: DataFrame) -> DataFrame:
 
 def file_po_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PO numbers carried by each valid file, for the file ledger."""
-    return po_numbers(_run(spark, tables_dir).valid_parsed())
+    return po_numbers(_run(spark, tables_dir).parse_once().valid_parsed())
 
 
-def dispositions(verdicts: DataFrame) -> DataFrame:
-    """Archive target and reason for every listed file."""
+def dispositions(verdicts: DataFrame, *more: str) -> DataFrame:
+    """Archive target and reason for every listed file, and the columns ``more``."""
     target = F.concat_ws(
         "/", F.when(F.col("valid"), F.lit(ORDER_LOG)).otherwise(F.lit(ERROR_LOG)), "folder", "file_name"
     )
-    return verdicts.select(F.col("path").alias("source"), target.alias("target"), "reason")
+    return verdicts.select(F.col("path").alias("source"), target.alias("target"), "reason", *more)
 
 
 def file_disposition(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,9 +20,9 @@ from orderfeed.plans import file_jobs as FJ
 from orderfeed.plans import order_jobs as OJ
 from orderfeed.plans.file_jobs import FileRun
 from orderfeed.session import scratch_dir
-from orderfeed.sinks.archive import locate_files, move_files
+from orderfeed.sinks.archive import locate_files, move_files, with_spare_names
 from orderfeed.sinks.batch_store import BatchStore
-from orderfeed.sources.landing import list_landing, read_landing
+from orderfeed.sources.landing import list_landing, read_files, read_landing
 from orderfeed.sources.tables import Tables
 
 FEED_LINE_ORDER = ["partner_name", "file_name", "path", "row_no"]
@@ -37,7 +37,7 @@ OUTPUT_SCHEMAS = {
     "file_ledger_items": "purchase_order_file_id string, purchase_order_number string, row_no int",
     "rejected_lines": "path string, row_no int, file_name string, dropshipper_id int, partner_name string, "
     "reason string, missing_columns array<string>, purchase_order_number string, sku string, quantity int",
-    "file_dispositions": "source string, target string, reason string",
+    "file_dispositions": "source string, target string, reason string, spare string, modification_time timestamp_ntz",
     "alerts": "subject string, key string, detail string",
     "order_trace": "path string, purchase_order_number string, lines bigint, accepted bigint, outcome string",
     "order_sightings": "purchase_order_key string, path string, modification_time timestamp_ntz",
@@ -93,7 +93,7 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     stored from the first file that can store it.
     """
     run = FileRun(spark, tables, run_ts, inbound=inbound, ledger=history_ledger(tables, store, batch_id),
-                  arrival_order=per_file, allow_list=allow_list, catalog=catalog)
+                  arrival_order=per_file, allow_list=allow_list, catalog=catalog).parse_once()
     verdicts = run.verdicts = run.verdicts.persist()  # one small row per file; released once the import is written
 
     lines = run.feed_lines(with_file_po=True)
@@ -151,7 +151,7 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
         "file_ledger": ledger,
         "file_ledger_items": ledger_items,
         "rejected_lines": rejects,
-        "file_dispositions": FJ.dispositions(verdicts),
+        "file_dispositions": with_spare_names(FJ.dispositions(verdicts, "modification_time"), batch_id),
         "alerts": alerts,
         "_persisted": [verdicts, cleaned, orders],
     }
@@ -229,21 +229,42 @@ def import_batch(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     return import_files(spark, tables, store, batch_id or store.new_attempt(), run_ts, inbound=inbound).table("stored_orders")
 
 
+def import_landing(spark: SparkSession, tables: Tables, store: BatchStore, batch_id: str, landing_root: str,
+                   run_ts: str = DEFAULT_RUN_TS, files: DataFrame | None = None, **options) -> ImportResult:
+    """Import a landing folder and, once the batch has committed, move its judged files to their logs.
+
+    ``files`` lists those to take (all if not given). If the move is interrupted,
+    ``move_files(result.table("file_dispositions"), landing_root)`` finishes it.
+    """
+    listed = list_landing(spark, landing_root) if files is None else files
+    result = import_files(spark, tables, store, batch_id, run_ts, inbound=read_files(listed, landing_root), **options)
+    move_files(result.table("file_dispositions"), landing_root)
+    return result
+
+
 def archive_landed_files(spark: SparkSession, tables_dir: str, landing_root: str, files: DataFrame | None = None,
                          out_dir: str | None = None, batch_id: str | None = None, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
     """Import a landing folder, move its judged files to their logs, and return where every file is now.
 
-    Files move only after the batch has committed. ``files`` lists the paths to report
-    on (all landed files if not given). If the move is interrupted,
-    ``move_files(result.table("file_dispositions"), landing_root)`` finishes it.
+    ``files`` lists the paths to report on (all landed files if not given).
     """
     store = BatchStore(spark, out_dir or scratch_dir(spark, "archive"))
-    files = list_landing(spark, landing_root) if files is None else files
-    result = import_files(spark, Tables(spark, tables_dir), store, batch_id or store.new_attempt(), run_ts,
-                          inbound=read_landing(spark, landing_root))
-    dispositions = result.table("file_dispositions")
-    move_files(dispositions, landing_root)
-    return locate_files(files, dispositions, landing_root)
+    files = list_landing(spark, landing_root).checkpoint() if files is None else files  # as it is before files move
+    result = import_landing(spark, Tables(spark, tables_dir), store, batch_id or store.new_attempt(), landing_root, run_ts)
+    return locate_files(files, result.table("file_dispositions"), landing_root)
+
+
+def archived_copies(result: ImportResult, landing_root: str) -> DataFrame:
+    """Each file judged in an import with its verdict and its place in the logs.
+
+    Columns: ``source``, ``reason``, ``log_folder``, ``renamed`` (an earlier copy had
+    taken its name), ``location``, ``sha256``.
+    """
+    moved = result.table("file_dispositions")
+    places = locate_files(moved.select(F.col("source").alias("path")), moved, landing_root)
+    log = F.regexp_extract("target", r"^(.*)/[^/]+\z", 1)
+    return moved.join(places.where(F.col("location") != F.col("source")), "source").select(
+        "source", "reason", log.alias("log_folder"), (F.col("location") == F.col("spare")).alias("renamed"), "location", "sha256")
 
 
 def trace_purchase_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -15,57 +15,66 @@ from orderfeed.sources.landing import arrow_location
 from orderfeed.sources.tables import spread
 
 
+def with_spare_names(dispositions: DataFrame, batch_id: str) -> DataFrame:
+    """Add ``spare``, the name that a file gets in its log if an earlier copy has taken ``target``.
+
+    It has a digest of batch and source in it, so each copy has its own, also if a move
+    is repeated, and no partner sends a file of that name.
+    """
+    digest = F.substring(F.sha2(F.concat_ws(":", F.lit(batch_id), "source"), 256), 1, 16)
+    return dispositions.withColumn("spare", F.concat_ws(".", "target", digest, F.lit("copy")))
+
+
 def move_files(dispositions: DataFrame, root: str) -> None:
-    """Move each ``source`` to its ``target``, both relative to ``root``.
+    """Move each ``source`` to its ``target``, or to ``spare`` if that is taken; all are relative to ``root``.
 
-    A source that is no longer there was moved before, so an interrupted move is
-    finished by running it again, and a task that Spark repeats does no harm. A file
-    never replaces another: if a target's name is taken, its source stays where it is,
-    all others are moved, and FileExistsError is raised.
+    Only the very file that was judged moves: a source that is gone was moved before,
+    and one with another ``modification_time`` was sent since and waits for its own
+    verdict. So an interrupted move is finished by running it again, a task that Spark
+    repeats does no harm, and no file replaces another.
     """
     base = arrow_location(dispositions.sparkSession, root)
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(base)
         for batch in batches:
-            kept = []
-            for source, target in zip(*(batch.column(c).to_pylist() for c in ("source", "target"))):
+            moved = 0
+            for source, target, spare, changed in zip(*(batch.column(c).to_pylist() for c in ("source", "target", "spare", "changed"))):
                 here, there = store.get_file_info([f"{folder}/{source}", f"{folder}/{target}"])
-                if here.type == fs.FileType.NotFound:
-                    continue
-                if there.type != fs.FileType.NotFound:
-                    kept.append(source)
+                if here.type == fs.FileType.NotFound or here.mtime_ns // 1000 != changed:
                     continue
-                store.create_dir(posixpath.dirname(there.path), recursive=True)
+                place = there.path if there.type == fs.FileType.NotFound else f"{folder}/{spare}"
+                store.create_dir(posixpath.dirname(place), recursive=True)
                 try:
-                    store.move(here.path, there.path)
+                    store.move(here.path, place)
+                    moved += 1
                 except FileNotFoundError:  # a second attempt of this task was faster
-                    if store.get_file_info(there.path).type == fs.FileType.NotFound:
+                    if store.get_file_info(place).type == fs.FileType.NotFound:
                         raise
-            yield pa.RecordBatch.from_pydict({"kept": pa.array(kept, pa.string())})
+            yield pa.RecordBatch.from_pydict({"moved": [moved]})
 
-    moves = spread(dispositions.select("source", "target")).mapInArrow(move, "kept string")
-    left = moves.agg(F.count("kept").alias("files"), F.min("kept").alias("first")).first()
-    if left["files"]:
-        raise FileExistsError(f"{left['files']} files stay in {root}, as their targets' names are taken; first: {left['first']}")
+    changed = F.unix_micros(F.col("modification_time").cast("timestamp")).alias("changed")
+    spread(dispositions.select("source", "target", "spare", changed)).mapInArrow(move, "moved long").agg(F.sum("moved")).collect()
 
 
 def locate_files(files: DataFrame, dispositions: DataFrame, root: str) -> DataFrame:
     """Where each file (``path``) is now, with its size and digest: ``source``, ``location``, ``length``, ``sha256``.
 
-    A file is looked for at its own path and at its target; one found at both gives
-    two rows, and a lost one a row without location.
+    A file is looked for at its own path and in its log, under its spare name first;
+    one found at both gives two rows, and a lost one a row without location.
     """
     base = arrow_location(files.sparkSession, root)
-    places = files.select(F.col("path").alias("source")).join(dispositions.select("source", "target"), "source", "left")
+    places = files.select(F.col("path").alias("source")).join(dispositions.select("source", "target", "spare"), "source", "left")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(base)
         for batch in batches:
             rows = []
-            for source, target in zip(*(batch.column(c).to_pylist() for c in ("source", "target"))):
-                infos = [(p, store.get_file_info(f"{folder}/{p}")) for p in (source, target) if p is not None]
+            for source, target, spare in zip(*(batch.column(c).to_pylist() for c in ("source", "target", "spare"))):
+                infos = [(p, store.get_file_info(f"{folder}/{p}")) for p in (source, spare, target) if p is not None]
                 found = [(p, info) for p, info in infos if info.type == fs.FileType.File]
+                if spare in [p for p, _ in found]:  # then the target is an earlier copy
+                    found = [(p, info) for p, info in found if p != target]
                 for place, info in found:
                     digest = sha256()
                     with store.open_input_stream(info.path, compression=None) as stream:

@@ -81,6 +81,10 @@ class BatchStore:
         markers = self.spark.read.schema(schema).json(f"{self.root}/{COMMITS}").select("batch_id", "attempt").distinct()
         return markers.groupBy("batch_id").agg(F.max("attempt").alias("attempt"), F.min("attempt").alias("first_attempt"))
 
+    def has(self, batch_id: str) -> bool:
+        """Whether an attempt of this batch has been committed."""
+        return not self.committed().filter(F.col("batch_id") == batch_id).isEmpty()
+
     def attempt_rows(self, table: str, batch_id: str, attempt: str) -> DataFrame:
         """What one attempt wrote, committed or not."""
         return self.spark.read.parquet(f"{self.table_path(table)}/batch_id={batch_id}/attempt={attempt}")

@@ -28,60 +28,60 @@ def arrow_location(spark: SparkSession, root: str) -> str:
 def list_landing(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root/dropshipper/*/orders/``: ``(path, modification_time, length)``.
 
-    The listing is file metadata from the Hadoop file system (what Spark's
-    own file index reads on the driver), and unlike a file source it keeps
-    zero-byte files and names starting with '_' or '.'.
+    The driver lists the partner folders, and a task for each lists the files in it.
+    Unlike Spark's file sources this keeps zero-byte files and names starting with '_'
+    or '.'; only the checksum files that Hadoop keeps beside others are left out.
     """
-    base = root.rstrip("/")
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{base}/dropshipper/*/orders/*")
-    statuses = pattern.getFileSystem(conf).globStatus(pattern) or []
-    rows = [(s.getPath().toString(), int(s.getModificationTime()), int(s.getLen())) for s in statuses if s.isFile()]
-    listing = spark.createDataFrame(rows, "full_path string, mtime_ms bigint, length bigint")
-    return listing.select(
-        F.regexp_extract("full_path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1).alias("path"),
-        F.timestamp_millis("mtime_ms").cast("timestamp_ntz").alias("modification_time"),
-        "length",
-    )
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/dropshipper/*/orders")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    folders = [(s.getPath().getParent().getName(),) for s in found if s.isDirectory()]
+    base = arrow_location(spark, root)
 
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, top = fs.FileSystem.from_uri(base)
+        for batch in batches:
+            for folder in batch.column("folder").to_pylist():
+                infos = [i for i in store.get_file_info(fs.FileSelector(f"{top}/dropshipper/{folder}/orders")) if i.type == fs.FileType.File]
+                sums = {f".{i.base_name}.crc" for i in infos}
+                infos = [i for i in infos if i.base_name not in sums]
+                yield pa.RecordBatch.from_pydict({
+                    "path": pa.array([f"dropshipper/{folder}/orders/{i.base_name}" for i in infos], pa.string()),
+                    "changed": pa.array([i.mtime_ns // 1000 for i in infos], pa.int64()),
+                    "length": pa.array([i.size for i in infos], pa.int64())})
 
-def read_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Landed-file rows of every file under ``root/dropshipper/*/orders/``, paths relative to ``root``.
+    names = spark.createDataFrame(folders, "folder string").repartition(max(1, len(folders)), "folder")
+    listing = names.mapInArrow(look, "path string, changed long, length long")
+    return listing.select("path", F.timestamp_micros("changed").cast("timestamp_ntz").alias("modification_time"), "length")
 
-    Contents come from Spark's ``binaryFile`` source, and those of the files that it
-    skips from :func:`read_landing_unread`.
-    """
-    base = root.rstrip("/")
-    df = spark.read.format("binaryFile").load(f"{base}/dropshipper/*/orders/*")
-    rel = F.regexp_extract("path", r"(dropshipper/[^/]+/orders/[^/]+)\z", 1)
-    read = df.select(
-        rel.alias("path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
-        "length",
-        "content",
-    )
-    return read.unionByName(read_landing_unread(spark, root))
 
+def read_files(listing: DataFrame, root: str) -> DataFrame:
+    """``listing`` with each file's ``content``; a file that is no longer there gives no row.
 
-def read_landing_unread(spark: SparkSession, root: str) -> DataFrame:
-    """The landed files Spark's file sources skip: zero-byte ones and names starting with '_' or '.'.
-
-    Tasks read them through Arrow's file systems, one file at a time.
+    Tasks read through Arrow's file systems, one file at a time, and take all kinds of
+    files alike.
     """
-    name = F.regexp_extract("path", r"([^/]+)\z", 1)
-    skipped = list_landing(spark, root).filter((F.col("length") == 0) | name.startswith("_") | name.startswith("."))
-    base = arrow_location(spark, root)
+    base = arrow_location(listing.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(base)
         for batch in batches:
             for i, path in enumerate(batch.column("path").to_pylist()):
-                with store.open_input_file(f"{folder}/{path}") as file:
-                    content = pa.array([file.read()], pa.binary())
+                try:
+                    with store.open_input_file(f"{folder}/{path}") as file:
+                        content = pa.array([file.read()], pa.binary())
+                except FileNotFoundError:
+                    continue
                 yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
 
-    return skipped.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
+    # a folder may hold most files
+    dealt = listing.select("path", "modification_time", "length").repartition("path")
+    return dealt.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
+
+
+def read_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Landed-file rows of every file under ``root/dropshipper/*/orders/``, paths relative to ``root``."""
+    return read_files(list_landing(spark, root), root)
 
 
 def landing_files(inbound: DataFrame, partners: DataFrame) -> DataFrame:

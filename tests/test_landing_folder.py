@@ -69,11 +69,26 @@ def test_files_move_after_the_commit(spark, landed, tmp_path, monkeypatch):
     assert on_disk(root) == now
     again = root / "dropshipper/acme/orders/_a.csv"
     again.write_bytes(b"sent again")
-    with pytest.raises(FileExistsError, match="1 files stay"):
-        move_files(moved, str(root))
+    move_files(moved, str(root))  # this one has not been judged
     assert on_disk(root) == now | {"dropshipper/acme/orders/_a.csv": b"sent again"}
 
 
+def test_every_copy_of_a_resent_name_is_kept(spark, landed, tmp_path):
+    """The same name lands five times, with the same or other content, and every copy ends in a log of its own."""
+    tables, root = landed
+    store, sent, results = BatchStore(spark, str(tmp_path / "out")), "dropshipper/acme/orders/again.csv", []
+    for i in range(5):
+        (root / sent).write_bytes(orders(f"NEW-{i // 2}"))
+        results.append(import_jobs.import_landing(spark, Tables(spark, tables), store, f"day-{i}", str(root)))
+        assert not (root / sent).exists()
+    rows = [r for result in results for r in import_jobs.archived_copies(result, str(root)).collect() if r.source == sent]
+    assert [r.reason for r in rows] == [None] + ["File is a duplicate"] * 4 and len({r.location for r in rows}) == 5
+    assert [r.renamed for r in rows] == [False, False, True, True, True]
+    for i, r in enumerate(rows):
+        assert (root / r.location).parent == root / r.log_folder
+        assert sha256((root / r.location).read_bytes()).hexdigest() == r.sha256 == sha256(orders(f"NEW-{i // 2}")).hexdigest()
+
+
 def test_hidden_files_are_judged_by_content(spark, landed):
     tables, root = landed
     got = {r.path.rsplit("/", 1)[1]: (r.valid, r.reason, r.records) for r in

@@ -1,6 +1,7 @@
 """Incremental import over several micro-batches, crash and resume, and batch replay, on made-up files."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from orderfeed.plans import import_jobs as IJ
 from orderfeed.sinks.batch_store import BatchStore
 from orderfeed.sources.tables import SCHEMAS, Tables
 from orderfeed.streaming import incremental as INC
+from orderfeed.streaming.landing_folder import FolderImport
 
 from .builders import CANONICAL, config_rows, csv_bytes, write_tables
 
@@ -137,29 +139,60 @@ def test_import_from_landing_folder(spark, tmp_path):
     assert {r.purchase_order_number for r in stored.collect()} == {"PO-1", "PO-2", "PO-3", "po-5", "PO-6", "PO-7"}
 
 
-def test_stream_over_landing_folder_judges_hidden_and_empty_files(spark, tmp_path):
-    root = tmp_path / "landing"
-    for path, _, content in FILES:
+def land(root, files):
+    for path, mtime, content in files:
         f = root / path
         f.parent.mkdir(parents=True, exist_ok=True)
         f.write_bytes(content)
+        at = datetime.fromisoformat(mtime).replace(tzinfo=UTC).timestamp()
+        os.utime(f, (at, at))
+
+
+SAME_ORDER = [  # made-up files of all kinds that hold the same order, some of the same age
+    ("dropshipper/acme/orders/b.csv", "2026-07-01 10:00:00", csv_bytes(CANONICAL, [row("PO-20", "B")])),
+    ("dropshipper/acme/orders/_c.csv", "2026-07-02 10:00:00", csv_bytes(CANONICAL, [row("PO-20", "C"), row("PO-21", "C")])),
+    ("dropshipper/acme/orders/.a.csv", "2026-07-02 10:00:00", csv_bytes(CANONICAL, [row("PO-21", "A"), row("PO-22", "A")])),
+    ("dropshipper/cobalt/orders/a.csv", "2026-07-02 10:00:00", csv_bytes(CANONICAL, [row("PO-22", "D")])),
+    ("dropshipper/cobalt/orders/none.csv", "2026-07-02 10:00:00", b""),
+]
+COMPARED = ["stored_orders", "order_items", "file_ledger", "file_ledger_items", "rejected_lines", "file_dispositions", "alerts", "order_trace"]
+
+
+def test_where_a_backlog_is_cut_changes_no_row(spark, tmp_path):
+    """Ordinary, hidden and empty files have one order; it is that of a single import file by file."""
+    root = tmp_path / "landing"
+    land(root, FILES + SAME_ORDER)
     tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
-    job = INC.IncrementalImport(spark, tables, str(tmp_path / "out"))
-    job.run(INC.landing_stream(spark, str(root)), landing_root=str(root))
-    job.run(INC.landing_stream(spark, str(root)), landing_root=str(root))
+    outputs = []
+    for max_files in (3, 100):
+        job = FolderImport(spark, tables, str(root), str(tmp_path / f"out{max_files}"), max_files=max_files)
+        job.run(trace=True)
+        job.run(trace=True)  # finds nothing new
+        sizes = [r["count"] for r in job.store.read("file_dispositions", IJ.OUTPUT_SCHEMAS["file_dispositions"]).groupBy("batch_id").count().collect()]
+        assert sum(sizes) == len(FILES + SAME_ORDER) and max(sizes) <= max_files
+        outputs.append({t: sorted(map(str, job.table(t).drop("spare").collect())) for t in COMPARED})
+        skus = {r.purchase_order_number: r.sku for r in job.table("order_items").collect()}
+        assert (skus["PO-20"], skus["PO-21"], skus["PO-22"]) == ("B", "A", "A")
+    assert outputs[0] == outputs[1]
     reasons = {r.source: r.reason for r in job.table("file_dispositions").collect()}
-    assert set(reasons) == {p for p, _, _ in FILES}
-    assert reasons["dropshipper/acme/orders/empty.csv"] == "File is empty"
-    assert reasons["dropshipper/acme/orders/_partial.csv"] is None
+    assert reasons["dropshipper/acme/orders/empty.csv"] == "File is empty" and reasons["dropshipper/acme/orders/_partial.csv"] is None
 
 
-def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
-    folder = tmp_path / "landing/dropshipper/acme/orders"
-    folder.mkdir(parents=True)
-    for i in range(5):
-        (folder / f"{i}.csv").write_bytes(b"OrderNo\nPO-1\n")
-    sizes = []
-    files = INC.landing_stream(spark, str(tmp_path / "landing"), max_files=2)
-    query = files.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count())).trigger(availableNow=True)
-    query.option("checkpointLocation", str(tmp_path / "checkpoint")).start().awaitTermination()
-    assert sum(sizes) == 5 and max(sizes) <= 2
+def test_a_watched_folder_is_emptied_after_each_commit(spark, tmp_path):
+    """A stop between commit and archiving, and files that land later but are older, change nothing."""
+    root = tmp_path / "landing"
+    tables = write_tables(spark, config_rows(), str(tmp_path / "tables"))
+    job = FolderImport(spark, tables, str(root), str(tmp_path / "out"), archive=True)
+    job.run()  # nothing has landed yet
+    land(root, SAME_ORDER[1:3])
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made up"):
+        def fail(*_):
+            raise OSError("made up for the test")
+        patch.setattr("orderfeed.streaming.landing_folder.move_files", fail)
+        job.run(trace=True)
+    land(root, SAME_ORDER[:1])
+    job.run(trace=True)
+    got = {r.path.rsplit("/", 1)[1]: (r.scan, r.reason, r.location, r.orders) for r in job.files().collect()}
+    log = "dropshipper_logs/order_logs/acme"
+    assert got == {".a.csv": (1, None, f"{log}/.a.csv", 2), "_c.csv": (1, None, f"{log}/_c.csv", 1), "b.csv": (2, None, f"{log}/b.csv", 0)}
+    assert not [f for f in (root / "dropshipper").rglob("*.csv")]
