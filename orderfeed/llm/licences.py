@@ -17,7 +17,11 @@ SPELLINGS = {
 }
 SUBJECTS = ("", "this work is ", "this file is ", "this program is ", "this project is ", "this software is ", "this code is ")
 VERBS = ("licensed", "released", "distributed", "published", "available")
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright|\(c\)|©)(?: |:)[^\n]*(?:\n|$)"
+#: A line that says who holds the copyright: the word with a year, a sign or a blank to fill in. Text about copyright stays.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[ :]+(?:[(\[<{©\d]|[^\n]*\b(?:19|20)\d\d\b)|\(c\)[ :]*\d{4}|©)"
+                  r"[^\n]*(?:\n|$)")
+#: Known wordings that are sent whole to every task; more are joined by shuffling.
+SENT_WORDINGS = 200_000
 
 
 def canonical(text: Column) -> Column:
@@ -54,6 +58,8 @@ def licence_scan(docs: DataFrame, known: DataFrame, key: str = "doc_id", text: s
     wording = canonical(F.col("text"))
     digests = known.where(wording != "").groupBy(F.sha2(wording, 256).alias("known_digest")).agg(
         F.min("licence").alias("licence"))
+    if digests.limit(SENT_WORDINGS + 1).count() <= SENT_WORDINGS:
+        digests = F.broadcast(digests)
     documents = docs.select(F.col(key).alias("key"), F.sha2(canonical(F.col(text)), 256).alias("digest"))
     lines = docs.select(F.col(key).alias("line_key"), F.explode(F.split(text, r"\r?\n|\r")).alias("line"))
     notices = (

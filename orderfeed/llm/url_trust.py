@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from orderfeed.llm.common import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-STEPS, STORED_EVERY = 12, 4
 DAMPING = 0.85
+#: Ranks are stored and looked at after so many steps. They have settled if these reached no new host and moved
+#: less than this share of all trust and distrust.
+STORED_EVERY, SETTLED = 4, 1e-3
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 LINK = r"""(?i)\b(?:href|src|action)\s*=\s*["']?\s*((?:[a-z][a-z0-9+.-]*:)?//[^"'<>\s]+)"""
 
@@ -77,16 +79,22 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     ways = stored(ways.join(degrees, ["a", "forward"]), "host-links")
     start = stored(start, "host-seeds")
     ranks = start.select("host", F.col("trust0").alias("trust"), F.col("distrust0").alias("distrust"))
-    for step in range(1, STEPS + 1):
-        share = ways.join(ranks, F.col("a") == F.col("host")).select(
-            F.col("b").alias("host"),
-            F.when(F.col("forward"), DAMPING * F.col("trust") / F.col("degree")).otherwise(0.0).alias("trust"),
-            F.when(~F.col("forward"), DAMPING * F.col("distrust") / F.col("degree")).otherwise(0.0).alias("distrust"))
-        begun = start.select("host", ((1 - DAMPING) * F.col("trust0")).alias("trust"), ((1 - DAMPING) * F.col("distrust0")).alias("distrust"))
-        ranks = share.union(begun).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
-        if step % STORED_EVERY == 0:
-            ranks = stored(ranks, "host-ranks")
-    return ranks
+    begun = start.select("host", ((1 - DAMPING) * F.col("trust0")).alias("trust"), ((1 - DAMPING) * F.col("distrust0")).alias("distrust"))
+    sums = [F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust")]
+    while True:
+        last = ranks
+        for _ in range(STORED_EVERY):
+            share = ways.join(ranks, F.col("a") == F.col("host")).select(
+                F.col("b").alias("host"),
+                F.when(F.col("forward"), DAMPING * F.col("trust") / F.col("degree")).otherwise(0.0).alias("trust"),
+                F.when(~F.col("forward"), DAMPING * F.col("distrust") / F.col("degree")).otherwise(0.0).alias("distrust"))
+            ranks = share.union(begun).groupBy("host").agg(*sums)
+        ranks = stored(ranks, "host-ranks")
+        moved = ranks.union(last.select("host", -F.col("trust"), -F.col("distrust"))).groupBy("host").agg(*sums)
+        reached = lambda some: some.agg(F.count_if(F.col("trust") > 0), F.count_if(F.col("distrust") > 0)).first()
+        change = moved.agg(F.sum(F.abs("trust") + F.abs("distrust"))).first()[0] or 0
+        if change < SETTLED and reached(ranks) == reached(last):
+            return ranks
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: str = "url", html: str = "html",

@@ -4,6 +4,7 @@ import hashlib
 import math
 import os
 import random
+import textwrap
 from zlib import crc32
 
 import numpy as np
@@ -60,6 +61,16 @@ def test_whole_licences_are_known(spark, licence, last):
     assert [r.licence for r in licences.licence_scan(docs, known).collect()] == [licence, licence]
 
 
+def test_licences_are_known_at_any_width(spark):
+    known = licences.known_licences(spark)
+    permissive = [r for r in known.where("licence in ('MIT', 'BSD-2-Clause', 'BSD-3-Clause', 'ISC') and length(text) > 400").collect()]
+    wrapped = [(r.licence, "Copyright (c) 2020 Someone\n\n" + "\n\n".join(textwrap.fill(p, width) for p in r.text.split("\n\n")))
+               for r in permissive for width in range(50, 101)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wrapped)], "doc_id long, text string")
+    got = {r.doc_id: r.licence for r in licences.licence_scan(docs, known).collect()}
+    assert len(wrapped) > 100 and [got[i] for i in range(len(wrapped))] == [licence for licence, _ in wrapped]
+
+
 def test_the_apache_header_is_a_notice(spark):
     header = '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance'
     docs = spark.createDataFrame([(1, header)], "doc_id long, text string")
@@ -164,6 +175,34 @@ def test_url_rules_and_trust(spark):
     assert url_trust.judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_trust_equals_plain_page_ranks(spark):
+    """A chain of 20 hosts that ends at a blocked page, and random links among ten others; repeated rows, a clashing column."""
+    names = [f"c{i}.net" for i in range(20)] + [f"r{i}.net" for i in range(10)]
+    ends = [(i, i + 1) for i in range(19)] + [(20 + RANDOM.randrange(10), 20 + RANDOM.randrange(10)) for _ in range(25)]
+    seeds = {names[19]: (0, 1), names[20]: (1, 0), names[21]: (0, 1)}
+    rows = [(i, f"http://{a}/", "".join(f'<a href="//{names[y]}/">' for x, y in ends if names[x] == a), "x") for i, a in enumerate(names)]
+    rows += [(100 + i, f"http://{a}/{'good' if good else 'bad'}/", "", "x") for i, (a, (good, _)) in enumerate(seeds.items())]
+    pages = spark.createDataFrame([*rows, rows[0], rows[0]], "page_id long, url string, html string, host string")
+    rules = [url_trust.Rule("allow", "net", "/good/"), url_trust.Rule("block", "net", "/bad/")]
+    got = url_trust.judge_urls(pages, rules).where("rule is null").collect()
+    size, of = len(names), {a: i for i, a in enumerate(names)}
+    links = {(x, y) for x, y in ends if x != y}
+    ranks = []
+    for back, total in ((0, 1), (1, 2)):
+        start = np.array([seeds.get(a, (0, 0))[back] / total for a in names])
+        step = np.zeros((size, size))
+        for x, y in links:
+            a, b = (y, x) if back else (x, y)
+            step[b, a] = 1 / sum((q if back else p) == a for p, q in links)
+        ranks.append(np.linalg.solve(np.eye(size) - 0.85 * step, 0.15 * start))
+    assert len(got) == size + 2
+    for r in got:
+        good, bad = ranks[0][of[r.host]], ranks[1][of[r.host]]
+        want = good / (good + bad) if good + bad > 0 else 1
+        assert abs(r.trust - want) < 0.02 and (abs(want - 0.5) < 0.02 or r.verdict == ("block" if want < 0.5 else "allow")), r
+    assert {r.verdict for r in got if r.host.startswith("c")} == {"block"}
+
+
 def test_near_duplicates(docs, none):
     got = {r.doc_id: r.class_id for r in near_duplicates.duplicate_classes(docs).collect()}
     assert got == {**{i: i for i in range(len(TEXTS))}, 5: 0, 6: 0, 7: 2, 9: 8}
