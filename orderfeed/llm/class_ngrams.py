@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, repeat
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderfeed.llm.common import slices, stored
+from orderfeed.llm.common import BATCH_BYTES, stored
 from orderfeed.llm.exchange import exchange, information, nearest_class
+from orderfeed.llm.words import bytes_of, runs, spans
 
 #: The most frequent words, whose classes are sent to every task; those of all others stay in a table.
 #: Their numbers fit in two bytes.
@@ -26,15 +27,45 @@ UNSEEN, ELSEWHERE = CLASSES, CLASSES + 1
 LEAST_GAIN = 0.01
 END = b""
 SMOOTHING = 0.1
-HELD_WORDS = 300_000
 BLOCKS = 256
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words between ASCII white space with A-Z lower-cased, then one end."""
-    words = text.lower().split()
-    words.append(END)
-    return words
+#: What each byte of a text is written as: A-Z in lower case, white space as a space.
+WRITTEN = np.array([b + 32 if 65 <= b < 91 else 32 if 9 <= b < 14 else b for b in range(256)], np.uint8)
+#: Marks the end of a text among its words; no word holds it, as it is white space.
+MARK = b"\n"
+
+
+@dataclass
+class Tokens:
+    """Words between ASCII white space with A-Z lower-cased, and an end after those of each text.
+
+    ``codes`` has the place of each token in ``words``, ``sizes`` the number of tokens of
+    each text.
+    """
+
+    codes: np.ndarray
+    words: pa.LargeBinaryArray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.LargeBinaryArray) -> Tokens:
+        value = lambda v: pa.scalar(v, texts.type)
+        data, at = bytes_of(pc.binary_join_element_wise(texts, value(b""), value(b"   ")))
+        data = WRITTEN[data]
+        data[at[1:] - 2] = MARK[0]
+        word = data != 32
+        kept = word | np.append(False, word[:-1])  # one space after each word
+        data, in_word = data[kept], word[kept]
+        coded = spans(data, np.append(0, np.flatnonzero(~in_word)[:-1] + 1)[: int((~in_word).sum())]).dictionary_encode()
+        words = pc.binary_slice(coded.dictionary, 0, -1)
+        codes = coded.indices.to_numpy().astype(np.int64)
+        ends = np.flatnonzero(codes == pc.index(words, value(MARK)).as_py())
+        return cls(codes, pc.if_else(pc.equal(words, value(MARK)), value(END), words), np.diff(ends, prepend=-1))
+
+    def taken(self, places: np.ndarray) -> pa.Array:
+        """The words at some places among all tokens."""
+        return self.words.take(pa.array(self.codes[places])).cast(pa.binary())
 
 
 @dataclass
@@ -43,8 +74,9 @@ class Vocabulary:
 
     index: dict[bytes, int]
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.index.get, words, repeat(len(self.index))), np.int64, len(words))
+    def numbers(self, tokens: Tokens) -> np.ndarray:
+        known = pc.index_in(tokens.words, value_set=pa.array(list(self.index), pa.large_binary()))
+        return known.fill_null(len(self.index)).to_numpy().astype(np.int64)[tokens.codes]
 
 
 def before(now: np.ndarray) -> np.ndarray:
@@ -56,18 +88,9 @@ def word_counts(docs: DataFrame, text: str) -> DataFrame:
     """How often each token occurs in all texts; a task adds up what it reads before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
-
-        def out():
-            return pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()), pa.array(held.values(), pa.int64())], ["word", "n"])
-
-        for _, texts in slices(batches, "text"):
-            for value in texts:
-                held.update(tokens(value))
-            if len(held) > HELD_WORDS:
-                yield out()
-                held.clear()
-        yield out()
+        for _, texts in runs(batches, "text"):
+            tokens = Tokens.of(texts)
+            yield pa.RecordBatch.from_arrays([tokens.words.cast(pa.binary()), pa.array(np.bincount(tokens.codes))], ["word", "n"])
 
     rows = docs.select(F.col(text).cast("string").alias("text"))
     return rows.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -83,15 +106,15 @@ def numbered_tokens(docs: DataFrame, text: str, vocabulary: Vocabulary) -> DataF
     send = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches, "text"):
-            words = [word for value in texts for word in tokens(value)]
-            now = send.value.numbers(words)
-            rare = [words[i] for i in np.flatnonzero(now == len(send.value.index))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([now.astype("<u2").tobytes()], pa.binary()), pa.array([rare], pa.list_(pa.binary()))], ["numbers", "words"])
+        for _, texts in runs(batches, "text", BATCH_BYTES):
+            tokens = Tokens.of(texts)
+            now = send.value.numbers(tokens)
+            rare = tokens.taken(np.flatnonzero(now == len(send.value.index)))
+            yield pa.RecordBatch.from_arrays([pa.array([now.astype("<u2").tobytes()], pa.binary()),
+                                              pa.ListArray.from_arrays(pa.array([0, len(rare)], pa.int32()), rare)], ["numbers", "words"])
 
-    runs = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "numbers binary, words array<binary>")
-    return runs.select("numbers", F.transform("words", lambda word: F.xxhash64(word)).alias("rare"))
+    coded = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(number, "numbers binary, words array<binary>")
+    return coded.select("numbers", F.transform("words", lambda word: F.xxhash64(word)).alias("rare"))
 
 
 def _summed(rows: DataFrame, shape: tuple[int, ...], cells: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
@@ -131,14 +154,14 @@ def _runs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.frombuffer(run.as_py(), "<u2").astype(np.int64)
 
 
-def rare_words(runs: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
+def rare_words(coded: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataFrame:
     """A row for each training word that is not frequent: its id, count ``n`` and ``class``, and where it stands.
 
     ``places`` counts the pairs of classes before and after it; words that are not
     frequent either are one class there. A word takes the class that fits these best.
     """
     frequent, wide = len(classes) - 1, CLASSES + 1
-    send = runs.sparkSession.sparkContext.broadcast((classes, joint))
+    send = coded.sparkSession.sparkContext.broadcast((classes, joint))
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = send.value[0]
@@ -157,13 +180,13 @@ def rare_words(runs: DataFrame, classes: np.ndarray, joint: np.ndarray) -> DataF
             chosen = nearest_class(near(place % wide), near(place // wide), send.value[1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.int32())], [*batch.schema.names, "class"])
 
-    places = runs.mapInArrow(occurrences, "word long, place int").groupBy("word", "place").agg(F.count("*").alias("n"))
+    places = coded.mapInArrow(occurrences, "word long, place int").groupBy("word", "place").agg(F.count("*").alias("n"))
     # a word has at most as many places as there are pairs of classes
     words = places.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("place", "n")).alias("places"))
     return words.mapInArrow(choose, "word long, n long, places array<struct<place: int, n: long>>, class int")
 
 
-def rare_pairs(runs: DataFrame, frequent: int) -> DataFrame:
+def rare_pairs(coded: DataFrame, frequent: int) -> DataFrame:
     """Ids of the words ``left`` and ``right`` wherever two that are not frequent follow each other."""
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -172,10 +195,10 @@ def rare_pairs(runs: DataFrame, frequent: int) -> DataFrame:
                 first = np.flatnonzero(np.diff(at) == 1)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(ids[first + 1])], ["left", "right"])
 
-    return runs.mapInArrow(pairs, "left long, right long")
+    return coded.mapInArrow(pairs, "left long, right long")
 
 
-def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+def learn_classes(coded: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
     """Classes of the frequent words, a table with those of all others, and how often a class follows another.
 
     The SEEDS most frequent words are clustered by exchange. Then the frequent words
@@ -187,7 +210,7 @@ def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame
         for now in _runs(batch):
             yield np.minimum(before(now), seeds) * (seeds + 1) + np.minimum(now, seeds)
 
-    of_seed = exchange(_summed(runs.select("numbers"), (seeds + 1, seeds + 1), seed_pairs).astype(float), CLASSES)
+    of_seed = exchange(_summed(coded.select("numbers"), (seeds + 1, seeds + 1), seed_pairs).astype(float), CLASSES)
     classes = np.full(frequent + 1, CLASSES)  # all words without a class are one
     classes[:seeds] = of_seed[:-1]
     best, settled = 0.0, None
@@ -198,7 +221,7 @@ def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame
                 yield 2 * last * wide + of[now]
                 yield (2 * now + 1) * wide + of[last]
 
-        context = _summed(runs.select("numbers"), (frequent + 1, 2, wide), neighbours)
+        context = _summed(coded.select("numbers"), (frequent + 1, 2, wide), neighbours)
         joint = np.eye(wide, dtype=np.int64)[classes].T @ context[:, 0]
         told = information(joint)
         # at first only the seeds have classes, so there is nothing to compare with before the third turn
@@ -208,7 +231,7 @@ def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame
         best, settled = told, (classes, joint)
         classes = np.append(nearest_class(context[:-1, 0], context[:-1, 1], joint), CLASSES)
 
-    rare = stored(rare_words(runs, classes, joint), "rare-words")
+    rare = stored(rare_words(coded, classes, joint), "rare-words")
     between = joint[:CLASSES, :CLASSES].copy()
     for row in rare.select("class", F.inline("places")).groupBy("class", "place").agg(F.sum("n").alias("n")).collect():
         left, right = divmod(row["place"], wide)
@@ -217,7 +240,7 @@ def learn_classes(runs: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame
         if right < CLASSES:
             between[row["class"], right] += row["n"]
     of = lambda side: rare.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
-    pairs = rare_pairs(runs, frequent).join(of("left"), "left").join(of("right"), "right")
+    pairs = rare_pairs(coded, frequent).join(of("left"), "left").join(of("right"), "right")
     for row in pairs.groupBy("left_class", "right_class").count().collect():
         between[row["left_class"], row["right_class"]] += row["count"]
     return np.append(classes[:-1], ELSEWHERE), rare, between
@@ -243,8 +266,8 @@ def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     top = counts.orderBy(F.length("word") > 0, F.desc("n"), "word").limit(FREQUENT).collect()
     found = {bytes(r["word"]): r["n"] for r in top} or {END: 0}
     vocabulary = Vocabulary({word: i for i, word in enumerate(found)})
-    runs = stored(numbered_tokens(docs, text, vocabulary), "token-numbers")
-    classes, rare, between = learn_classes(runs, len(found))
+    coded = stored(numbered_tokens(docs, text, vocabulary), "token-numbers")
+    classes, rare, between = learn_classes(coded, len(found))
     frequent, sizes = np.array(list(found.values()), float), between.sum(0)
     share = (sizes + SMOOTHING) / (sizes + SMOOTHING).sum()
     follow = (between + CLASSES * share) / (between.sum(1, keepdims=True) + CLASSES)
@@ -270,18 +293,18 @@ def _scored(docs: DataFrame, model: ClassModel) -> DataFrame:
         base = np.append(np.log10((m.counts + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1))), 0)
         emit = np.append(np.log10(np.where(m.counts > 0, m.counts / np.maximum(m.sizes[m.classes[:-1]], 1), 1)), 0)
         known, follow = np.append(m.counts > 0, False).astype(np.int64), np.pad(m.follow, (0, 1))
-        for batch, texts in slices(batches, "text"):
-            split = [tokens(value) for value in texts]
-            words, sizes = [word for of_text in split for word in of_text], np.array([len(of_text) for of_text in split])
+        for batch, texts in runs(batches, "text", BATCH_BYTES):
+            words = Tokens.of(texts)
+            sizes, data, at = words.sizes, *bytes_of(texts)
             now, starts, row = m.vocabulary.numbers(words), np.cumsum(sizes) - sizes, np.arange(len(texts))
             of_class, rare = m.classes[now], np.flatnonzero(now == frequent)
-            of, none = np.append(row, np.repeat(row, sizes)[rare]), [None] * len(texts)
+            of, none = np.append(row, np.repeat(row, sizes)[rare]), pa.nulls(len(texts), pa.binary())
             sums = lambda values: np.append(np.add.reduceat(values, starts), np.zeros(len(rare), values.dtype))
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").take(pa.array(of)),
-                pa.array(np.array([crc32(value) for value in texts], np.int64)[of]),
-                pa.array(none + [words[i] for i in rare], pa.binary()),
-                pa.array(none + [words[i + 1] if now[i + 1] == frequent else None for i in rare], pa.binary()),
+                pa.array(np.array([crc32(data[a:b]) for a, b in zip(at, at[1:])], np.int64)[of]),
+                pa.concat_arrays([none, words.taken(rare)]),
+                pa.concat_arrays([none, pc.if_else(pa.array(now[rare + 1] == frequent), words.taken(rare + 1), None)]),
                 pa.array(np.append(row * 0, of_class[rare - 1]), pa.int32()),
                 pa.array(np.append(row * 0, of_class[rare + 1]), pa.int32()),
                 pa.array(np.append(sizes, np.zeros(len(rare), int))),
