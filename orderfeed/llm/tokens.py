@@ -18,7 +18,7 @@ from orderfeed.llm.words import WordTable, among, bytes_of
 WIDE_SPACE = "[\u0085   -     　]"
 #: Letters that normalisation changes only in case, one by one.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įĲ-ɏ]+")
-SPACES, STOPS = b"\t\n\v\f\r ", b",."
+ASCII_SPACES, STOPS = "\t\n\v\f\r ", b",."
 ASCII_LETTERS = bytes([*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)])
 
 
@@ -39,7 +39,7 @@ def word_starts(texts: pa.LargeBinaryArray) -> np.ndarray:
     letter. What comes before them has no effect on the tokens after.
     """
     data, at = bytes_of(texts)
-    space, marks = among(SPACES)[data], np.zeros(len(data), bool)
+    space, marks = among(ASCII_SPACES.encode())[data], np.zeros(len(data), bool)
     marks[1:] = space[1:] & ~space[:-1]
     wide = pa.compute.match_substring_regex(texts.cast(pa.large_string()), WIDE_SPACE).to_numpy(zero_copy_only=False)
     for i in np.flatnonzero(wide):  # only ASCII is sure to be no white space there
@@ -64,9 +64,10 @@ class Encoder:
         others, merge = [], self.tokenizer.model.tokenize
         for i, word in enumerate(words):
             text = word.decode()
-            letters = text[1:] if text[:1] == " " else text
+            letters = text.removeprefix(" ") if self.spaces else text.lstrip(ASCII_SPACES)
             if LETTERS.fullmatch(letters):  # one piece as it is, so only the merges are left to do
-                core = (text if self.spaces else letters).lower() if self.any_case else text if self.spaces else letters
+                core = text if self.spaces else letters
+                core = core.lower() if self.any_case else core
                 found[i] = [token.id for token in merge(core.encode().decode("latin-1").translate(BYTE_LETTERS))]
             else:
                 others.append(i)
