@@ -86,7 +86,7 @@ def mark_in_ledger(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return joined.withColumn("in_ledger", F.col("_ledger_name").isNotNull()).drop("_ledger_name")
 
 
-def _first_per_name(verdicts: DataFrame, eligible: Column, order: Sequence[str]) -> DataFrame:
+def first_per_name(verdicts: DataFrame, eligible: Column, order: Sequence[str]) -> DataFrame:
     """Per lower-cased file name, the least ``order`` struct among eligible files.
 
     A grouped aggregate (combined map-side) rather than a window, so a name
@@ -106,7 +106,7 @@ def settle_name_clashes(verdicts: DataFrame, order: Sequence[str] = ("partner_na
     The kept file is the first by ``order`` (partner name, then path). Only
     file metadata is shuffled here: callers drop content columns first.
     """
-    firsts = _first_per_name(verdicts, F.col("reason").isNull(), order)
+    firsts = first_per_name(verdicts, F.col("reason").isNull(), order)
     joined = verdicts.join(firsts, F.lower(verdicts.file_name) == firsts._name, "left")
     clash = F.col("reason").isNull() & (F.struct(*order) != F.col("_first"))
     return joined.withColumn("reason", F.when(clash, F.lit(DUPLICATE)).otherwise(F.col("reason"))).drop(
@@ -114,15 +114,18 @@ def settle_name_clashes(verdicts: DataFrame, order: Sequence[str] = ("partner_na
     )
 
 
-def settle_by_arrival(verdicts: DataFrame, order: Sequence[str] = ("modification_time", "path")) -> DataFrame:
+def settle_by_arrival(verdicts: DataFrame, order: Sequence[str] = ("modification_time", "path"),
+                      firsts: DataFrame | None = None) -> DataFrame:
     """Duplicate rule for files taken in arrival order.
 
     A file is a duplicate when an earlier file of the same lower-cased name
     was valid. A file that fails only a later rule still counts as a
     duplicate if an earlier valid file has its name, since the duplicate rule
-    comes first.
+    comes first. ``firsts`` gives each name's first valid file if it is already
+    known, as :func:`first_per_name` does.
     """
-    firsts = _first_per_name(verdicts, F.col("reason").isNull(), order)
+    if firsts is None:
+        firsts = first_per_name(verdicts, F.col("reason").isNull(), order)
     joined = verdicts.join(firsts, F.lower(verdicts.file_name) == firsts._name, "left")
     later = F.col("_first").isNotNull() & (F.struct(*order) > F.col("_first"))
     dup = F.col("pre_dup_reason").isNull() & later

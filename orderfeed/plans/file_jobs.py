@@ -88,18 +88,25 @@ class FileRun(Run):
             *self.extra_rules,
         ]
 
+    @cached_property
+    def ruled(self) -> DataFrame:
+        """One row per listed file with the first failing rule's ``reason`` (NULL if none), before name clashes.
+
+        In arrival order also ``pre_dup_reason``, that of the rules up to the duplicate rule.
+        """
+        rules = self.rules()
+        ruled = R.apply_rules(R.mark_in_ledger(self.checked, self.ledger()), rules)
+        if self.arrival_order:
+            ruled = ruled.withColumn("pre_dup_reason", F.coalesce(*[r for _, r in rules[:3]], R.not_duplicate()))
+        return ruled
+
     @cached_property
     def verdicts(self) -> DataFrame:
         """One row per listed file: the first failing rule's reason (NULL when valid), then name clashes."""
-        marked = R.mark_in_ledger(self.checked, self.ledger())
-        rules = self.rules()
-        ruled = R.apply_rules(marked, rules)
         if self.arrival_order:
-            before_dup = [r for name, r in rules[:3]]
-            ruled = ruled.withColumn("pre_dup_reason", F.coalesce(*before_dup, R.not_duplicate()))
-            settled = R.settle_by_arrival(ruled).drop("pre_dup_reason")
+            settled = R.settle_by_arrival(self.ruled).drop("pre_dup_reason")
         else:
-            settled = R.settle_name_clashes(ruled)
+            settled = R.settle_name_clashes(self.ruled)
         return settled.withColumn("valid", F.col("reason").isNull())
 
     def valid_parsed(self) -> DataFrame:

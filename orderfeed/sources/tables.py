@@ -63,10 +63,12 @@ def spread(df: DataFrame) -> DataFrame:
     has enough splits (any large one) is returned unchanged, so no shuffle is
     added at scale. The check reads only the planned split count.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if few_splits(df) else df
+
+
+def few_splits(df: DataFrame) -> bool:
+    """Whether a scan of ``df`` has fewer tasks than can run at once."""
+    return df.rdd.getNumPartitions() < df.sparkSession.sparkContext.defaultParallelism
 
 
 @dataclass

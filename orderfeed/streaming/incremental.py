@@ -134,14 +134,6 @@ def resume_import(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return job.table("stored_orders")
 
 
-def stream_file_verdicts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Verdicts of landed files validated as a stream, duplicates judged against earlier valid files."""
-    job = IncrementalImport(spark, tables_dir, out_dir)
-    job.run()
-    d = job.table("file_dispositions")
-    return d.select(F.col("source").alias("path"), F.col("reason").isNull().alias("valid"), "reason")
-
-
 def stream_order_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each PO number (lower-cased) seen in the stream: the file that first carried it and how many repeat it.
 

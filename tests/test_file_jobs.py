@@ -132,7 +132,7 @@ def test_verdicts_and_feed_on_odd_tables(spark):
 def test_stream_file_verdicts_follow_arrival_order(spark, sf001, tmp_path, files):
     import duckdb
 
-    from orderfeed.streaming.incremental import stream_file_verdicts
+    from orderfeed.streaming.file_verdicts import stream_file_verdicts
 
     ledger = {r[0].lower() for r in duckdb.sql(
         f"SELECT file_name FROM read_parquet('{sf001}/purchase_order_files.parquet')").fetchall()}

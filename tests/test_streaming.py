@@ -10,6 +10,7 @@ from orderfeed.plans import import_jobs as IJ
 from orderfeed.sinks.batch_store import BatchStore
 from orderfeed.sources.tables import SCHEMAS, Tables
 from orderfeed.streaming import incremental as INC
+from orderfeed.streaming.file_verdicts import FileVerdicts
 from orderfeed.streaming.landing_folder import FolderImport
 
 from .builders import CANONICAL, config_rows, csv_bytes, write_tables
@@ -85,6 +86,39 @@ def test_stream_equals_one_per_file_batch(spark, setup):
         assert a == b, name
 
 
+def test_verdicts_do_not_depend_on_the_cuts(spark, setup):
+    """Also after a stop between the two streams, and if a file of a name lands after a newer one was judged."""
+    tables, landing, tmp = setup
+    want = {path: None for path, _, _ in FILES} | {
+        "dropshipper/cobalt/orders/ONE.csv": "File is a duplicate", "dropshipper/acme/orders/empty.csv": "File is empty",
+        "dropshipper/acme/orders/OLD.CSV": "File is not a csv"}
+    for max_files in (3, 100):
+        job = FileVerdicts(spark, tables, str(tmp / f"verdicts{max_files}"))
+        assert job.verdicts().isEmpty()
+        files = spark.readStream.schema(SCHEMAS["inbound_files"]).option("maxFilesPerTrigger", str(max_files)).option(
+            "recursiveFileLookup", "true").parquet(landing)
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made up"):
+            finish = job._finish
+
+            def stop(writer, name):
+                if name == "firsts":
+                    raise OSError("made up for the test")
+                finish(writer, name)
+            patch.setattr(job, "_finish", stop)
+            job.run(files)
+        job.run(files)
+        job.run(files)  # finds nothing new
+        rows = job.verdicts().collect()
+        assert len(rows) == len(FILES) and {r.path: r.reason for r in rows} == want
+        assert all(r.valid == (r.reason is None) for r in rows)
+    path, content = "dropshipper/cobalt/orders/Two.csv", csv_bytes(CANONICAL, [row("PO-30")])  # older than two.csv
+    late = spark.createDataFrame([(path, datetime(2026, 6, 1), len(content), bytearray(content))], SCHEMAS["inbound_files"])
+    late.write.parquet(f"{landing}/inbound_files_late")
+    job.run(files)
+    want |= {path: None, "dropshipper/acme/orders/two.csv": "File is a duplicate"}
+    assert {r.path: r.reason for r in job.verdicts().collect()} == want
+
+
 def test_resume_after_crash(spark, setup):
     tables, landing, tmp = setup
     job = INC.IncrementalImport(spark, tables, str(tmp / "crash"))
