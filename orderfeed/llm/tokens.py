@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ class Encoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __call__(self, words: list[bytes]) -> list[bytes]:
-        found: dict[int, list[int]] = {}
+        found: list[list[int]] = [[]] * len(words)
         others, merge = [], self.tokenizer.model.tokenize
         for i, word in enumerate(words):
             text = word.decode()
@@ -73,8 +74,8 @@ class Encoder:
                 others.append(i)
         for i, code in zip(others, self.tokenizer.encode_batch_fast([words[i].decode() for i in others], add_special_tokens=False)):
             found[i] = code.ids
-        sizes = np.cumsum([0, *(len(found[i]) for i in range(len(words)))])
-        flat = np.fromiter((t for i in range(len(words)) for t in found[i]), "<u4", sizes[-1]).tobytes()
+        sizes = np.cumsum([0, *map(len, found)])
+        flat = np.fromiter(chain.from_iterable(found), "<u4", sizes[-1]).tobytes()
         return [flat[4 * a : 4 * b] for a, b in zip(sizes, sizes[1:])]
 
 

@@ -75,13 +75,15 @@ class WordTable:
         return memoryview(np.ascontiguousarray(out)), ends[np.searchsorted(starts, at)]
 
     def _values(self, words: pa.LargeBinaryArray) -> pa.LargeBinaryArray:
-        where = pc.index_in(words, value_set=self.words)
-        new = words.filter(where.is_null())
+        found = pc.index_in(words, value_set=self.words)
+        known, where = found.is_valid().to_numpy(zero_copy_only=False), found.fill_null(0).to_numpy().astype(np.int64)
+        new = words.filter(found.is_null())
         if len(new):
             if len(self.words) + len(new) > REMEMBERED:
-                kept = where.drop_null()
+                kept = pa.array(where[known])
                 self.words, self.values = self.words.take(kept), self.values.take(kept)
+                where[known] = np.arange(len(kept))
+            where[~known] = len(self.words) + np.arange(len(new))
             self.words = pa.concat_arrays([self.words, new])
             self.values = pa.concat_arrays([self.values, pa.array(self.translate(new.to_pylist()), pa.large_binary())])
-            where = pc.index_in(words, value_set=self.words)
-        return self.values.take(where)
+        return self.values.take(pa.array(where))
