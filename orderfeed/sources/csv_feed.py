@@ -66,7 +66,7 @@ def unquote(field: Column) -> Column:
     """Field text with the quotes around its start removed ('""' between them stands for one quote)."""
     inside = F.regexp_extract(field, f"^({QUOTED})", 1)
     text = F.replace(F.substring(inside, F.lit(2), F.length(inside) - 2), F.lit('""'), F.lit('"'))
-    return F.when(inside == "", field).otherwise(F.concat(text, F.substring(field, F.length(inside) + 1, F.length(field))))
+    return F.when(~field.startswith('"') | (inside == ""), field).otherwise(F.concat(text, F.substring(field, F.length(inside) + 1, F.length(field))))
 
 
 def raw_fields(record: Column) -> Column:
@@ -74,8 +74,8 @@ def raw_fields(record: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """A record's field texts, quoting removed."""
-    return F.transform(raw_fields(record), unquote)
+    """A record's field texts, quoting removed; one without quotes is only cut at its commas."""
+    return F.when(record.contains('"'), F.transform(raw_fields(record), unquote)).otherwise(F.split(record, ",", -1))
 
 
 def unclosed(record: Column) -> Column:
@@ -96,6 +96,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     as arrays of cells, NULL for missing cells, in file order); and
     ``malformed`` (a quoted field never closes, or a record is wider than the
     header).
+
+    The parse leaves through a generator of one row, which no filter passes: one on
+    parsed columns would otherwise be moved below the parse and repeat it many times.
     """
     text = decoded_text(F.col("content"))
     parsed = (
@@ -118,7 +121,7 @@ def parse_files(files: DataFrame) -> DataFrame:
             ),
         )
     )
-    return (
+    parsed = (
         parsed.withColumn("header", F.transform("raw_header", lambda h: F.replace(h, F.lit(" "), F.lit(""))))
         .withColumn(
             "malformed",
@@ -126,6 +129,8 @@ def parse_files(files: DataFrame) -> DataFrame:
         )
         .drop("_text", "_records", "_unclosed")
     )
+    added = ["encoding", "raw_header", "rows", "header", "malformed"]
+    return parsed.select(*files.columns, F.inline(F.array(F.struct(*added))))
 
 
 def cell(row: Column, position: Column) -> Column:
