@@ -74,8 +74,10 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     continue
                 yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
 
-    # a folder may hold most files
-    dealt = listing.select("path", "modification_time", "length").repartition("path")
+    # a folder may hold most files; a listing is small, so unless their number is given, few tasks would read all contents
+    session = listing.sparkSession
+    tasks = max(4 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    dealt = listing.select("path", "modification_time", "length").repartition(tasks, "path")
     return dealt.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
 
 

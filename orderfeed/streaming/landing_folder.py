@@ -31,13 +31,14 @@ class FolderImport(IncrementalImport):
     """An incremental import of all files that land under ``landing_root``.
 
     Files that a scan finds together go by modification time, then path; those of a
-    later scan come after them, even if they are older. At most ``max_files`` are
-    imported and committed at a time. With ``archive``, files move to their logs after
+    later scan come after them, even if they are older. They are imported and committed
+    together, or at most ``max_files`` at a time if that is given: each import reads all
+    earlier ones, so the work on a backlog grows with the number of its cuts. With ``archive``, files move to their logs after
     each commit.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, landing_root: str, out_dir: str | None = None,
-                 run_ts: str = DEFAULT_RUN_TS, max_files: int = 10_000, archive: bool = False):
+                 run_ts: str = DEFAULT_RUN_TS, max_files: int | None = None, archive: bool = False):
         out_dir = out_dir or scratch_dir(spark, "landing-import")
         super().__init__(spark, tables_dir, out_dir, run_ts)
         self.landing_root, self.max_files, self.archive = landing_root, max_files, archive
@@ -60,9 +61,12 @@ class FolderImport(IncrementalImport):
         new = self.spark.read.parquet(scan)
         found, order = new.count(), ["modification_time", "path"]
         if found:
-            place = F.row_number().over(Window.partitionBy("stretch").orderBy(*order)) - 1
-            stretches = new.repartitionByRange(-(-found // self.max_files), *order).withColumn("stretch", F.spark_partition_id())
-            noted = stretches.withColumn("part", F.floor(place / self.max_files))
+            if self.max_files:
+                place = F.row_number().over(Window.partitionBy("stretch").orderBy(*order)) - 1
+                stretches = new.repartitionByRange(-(-found // self.max_files), *order).withColumn("stretch", F.spark_partition_id())
+                noted = stretches.withColumn("part", F.floor(place / self.max_files))
+            else:
+                noted = new.withColumns({"stretch": F.lit(0), "part": F.lit(0).cast("bigint")})
             noted.select("path", "modification_time", "length", "stretch", "part").write.mode("append").parquet(self.log)
         return found
 

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from orderfeed.sources import csv_feed as P
+from orderfeed.sources.landing import read_files
 
 
 def plan(df):
@@ -15,3 +16,11 @@ def test_filter_on_parsed_columns_does_not_repeat_the_parse(spark):
     kept = parsed.filter(~F.col("malformed") & (F.size("header") == 2) & F.exists("rows", lambda r: F.size(r) == 2))
     assert plan(kept).count("regexp_extract_all") == plan(parsed).count("regexp_extract_all")
     assert [(r.path, r.rows) for r in kept.collect()] == [("a", [["1", "2,3"], ["4", None]])]
+
+
+def test_files_are_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "f").write_bytes(b"x")
+    listing = spark.createDataFrame([("f", None, 1)], "path string, modification_time timestamp_ntz, length bigint")
+    read = read_files(listing, str(tmp_path))
+    assert read.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert [bytes(r.content) for r in read.collect()] == [b"x"]
