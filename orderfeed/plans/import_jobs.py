@@ -9,6 +9,7 @@ batch's commit marker is written.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -304,11 +305,23 @@ def rerun_import(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 
 
 def compare_attempts(store: BatchStore, first: ImportResult, second: ImportResult) -> DataFrame:
-    """Rows that two attempts of a batch wrote to each table; raises if they are not the same rows."""
-    for t in first.counts:
-        before, after = (store.attempt_rows(t, r.batch_id, r.attempt) for r in (first, second))
-        if not (after.exceptAll(before).isEmpty() and before.exceptAll(after).isEmpty()):
-            raise RuntimeError(f"replay of batch {first.batch_id} changed table {t}")
+    """Rows that two attempts of a batch wrote to each table; raises if they are not the same rows.
+
+    Of each table the number of rows and the sums of two 64-bit digests of every row are
+    compared, whatever the rows' order, so no row is shuffled.
+    """
+    def digests(result: ImportResult) -> list:
+        sums = []
+        for t in first.counts:
+            rows = store.attempt_rows(t, result.batch_id, result.attempt)
+            values = [v for c in rows.columns for v in (F.col(c).isNull(), F.col(c))]  # a digest passes over NULLs
+            sums.append(rows.agg(F.lit(t).alias("table_name"), F.count("*").alias("rows"), *[
+                F.sum(F.xxhash64(F.lit(i), *values).cast("decimal(20,0)")).alias(f"digest_{i}") for i in (0, 1)]))
+        return sorted(reduce(DataFrame.unionByName, sums).collect())
+
+    for before, after in zip(digests(first), digests(second)):
+        if before != after:
+            raise RuntimeError(f"replay of batch {first.batch_id} changed table {before.table_name}")
     rows = [(t, n, second.counts[t]) for t, n in first.counts.items()]
     return store.spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")
 
