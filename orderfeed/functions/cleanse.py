@@ -55,23 +55,29 @@ def titlecase(c: Column | str) -> Column:
     A cased letter is title-cased at the start or after any character that is
     not a cased letter, and lower-cased otherwise; everything else is kept.
     The text is split into runs of cased and of other characters, and each
-    cased run is capitalised.
+    cased run is capitalised. Most names are ASCII letters and spaces only, which
+    need no splitting.
     """
-    runs = F.regexp_extract_all(blank(c), F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
-
-    def fix(r, i):
-        # Lower-case the run's tail in its context (the run's first letter
-        # before it, the next two runs after it), so context-dependent
-        # mappings such as a final sigma see their neighbours: whether a
-        # cased letter follows is decided within the next non-letter run
-        # and the letter run after it.
-        head = F.substring(r, 1, 1)
-        tail = r.substr(F.lit(2), F.length(r))
-        rest = F.array_join(F.slice(runs, i + 2, 2), "")
-        lowered = F.substring(F.lower(F.concat(r, rest)), F.length(F.lower(head)) + 1, F.length(F.lower(tail)))
-        return F.when(r.rlike(f"^[{CASED}]"), F.concat(F.initcap(head), lowered)).otherwise(r)
-
-    return F.array_join(F.transform(runs, fix), "")
+    text = blank(c)
+    runs = F.regexp_extract_all(text, F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
+
+    def fix_all(runs):
+        def fix(r, i):
+            # Lower-case the run's tail in its context (the run's first letter
+            # before it, the next two runs after it), so context-dependent
+            # mappings such as a final sigma see their neighbours: whether a
+            # cased letter follows is decided within the next non-letter run
+            # and the letter run after it.
+            head = F.substring(r, 1, 1)
+            tail = r.substr(F.lit(2), F.length(r))
+            rest = F.array_join(F.slice(runs, i + 2, 2), "")
+            lowered = F.substring(F.lower(F.concat(r, rest)), F.length(F.lower(head)) + 1, F.length(F.lower(tail)))
+            return F.when(r.rlike(f"^[{CASED}]"), F.concat(F.initcap(head), lowered)).otherwise(r)
+
+        return F.array_join(F.transform(runs, fix), "")
+
+    split = F.get(F.transform(F.array(runs), fix_all), F.lit(0))  # the text is split once, not once for each run
+    return F.when(text.rlike(r"^[A-Za-z ]*\z"), F.initcap(text)).otherwise(split)
 
 
 def concat_address(a1: Column | str, a2: Column | str) -> Column:

@@ -125,7 +125,7 @@ def clean_values(lines: DataFrame, catalog: Catalog, run_ts: str) -> DataFrame:
     qty = C.cast_quantity("quantity")
     tested = [
         ("purchase_order_number", C.blank("purchase_order_number")),
-        ("customer_first_name", first),
+        ("customer_first_name", C.blank("customer_first_name")),  # title case leaves only an empty name empty
         ("address_1", C.blank("address_1")),
         ("city", city),
         ("country", F.col("norm_country")),

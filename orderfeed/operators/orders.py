@@ -63,6 +63,18 @@ def assemble_orders(picks: DataFrame, keys: list[str]) -> DataFrame:
     ).select(*keys, "h.*", "items")
 
 
+def nested_orders(lines: DataFrame, keys: list[str], line_order: list[str], extra: list[str] = ()) -> DataFrame:
+    """One row per order: header fields (and ``extra`` columns) of its first line and ``items``, from stored lines.
+
+    As :func:`assemble_orders` over :func:`item_picks`, for lines that are cheap to read
+    twice: each header is shuffled once for its order, not with every item. No key may be NULL.
+    """
+    headers = lines.groupBy(*keys).agg(F.min_by(F.struct(*HEADER_COLUMNS, *extra), F.struct(*line_order)).alias("h"))
+    items = order_items(lines, keys, line_order).groupBy(*keys).agg(
+        F.map_from_entries(F.sort_array(F.collect_list(F.struct("sku", "quantity")))).alias("items"))
+    return headers.join(items, keys).select(*keys, "h.*", "items")
+
+
 def order_headers(lines: DataFrame, keys: list[str], line_order: list[str], extra: list[str] = ()) -> DataFrame:
     """One row per order: header fields (and ``extra`` columns) of its first line."""
     return assemble_orders(item_picks(lines, keys, line_order, extra), keys).drop("items")

@@ -115,10 +115,10 @@ class FileRun(Run):
         valid = self.verdicts.filter("valid").select("path")
         return self.parsed.join(bounded_broadcast(valid, MAX_BROADCAST_FILES), "path", "left_semi")
 
-    def feed_lines(self, with_file_po: bool = False) -> DataFrame:
-        """Canonical line table of all valid files."""
+    def feed_lines(self, with_file_po: bool = False, more: Sequence[str] = ()) -> DataFrame:
+        """Canonical line table of all valid files, with the file columns ``more``."""
         return canonical_lines(
-            self.valid_parsed(), keep=["dropshipper_id", "partner_name", "file_name"], with_file_po=with_file_po
+            self.valid_parsed(), keep=["dropshipper_id", "partner_name", "file_name", *more], with_file_po=with_file_po
         )
 
 

@@ -15,18 +15,18 @@ from orderfeed.sources.landing import arrow_location
 from orderfeed.sources.tables import spread
 
 
-def with_spare_names(dispositions: DataFrame, batch_id: str) -> DataFrame:
-    """Add ``spare``, the name that a file gets in its log if an earlier copy has taken ``target``.
+def with_spare_names(dispositions: DataFrame) -> DataFrame:
+    """Add ``spare``, the name that a file judged in ``batch_id`` gets in its log if an earlier copy has taken ``target``.
 
     It has a digest of batch and source in it, so each copy has its own, also if a move
     is repeated, and no partner sends a file of that name.
     """
-    digest = F.substring(F.sha2(F.concat_ws(":", F.lit(batch_id), "source"), 256), 1, 16)
+    digest = F.substring(F.sha2(F.concat_ws(":", "batch_id", "source"), 256), 1, 16)
     return dispositions.withColumn("spare", F.concat_ws(".", "target", digest, F.lit("copy")))
 
 
 def move_files(dispositions: DataFrame, root: str) -> None:
-    """Move each ``source`` to its ``target``, or to ``spare`` if that is taken; all are relative to ``root``.
+    """Move each ``source`` to its ``target``, or to its spare name if that is taken; all are relative to ``root``.
 
     Only the very file that was judged moves: a source that is gone was moved before,
     and one with another ``modification_time`` was sent since and waits for its own
@@ -54,7 +54,7 @@ def move_files(dispositions: DataFrame, root: str) -> None:
             yield pa.RecordBatch.from_pydict({"moved": [moved]})
 
     changed = F.unix_micros(F.col("modification_time").cast("timestamp")).alias("changed")
-    spread(dispositions.select("source", "target", "spare", changed)).mapInArrow(move, "moved long").agg(F.sum("moved")).collect()
+    spread(with_spare_names(dispositions).select("source", "target", "spare", changed)).mapInArrow(move, "moved long").agg(F.sum("moved")).collect()
 
 
 def locate_files(files: DataFrame, dispositions: DataFrame, root: str) -> DataFrame:
@@ -64,7 +64,8 @@ def locate_files(files: DataFrame, dispositions: DataFrame, root: str) -> DataFr
     one found at both gives two rows, and a lost one a row without location.
     """
     base = arrow_location(files.sparkSession, root)
-    places = files.select(F.col("path").alias("source")).join(dispositions.select("source", "target", "spare"), "source", "left")
+    places = files.select(F.col("path").alias("source")).join(
+        with_spare_names(dispositions).select("source", "target", "spare"), "source", "left")
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(base)

@@ -1,7 +1,9 @@
 """The import's steps stay cheap: one parse a file, one pass over lines, files read by many tasks."""
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from orderfeed.operators import orders as O
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import read_files
 
@@ -24,3 +26,16 @@ def test_files_are_read_by_many_tasks(spark, tmp_path):
     read = read_files(listing, str(tmp_path))
     assert read.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert [bytes(r.content) for r in read.collect()] == [b"x"]
+
+
+def test_headers_are_not_shuffled_with_every_item(spark):
+    rows = [Row(purchase_order_number=po, row_no=i, sku=sku, quantity=i, **{c: f"{c}{i}" for c in O.HEADER_COLUMNS})
+            for i, (po, sku) in enumerate([("p", "b"), ("p", "a"), ("p", "b"), ("q", "a")])]
+    lines = spark.createDataFrame(rows)
+    keys, order = ["purchase_order_number"], ["row_no"]
+    orders = O.nested_orders(lines, keys, order)
+    assert plan(orders).count("min_by") == 1 and "sku" not in next(l for l in plan(orders).splitlines() if "min_by" in l)
+    old = O.assemble_orders(O.item_picks(lines, keys, order), keys)
+    assert sorted(map(str, orders.collect())) == sorted(map(str, old.select(orders.columns).collect()))
+    assert {r.purchase_order_number: (r.items, r.city) for r in orders.collect()} == {
+        "p": ({"a": 1, "b": 2}, "city0"), "q": ({"a": 3}, "city3")}
