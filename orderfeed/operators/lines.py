@@ -8,6 +8,9 @@ Every operator passes lineage columns through untouched.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -118,46 +121,36 @@ def clean_values(lines: DataFrame, catalog: Catalog, run_ts: str) -> DataFrame:
     """
     geo = normalize_geo(lines, catalog)
     lineage = [c for c in lines.columns if c not in LINE_COLUMNS and c not in ("dropshipper_id", "partner_name")]
-    first = C.titlecase("customer_first_name")
-    city = C.clean_city("city")
-    zip_ = C.normalize_zip("zip")
-    sku = C.despace_sku("sku")
-    qty = C.cast_quantity("quantity")
-    tested = [
-        ("purchase_order_number", C.blank("purchase_order_number")),
-        ("customer_first_name", C.blank("customer_first_name")),  # title case leaves only an empty name empty
-        ("address_1", C.blank("address_1")),
-        ("city", city),
-        ("country", F.col("norm_country")),
-        ("state", F.col("norm_state")),
-        ("zip", zip_),
-        ("sku", C.blank("sku")),
-        ("quantity", C.blank("quantity")),
-    ]
-    missing = F.array_compact(F.array(*[F.when(v == "", F.lit(n)) for n, v in tested]))
-    cleaned = geo.select(
+    unkept = ["address_1", "sku", "quantity"]  # required as sent, but not kept so
+    values = geo.select(
         *lineage,
         "dropshipper_id",
         "partner_name",
         C.blank("purchase_order_number").alias("purchase_order_number"),
         C.default_order_date("purchase_order_date", run_ts).alias("purchase_order_date"),
         (C.blank("purchase_order_date") != "").alias("date_supplied"),
-        first.alias("customer_first_name"),
+        C.titlecase("customer_first_name").alias("customer_first_name"),
         C.titlecase("customer_last_name").alias("customer_last_name"),
         C.concat_address("address_1", "address_2").alias("address"),
-        city.alias("city"),
+        C.clean_city("city").alias("city"),
         F.col("norm_country").alias("country"),
         F.col("norm_state").alias("state"),
         F.col("geo_country_id"),
         F.col("country").alias("country_raw"),
         F.col("state").alias("state_raw"),
-        zip_.alias("zip"),
+        C.normalize_zip("zip").alias("zip"),
         C.normalize_phone("phone").alias("phone"),
-        sku.alias("sku"),
-        qty.alias("quantity"),
-        missing.alias("missing_columns"),
-        C.valid_sku(sku).alias("sku_valid"),
+        C.despace_sku("sku").alias("sku"),
+        C.cast_quantity("quantity").alias("quantity"),
+        *[(C.blank(c) == "").alias(f"_no_{c}") for c in unkept],
     )
+    # Title case leaves only an empty name empty. Few lines miss a field, so only theirs are listed.
+    empty = {c: F.col(f"_no_{c}") if c in unkept else F.col(c) == "" for c in REQUIRED_COLUMNS}
+    missing = F.when(reduce(or_, empty.values()), F.array_compact(F.array(*[F.when(v, F.lit(c)) for c, v in empty.items()])))
+    cleaned = values.withColumns({
+        "missing_columns": F.coalesce(missing, F.array().cast("array<string>")),
+        "sku_valid": C.valid_sku("sku"),
+    }).drop(*[f"_no_{c}" for c in unkept])
     reason = (
         F.when(F.size("missing_columns") > 0, F.lit(MISSING_REQUIRED))
         .when(~F.col("sku_valid"), F.lit(INVALID_SKU))

@@ -3,9 +3,12 @@
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from orderfeed.functions import cleanse as C
+from orderfeed.operators import lines as L
 from orderfeed.operators import orders as O
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import read_files
+from orderfeed.sources.tables import LINE_COLUMNS
 
 
 def plan(df):
@@ -39,3 +42,25 @@ def test_headers_are_not_shuffled_with_every_item(spark):
     assert sorted(map(str, orders.collect())) == sorted(map(str, old.select(orders.columns).collect()))
     assert {r.purchase_order_number: (r.items, r.city) for r in orders.collect()} == {
         "p": ({"a": 1, "b": 2}, "city0"), "q": ({"a": 3}, "city3")}
+
+
+class Geography:
+    """The two lookups that cleansing needs, with one country."""
+
+    def __init__(self, spark):
+        self.tables = {
+            "country_keys": spark.createDataFrame([("US", 1, "US")], "country_key string, geo_country_id int, geo_country string"),
+            "state_names": spark.createDataFrame([(1, "TEXAS", "TX")], "geo_country_id int, state_key string, geo_state_by_name string")}
+
+    def small(self, name):
+        return self.tables[name]
+
+
+def test_a_line_is_checked_by_its_cleaned_values(spark):
+    full = dict.fromkeys(LINE_COLUMNS, "x") | {"country": "US", "state": "Texas", "quantity": "2"}
+    rows = [full, full | {"city": "12", "sku": "", "address_1": ""}, full | {"country": "Nowhere"}]
+    lines = spark.createDataFrame([Row(row_no=i, dropshipper_id=1, partner_name="p", **r) for i, r in enumerate(rows)])
+    cleaned = L.clean_values(lines, Geography(spark), "2027-01-01 00:00:00")
+    assert plan(cleaned).count("[^A-Za-z ]") == plan(lines.select(C.clean_city("city").alias("city"))).count("[^A-Za-z ]")
+    found = {r.row_no: (r.missing_columns, r.reason) for r in cleaned.collect()}
+    assert found == {0: ([], None), 1: (["address_1", "city", "sku"], L.MISSING_REQUIRED), 2: ([], None)}
