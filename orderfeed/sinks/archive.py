@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderfeed.sources.landing import arrow_location
+from orderfeed.sources.landing import arrow_location, dealt
 from orderfeed.sources.tables import spread
 
 
@@ -88,4 +88,4 @@ def locate_files(files: DataFrame, dispositions: DataFrame, root: str) -> DataFr
             columns = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, types)], [n for n, _ in types])
 
-    return places.mapInArrow(look, "source string, location string, length bigint, sha256 string")
+    return dealt(places, "source").mapInArrow(look, "source string, location string, length bigint, sha256 string")

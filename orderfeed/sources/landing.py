@@ -55,6 +55,16 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     return listing.select("path", F.timestamp_micros("changed").cast("timestamp_ntz").alias("modification_time"), "length")
 
 
+def dealt(files: DataFrame, path: str) -> DataFrame:
+    """A table of files, by the column ``path``, over enough tasks to read what is in them.
+
+    The table itself is small, so unless their number is given, few tasks would read all contents.
+    """
+    session = files.sparkSession
+    tasks = max(4 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(tasks, path)
+
+
 def read_files(listing: DataFrame, root: str) -> DataFrame:
     """``listing`` with each file's ``content``; a file that is no longer there gives no row.
 
@@ -74,11 +84,8 @@ def read_files(listing: DataFrame, root: str) -> DataFrame:
                     continue
                 yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, content], [*batch.schema.names, "content"])
 
-    # a folder may hold most files; a listing is small, so unless their number is given, few tasks would read all contents
-    session = listing.sparkSession
-    tasks = max(4 * session.sparkContext.defaultParallelism, int(session.conf.get("spark.sql.shuffle.partitions")))
-    dealt = listing.select("path", "modification_time", "length").repartition(tasks, "path")
-    return dealt.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
+    files = dealt(listing.select("path", "modification_time", "length"), "path")
+    return files.mapInArrow(read, "path string, modification_time timestamp_ntz, length bigint, content binary")
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:

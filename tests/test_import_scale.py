@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderfeed.functions import cleanse as C
 from orderfeed.operators import lines as L
 from orderfeed.operators import orders as O
+from orderfeed.sinks.archive import locate_files
 from orderfeed.sources import csv_feed as P
 from orderfeed.sources.landing import read_files
 from orderfeed.sources.tables import LINE_COLUMNS
@@ -64,3 +65,12 @@ def test_a_line_is_checked_by_its_cleaned_values(spark):
     assert plan(cleaned).count("[^A-Za-z ]") == plan(lines.select(C.clean_city("city").alias("city"))).count("[^A-Za-z ]")
     found = {r.row_no: (r.missing_columns, r.reason) for r in cleaned.collect()}
     assert found == {0: ([], None), 1: (["address_1", "city", "sku"], L.MISSING_REQUIRED), 2: ([], None)}
+
+
+def test_archived_files_are_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "f").write_bytes(b"x")
+    files = spark.createDataFrame([("f",)], "path string").coalesce(1)
+    judged = spark.createDataFrame([("f", "log/f", "b")], "source string, target string, batch_id string").coalesce(1)
+    places = locate_files(files, judged, str(tmp_path))
+    assert places.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert [(r.source, r.location, r.length) for r in places.collect()] == [("f", "f", 1)]
