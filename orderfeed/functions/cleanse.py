@@ -55,8 +55,8 @@ def titlecase(c: Column | str) -> Column:
     A cased letter is title-cased at the start or after any character that is
     not a cased letter, and lower-cased otherwise; everything else is kept.
     The text is split into runs of cased and of other characters, and each
-    cased run is capitalised. Most names are ASCII letters and spaces only, which
-    need no splitting.
+    cased run is capitalised. ASCII names need no splitting: for a moment each
+    character but letters gets a space after it, where ``initcap`` begins a new word.
     """
     text = blank(c)
     runs = F.regexp_extract_all(text, F.lit(f"[{CASED}]+|[^{CASED}]+"), 0)
@@ -77,7 +77,12 @@ def titlecase(c: Column | str) -> Column:
         return F.array_join(F.transform(runs, fix), "")
 
     split = F.get(F.transform(F.array(runs), fix_all), F.lit(0))  # the text is split once, not once for each run
-    return F.when(text.rlike(r"^[A-Za-z ]*\z"), F.initcap(text)).otherwise(split)
+    parted = F.initcap(F.regexp_replace(text, "([^A-Za-z])", "$1 "))
+    return (
+        F.when(text.rlike(r"^[A-Za-z ]*\z"), F.initcap(text))
+        .when(text.rlike(r"^[\x00-\x7F]*\z"), F.regexp_replace(parted, "([^A-Za-z]) ", "$1"))
+        .otherwise(split)
+    )
 
 
 def concat_address(a1: Column | str, a2: Column | str) -> Column:
@@ -93,7 +98,8 @@ def letters_only(c: Column | str) -> Column:
 
 def normalize_phone(c: Column | str) -> Column:
     """Digits only, read as a bigint; NULL when there is no digit or it overflows."""
-    return F.regexp_replace(_col(c), "[^0-9]", "").try_cast("bigint")
+    digits = F.regexp_replace(_col(c), "[^0-9]", "")
+    return F.when(digits != "", digits.try_cast("bigint"))  # a failed cast costs far more than this test
 
 
 EXTRACT_PHONE_PATTERN = r"(?U)\+?[0-9]+[\s-]?([0-9]+)[\s-]?([0-9]+)[\s-]?([0-9]+)"

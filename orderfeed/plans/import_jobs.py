@@ -166,7 +166,8 @@ def plan_import(spark: SparkSession, tables: Tables, store: BatchStore, batch_id
     if trace:
         outputs["order_trace"] = trace_orders(cleaned, orders, verdicts, keys)
     if per_file:
-        outputs["order_sightings"] = accepted.select(
+        sent = orders if allow_list is None else accepted  # orders are fewer than lines, but an allow-list drops some
+        outputs["order_sightings"] = sent.select(
             F.lower("purchase_order_number").alias("purchase_order_key"), "path", "modification_time").distinct()
     return outputs
 

@@ -74,3 +74,10 @@ def test_archived_files_are_read_by_many_tasks(spark, tmp_path):
     places = locate_files(files, judged, str(tmp_path))
     assert places.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert [(r.source, r.location, r.length) for r in places.collect()] == [("f", "f", 1)]
+
+
+def test_a_phone_without_digits_is_not_cast(spark):
+    phones = spark.createDataFrame([("",), ("n/a",), ("+1 (2)",), (None,), ("9" * 20,)], "phone string")
+    read = phones.select(C.normalize_phone("phone").alias("n"))
+    assert "CASE WHEN" in plan(read)
+    assert [r.n for r in read.collect()] == [None, None, 12, None, None]
