@@ -12,14 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from orderfeed.llm.common import BATCH_BYTES, stored
 from orderfeed.llm.exchange import exchange, information, nearest_class
 from orderfeed.llm.words import bytes_of, runs, spans
 
-#: The most frequent words, whose classes are sent to every task; those of all others stay in a table.
-#: Their numbers fit in two bytes.
+#: The most frequent words, whose classes are learned together. Their numbers fit in two bytes.
 FREQUENT = 1 << 15
+#: Of all others, at most so many are sent to every task with count and class; the rest are only in a table.
+COMMON = 1 << 20
 SEEDS, CLASSES = 500, 32
 #: Class of words without training text, and a mark for words whose class is looked up in the table.
 UNSEEN, ELSEWHERE = CLASSES, CLASSES + 1
@@ -67,6 +69,12 @@ class Tokens:
         """The words at some places among all tokens."""
         return self.words.take(pa.array(self.codes[places])).cast(pa.binary())
 
+    def ids(self, places: np.ndarray) -> np.ndarray:
+        """What ``word_id`` gives for the words at some places; each different word is hashed once."""
+        codes, at = np.unique(self.codes[places], return_inverse=True)
+        words = self.words.take(pa.array(codes)).to_pylist()
+        return np.fromiter((xxh64_intdigest(word, 42) for word in words), np.uint64, len(words)).view(np.int64)[at]
+
 
 @dataclass
 class Vocabulary:
@@ -79,6 +87,35 @@ class Vocabulary:
         return known.fill_null(len(self.index)).to_numpy().astype(np.int64)[tokens.codes]
 
 
+@dataclass
+class CommonWords:
+    """Ids in ascending order, counts and classes of the most frequent words that have no number."""
+
+    ids: np.ndarray
+    counts: np.ndarray
+    classes: np.ndarray
+
+    @classmethod
+    def of(cls, rare: DataFrame) -> CommonWords:
+        """Those of the table ``rare``, from some frequency on, that are at most COMMON."""
+        level = F.floor(8 * F.log2("n"))
+        held, least = 0, None
+        for row in sorted(rare.groupBy(level.alias("level")).agg(F.count("*").alias("words")).collect(), reverse=True):
+            held += row["words"]
+            if held > COMMON:
+                break
+            least = row["level"]
+        found = rare.where(level >= F.lit(least)).select("word", "n", F.col("class").cast("byte")).toArrow().sort_by("word")
+        return cls(*(column.to_numpy() for column in found.columns))
+
+    def places(self, ids: np.ndarray) -> np.ndarray:
+        """The place of each id among these words; -1 for all others."""
+        if not len(self.ids):
+            return np.full(len(ids), -1)
+        at = np.minimum(np.searchsorted(self.ids, ids), len(self.ids) - 1)
+        return np.where(self.ids[at] == ids, at, -1)
+
+
 def before(now: np.ndarray) -> np.ndarray:
     """Number of the token before each, in whole texts one after another; a text starts after an end."""
     return np.concatenate([now[-1:], now[:-1]])
@@ -180,26 +217,50 @@ def rare_words(coded: DataFrame, classes: np.ndarray, joint: np.ndarray) -> Data
             chosen = nearest_class(near(place % wide), near(place // wide), send.value[1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chosen, pa.int32())], [*batch.schema.names, "class"])
 
-    places = coded.mapInArrow(occurrences, "word long, place int").groupBy("word", "place").agg(F.count("*").alias("n"))
+    # dealt by word, both counts need no further shuffle; no word here is frequent enough to fill a task
+    places = coded.mapInArrow(occurrences, "word long, place int").repartition("word").groupBy("word", "place").agg(F.count("*").alias("n"))
     # a word has at most as many places as there are pairs of classes
     words = places.groupBy("word").agg(F.sum("n").alias("n"), F.collect_list(F.struct("place", "n")).alias("places"))
     return words.mapInArrow(choose, "word long, n long, places array<struct<place: int, n: long>>, class int")
 
 
-def rare_pairs(coded: DataFrame, frequent: int) -> DataFrame:
-    """Ids of the words ``left`` and ``right`` wherever two that are not frequent follow each other."""
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rare_pairs(batch: pa.RecordBatch, frequent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids of the first and of the second word wherever two that are not frequent follow each other."""
+    for now, rare in zip(_runs(batch), batch.column("rare")):
+        at, ids = np.flatnonzero(now == frequent), rare.values.to_numpy(zero_copy_only=False)
+        first = np.flatnonzero(np.diff(at) == 1)
+        yield ids[first], ids[first + 1]
+
+
+def rare_follow(coded: DataFrame, frequent: int, rare: DataFrame, common: CommonWords) -> np.ndarray:
+    """How often a class follows another where both words are not frequent.
+
+    Pairs of common words are counted where they are read; only the others are joined with their classes.
+    """
+    send = coded.sparkSession.sparkContext.broadcast(common)
+
+    def counted(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for left, right in _rare_pairs(batch, frequent):
+            a, b = send.value.places(left), send.value.places(right)
+            both = (a >= 0) & (b >= 0)
+            yield send.value.classes[a[both]].astype(np.int64) * CLASSES + send.value.classes[b[both]]
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for now, rare in zip(_runs(batch), batch.column("rare")):
-                at, ids = np.flatnonzero(now == frequent), rare.values.to_numpy(zero_copy_only=False)
-                first = np.flatnonzero(np.diff(at) == 1)
-                yield pa.RecordBatch.from_arrays([pa.array(ids[first]), pa.array(ids[first + 1])], ["left", "right"])
+            for left, right in _rare_pairs(batch, frequent):
+                left_out = (send.value.places(left) < 0) | (send.value.places(right) < 0)
+                yield pa.RecordBatch.from_arrays([pa.array(left[left_out]), pa.array(right[left_out])], ["left", "right"])
 
-    return coded.mapInArrow(pairs, "left long, right long")
+    follow = _summed(coded, (CLASSES, CLASSES), counted)
+    of = lambda side: rare.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
+    pairs = coded.mapInArrow(others, "left long, right long").join(of("left"), "left").join(of("right"), "right")
+    for row in pairs.groupBy("left_class", "right_class").count().collect():
+        follow[row["left_class"], row["right_class"]] += row["count"]
+    return follow
 
 
-def learn_classes(coded: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
-    """Classes of the frequent words, a table with those of all others, and how often a class follows another.
+def learn_classes(coded: DataFrame, frequent: int) -> tuple[np.ndarray, DataFrame, CommonWords, np.ndarray]:
+    """Classes of the frequent words, a table with those of all others, the common ones of these, and how often a class follows another.
 
     The SEEDS most frequent words are clustered by exchange. Then the frequent words
     choose the class that fits their neighbours best, in rounds, and at last all others.
@@ -239,11 +300,8 @@ def learn_classes(coded: DataFrame, frequent: int) -> tuple[np.ndarray, DataFram
             between[left, row["class"]] += row["n"]
         if right < CLASSES:
             between[row["class"], right] += row["n"]
-    of = lambda side: rare.select(F.col("word").alias(side), F.col("class").alias(f"{side}_class"))
-    pairs = rare_pairs(coded, frequent).join(of("left"), "left").join(of("right"), "right")
-    for row in pairs.groupBy("left_class", "right_class").count().collect():
-        between[row["left_class"], row["right_class"]] += row["count"]
-    return np.append(classes[:-1], ELSEWHERE), rare, between
+    common = CommonWords.of(rare)
+    return np.append(classes[:-1], ELSEWHERE), rare, common, between + rare_follow(coded, frequent, rare, common)
 
 
 @dataclass
@@ -251,6 +309,7 @@ class ClassModel:
     """Parameters of the model; all arrays have a fixed size."""
 
     vocabulary: Vocabulary
+    common: CommonWords
     counts: np.ndarray
     classes: np.ndarray
     follow: np.ndarray
@@ -267,7 +326,7 @@ def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     found = {bytes(r["word"]): r["n"] for r in top} or {END: 0}
     vocabulary = Vocabulary({word: i for i, word in enumerate(found)})
     coded = stored(numbered_tokens(docs, text, vocabulary), "token-numbers")
-    classes, rare, between = learn_classes(coded, len(found))
+    classes, rare, common, between = learn_classes(coded, len(found))
     frequent, sizes = np.array(list(found.values()), float), between.sum(0)
     share = (sizes + SMOOTHING) / (sizes + SMOOTHING).sum()
     follow = (between + CLASSES * share) / (between.sum(1, keepdims=True) + CLASSES)
@@ -275,42 +334,48 @@ def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     unseen = SMOOTHING / ((total or 0) + SMOOTHING * (distinct + 1))
     follow = np.column_stack([np.vstack([follow, share]) * (1 - unseen), np.full(CLASSES + 1, unseen)])
     classes = np.append(np.where(frequent > 0, classes[:-1], UNSEEN), ELSEWHERE)
-    model = ClassModel(vocabulary, frequent, classes, np.log10(np.maximum(follow, 1e-300)), np.append(sizes, 0), total or 0, distinct)
+    model = ClassModel(vocabulary, common, frequent, classes, np.log10(np.maximum(follow, 1e-300)), np.append(sizes, 0), total or 0, distinct)
     return model, rare.select("word", F.col("n").alias("seen"), "class")
 
 
 def _scored(docs: DataFrame, model: ClassModel) -> DataFrame:
-    """For each text a row with what its frequent words give, and a row for each other word in it.
+    """For each text a row with what its frequent and common words give, and a row for each other word in it.
 
     The latter has the classes of the words before and after, and the id of the word
-    after if that is not frequent either.
+    after if that is neither frequent nor common.
     """
     send = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: ClassModel = send.value
         frequent = len(m.counts)
-        base = np.append(np.log10((m.counts + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1))), 0)
-        emit = np.append(np.log10(np.where(m.counts > 0, m.counts / np.maximum(m.sizes[m.classes[:-1]], 1), 1)), 0)
+        share = lambda n: np.log10((n + SMOOTHING) / (m.tokens + SMOOTHING * (m.distinct + 1)))
+        in_class = lambda n, of: np.log10(np.where(n > 0, n / np.maximum(m.sizes[of], 1), 1))
+        base, emit = np.append(share(m.counts), 0), np.append(in_class(m.counts, m.classes[:-1]), 0)
         known, follow = np.append(m.counts > 0, False).astype(np.int64), np.pad(m.follow, (0, 1))
         for batch, texts in runs(batches, "text", BATCH_BYTES):
             words = Tokens.of(texts)
             sizes, data, at = words.sizes, *bytes_of(texts)
             now, starts, row = m.vocabulary.numbers(words), np.cumsum(sizes) - sizes, np.arange(len(texts))
-            of_class, rare = m.classes[now], np.flatnonzero(now == frequent)
+            of_class, bases, emits, knowns = m.classes[now], base[now], emit[now], known[now]
+            rare = np.flatnonzero(now == frequent)
+            place = m.common.places(words.ids(rare))
+            common, place, rare = rare[place >= 0], place[place >= 0], rare[place < 0]
+            n, of_class[common], knowns[common] = m.common.counts[place], m.common.classes[place], 1
+            bases[common], emits[common] = share(n), in_class(n, of_class[common])
             of, none = np.append(row, np.repeat(row, sizes)[rare]), pa.nulls(len(texts), pa.binary())
             sums = lambda values: np.append(np.add.reduceat(values, starts), np.zeros(len(rare), values.dtype))
             yield pa.RecordBatch.from_arrays([
                 batch.column("key").take(pa.array(of)),
                 pa.array(np.array([crc32(data[a:b]) for a, b in zip(at, at[1:])], np.int64)[of]),
                 pa.concat_arrays([none, words.taken(rare)]),
-                pa.concat_arrays([none, pc.if_else(pa.array(now[rare + 1] == frequent), words.taken(rare + 1), None)]),
+                pa.concat_arrays([none, pc.if_else(pa.array(of_class[rare + 1] == ELSEWHERE), words.taken(rare + 1), None)]),
                 pa.array(np.append(row * 0, of_class[rare - 1]), pa.int32()),
                 pa.array(np.append(row * 0, of_class[rare + 1]), pa.int32()),
                 pa.array(np.append(sizes, np.zeros(len(rare), int))),
-                pa.array(sums(known[now])),
-                pa.array(sums(base[now])),
-                pa.array(sums(follow[before(of_class), of_class] + emit[now])),
+                pa.array(sums(knowns)),
+                pa.array(sums(bases)),
+                pa.array(sums(follow[before(of_class), of_class] + emits)),
             ], ["key", "mark", "word", "next", "left", "right", "n", "known", "base", "score"])
 
     key = docs.schema["key"].dataType.simpleString()
@@ -333,14 +398,14 @@ def score_documents(docs: DataFrame, training: DataFrame, key: str = "doc_id", t
     Rows repeated in key and text give one row. Without training texts every token
     is unseen.
 
-    Frequent words are scored where the text is read. Each other word is joined
-    with its count and class.
+    Frequent and common words are scored where the text is read. Each other word is
+    joined with its count and class.
     """
     model, others = fit(training, text)
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     scored = stored(_scored(rows, model), "scored")
     wide = ELSEWHERE + 1
-    follow = np.pad(model.follow, (0, 1))  # a pair of words that are both not frequent is looked up below
+    follow = np.pad(model.follow, (0, 1))  # a pair with a word that is neither frequent nor common is looked up below
     first = others.select(F.col("word").alias("of_word"), "seen", F.col("class").alias("found"))
     second = others.select(F.col("word").alias("of_next"), F.col("class").alias("next_found"))
     seen, own, after = F.coalesce("seen", F.lit(0)), F.coalesce("found", F.lit(UNSEEN)), F.coalesce("next_found", F.lit(UNSEEN))

@@ -149,6 +149,21 @@ def test_rare_words_take_the_class_of_their_neighbours(spark, monkeypatch):
     assert model.sizes.sum() == model.tokens == 60 * (8 * 4 + 1)
 
 
+def test_only_words_that_are_not_common_are_joined(spark, docs, monkeypatch):
+    """Texts whose words are all common give one row each, and scores do not depend on how many words are common."""
+    monkeypatch.setattr(class_ngrams, "FREQUENT", 5)
+    rows = docs.select(F.col("doc_id").alias("key"), "text")
+    assert class_ngrams._scored(rows, class_ngrams.fit(docs, "text")[0]).count() == docs.count()
+    learned = docs.where("doc_id <> 3")
+    scores = []
+    for common in (1 << 20, 40, 0):
+        monkeypatch.setattr(class_ngrams, "COMMON", common)
+        scores.append([r[1:] for r in sorted(class_ngrams.score_documents(docs, learned).collect())])
+    assert len(scores[0]) == len(TEXTS)
+    np.testing.assert_allclose(scores[1], scores[0], rtol=1e-9)
+    np.testing.assert_allclose(scores[2], scores[0], rtol=1e-9)
+
+
 def test_top_products_equal_brute_force(spark):
     rows = [(i, [RANDOM.gauss(0, 1) for _ in range(12)]) for i in range(300)]
     rows += [(300, rows[7][1]), (301, None), (302, [1.0, None]), (303, [float("nan")] * 12), (304, []), (305, [1.0])]
